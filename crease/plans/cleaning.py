@@ -59,3 +59,17 @@ def correct_card_values(card: DataFrame, column: str, corrections: dict) -> Data
         return card
     dt = card.schema[column].dataType
     return card.withColumn(column, fixed.otherwise(c).cast(dt))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+BATTING_CARD_CLEAN_SQL = """
+SELECT TRY_CAST(trunc(season) AS INTEGER) AS season, match_id, match_name, home_team, away_team, venue, city,
+       current_innings, innings_id, name, fullName, TRY_CAST(trunc(runs) AS INTEGER) AS runs, ballsFaced, minutes,
+       fours, sixes, strikeRate, captain, isNotOut, runningOver, shortText
+FROM batting_card WHERE TRY_CAST(trunc(season) AS INTEGER) IS NOT NULL
+"""
+
+BATTING_CARD_DEDUP_SQL = "SELECT DISTINCT * FROM batting_card"
+
+BOWLING_CARD_DEDUP_SQL = "SELECT DISTINCT * FROM bowling_card"

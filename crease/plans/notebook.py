@@ -247,3 +247,133 @@ def team_city_mean_ci(
     rows = team_match_city_stats(bat, season).na.drop("any").withColumnRenamed("current_innings", "team")
     ci = bootstrap_mean_interval(rows, ["team", "city"], "total_runs", ["match_id"], replicates, seed)
     return ci.select("team", "city", "n", F.col("mean").alias("mean_runs"), "lower", "upper")
+
+
+# Reference SQL (DuckDB) stating what each analysis returns, over tables
+# registered under their names; the tests compare the analyses with it.
+
+_SEASON_I = "TRY_CAST(trunc(season) AS INTEGER)"
+_FINITE_SR = "isfinite(strikeRate)"
+_HALF_UP_SR = f"""CASE WHEN COUNT(CASE WHEN {_FINITE_SR} THEN 1 END) > 0 THEN CAST(
+    ((2 * SUM(CASE WHEN {_FINITE_SR} THEN CAST(round(strikeRate * 100) AS BIGINT) END)
+      + COUNT(CASE WHEN {_FINITE_SR} THEN 1 END))
+     // (2 * COUNT(CASE WHEN {_FINITE_SR} THEN 1 END))) / 100.0 AS DECIMAL(10,2)) END"""
+
+TEAM_MATCH_CITY_STATS_SQL = f"""
+SELECT city, match_id, current_innings,
+       CAST(SUM(TRY_CAST(trunc(runs) AS INTEGER)) AS BIGINT) AS total_runs,
+       {_HALF_UP_SR} AS avg_strike_rate
+FROM batting_card WHERE season = 2023
+GROUP BY city, match_id, current_innings
+"""
+
+INNINGS_AND_MATCH_RUNS_SQL = """
+SELECT match_id, match_name, innings_id, SUM(runs) AS innings_runs,
+       SUM(SUM(runs)) OVER (PARTITION BY match_id) AS total_runs_per_match
+FROM batting_card GROUP BY match_id, match_name, innings_id
+ORDER BY match_id DESC NULLS LAST
+"""
+
+_TOP_BATTER_CTE = f"""
+top_batter AS (
+  SELECT season, match_id, match_name, city, fullName, current_innings, strikeRate FROM (
+    SELECT {_SEASON_I} AS season, match_id, match_name, city, fullName, current_innings, strikeRate,
+           ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY
+             CASE WHEN isnan(strikeRate) THEN 0 WHEN strikeRate IS NULL THEN 2 ELSE 1 END,
+             strikeRate DESC, {_SEASON_I} ASC NULLS FIRST, fullName ASC NULLS FIRST,
+             current_innings ASC NULLS FIRST, match_name ASC NULLS FIRST, city ASC NULLS FIRST) AS rn
+    FROM batting_card WHERE {_SEASON_I} IS NOT NULL) WHERE rn = 1)"""
+
+_TOP_BOWLER_CTE = """
+top_bowler AS (
+  SELECT match_id, fullName, bowling_team, economyRate FROM (
+    SELECT match_id, fullName, bowling_team, economyRate,
+           ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY
+             CASE WHEN economyRate IS NULL THEN 0 WHEN isnan(economyRate) THEN 2 ELSE 1 END,
+             economyRate ASC, fullName ASC NULLS FIRST, bowling_team ASC NULLS FIRST) AS rn
+    FROM bowling_card) WHERE rn = 1)"""
+
+_LEADERS_CTE = """
+leaders AS (
+  SELECT b.season AS year, b.match_name AS match, b.city, b.fullName AS batter,
+         b.current_innings AS batting_team, b.strikeRate AS strike_rate, w.fullName AS bowler,
+         w.bowling_team, w.economyRate AS economy_rate
+  FROM top_batter b JOIN top_bowler w ON b.match_id = w.match_id)"""
+
+TOP_BATTER_PER_MATCH_SQL = f"WITH {_TOP_BATTER_CTE} SELECT * FROM top_batter"
+
+TOP_BOWLER_PER_MATCH_SQL = f"WITH {_TOP_BOWLER_CTE} SELECT * FROM top_bowler"
+
+MATCH_LEADERS_SQL = f"WITH {_TOP_BATTER_CTE}, {_TOP_BOWLER_CTE}, {_LEADERS_CTE} SELECT * FROM leaders"
+
+CITY_MAX_STRIKE_RATE_SQL = f"""
+WITH {_TOP_BATTER_CTE}, {_TOP_BOWLER_CTE}, {_LEADERS_CTE}
+SELECT city, MAX(strike_rate) AS max_strike_rate FROM leaders GROUP BY city
+"""
+
+CITY_TOP_BATTER_STATS_SQL = f"""
+WITH {_TOP_BATTER_CTE}
+SELECT city, COUNT(DISTINCT fullName) AS num_batters,
+       SUM(CASE WHEN {_FINITE_SR} THEN round(strikeRate * 100) END)
+         / (100.0 * NULLIF(COUNT(CASE WHEN {_FINITE_SR} THEN 1 END), 0)) AS avg_strike_rate
+FROM top_batter GROUP BY city
+"""
+
+TEAM_CITY_MEANS_SQL = f"""
+WITH q AS ({TEAM_MATCH_CITY_STATS_SQL})
+SELECT current_innings AS team, city, AVG(total_runs) AS mean_runs,
+       AVG(CAST(avg_strike_rate AS DOUBLE)) AS mean_strike_rate
+FROM q WHERE city IS NOT NULL AND match_id IS NOT NULL AND current_innings IS NOT NULL
+         AND total_runs IS NOT NULL AND avg_strike_rate IS NOT NULL
+GROUP BY current_innings, city
+"""
+
+TEAM_CITY_TOTALS_SQL = f"""
+SELECT current_innings AS team, city,
+       CAST(SUM(TRY_CAST(trunc(runs) AS INTEGER)) AS BIGINT) AS total_runs,
+       COUNT(DISTINCT match_id) AS matches, {_HALF_UP_SR} AS avg_strike_rate
+FROM batting_card WHERE season = 2023 AND city IS NOT NULL
+GROUP BY current_innings, city
+"""
+
+TEAM_RUNS_IN_FIXTURE_SQL = """
+SELECT match_id, CAST(SUM(TRY_CAST(trunc(runs) AS INTEGER)) AS BIGINT) AS total_runs
+FROM batting_card
+WHERE season = 2023 AND match_name = 'DT9 v QS10' AND current_innings = 'Quatorvi Strikers'
+GROUP BY match_id
+"""
+
+INNINGS_LEADERS_SQL = f"""
+WITH b AS (
+  SELECT * FROM (
+    SELECT match_id, TRY_CAST(trunc(innings_id) AS INTEGER) AS inn, match_name, venue, city, fullName,
+           current_innings, strikeRate,
+           ROW_NUMBER() OVER (PARTITION BY match_id, TRY_CAST(trunc(innings_id) AS INTEGER) ORDER BY
+             CASE WHEN isnan(strikeRate) THEN 0 WHEN strikeRate IS NULL THEN 2 ELSE 1 END,
+             strikeRate DESC, {_SEASON_I} ASC NULLS FIRST, fullName ASC NULLS FIRST,
+             current_innings ASC NULLS FIRST) AS rn
+    FROM batting_card
+    WHERE {_SEASON_I} IS NOT NULL AND TRY_CAST(trunc(innings_id) AS INTEGER) IS NOT NULL) WHERE rn = 1),
+w AS (
+  SELECT * FROM (
+    SELECT match_id, innings_id AS inn, fullName, bowling_team, economyRate,
+           ROW_NUMBER() OVER (PARTITION BY match_id, innings_id ORDER BY
+             CASE WHEN isnan(economyRate) THEN 2 WHEN economyRate IS NULL THEN 3 ELSE 1 END,
+             economyRate ASC, fullName ASC NULLS FIRST, bowling_team ASC NULLS FIRST) AS rn
+    FROM bowling_card WHERE innings_id IS NOT NULL) WHERE rn = 1)
+SELECT b.match_id, b.match_name, b.venue, b.city, b.inn AS innings_id, b.fullName AS batter,
+       b.current_innings AS batting_team, b.strikeRate AS strike_rate, w.fullName AS bowler,
+       w.bowling_team, w.economyRate AS economy_rate
+FROM b JOIN w ON b.match_id = w.match_id AND b.inn = w.inn
+"""
+
+CITY_RECORD_HOLDER_SQL = f"""
+WITH {_TOP_BATTER_CTE}, {_TOP_BOWLER_CTE},
+l AS (SELECT * FROM top_batter WHERE match_id IN (SELECT match_id FROM top_bowler))
+SELECT city, batter, batting_team, strike_rate FROM (
+  SELECT city, fullName AS batter, current_innings AS batting_team, strikeRate AS strike_rate,
+         ROW_NUMBER() OVER (PARTITION BY city ORDER BY
+           CASE WHEN isnan(strikeRate) THEN 0 WHEN strikeRate IS NULL THEN 2 ELSE 1 END,
+           strikeRate DESC, match_id ASC NULLS FIRST) AS rn
+  FROM l) WHERE rn = 1
+"""

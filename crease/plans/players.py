@@ -201,3 +201,104 @@ def strike_rate_leaderboard(bat: DataFrame, k: int = 10, min_balls: float = 10)
     cols = ["strikeRate", "ballsFaced", "runs", "fullName", "current_innings", "match_id", "innings_id", "season"]
     top = rows.select(*cols).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *cols)
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+_SI = "TRY_CAST(trunc(season) AS INTEGER)"
+_RI = "TRY_CAST(trunc(runs) AS INTEGER)"
+_BALLS = "(floor(round(overs * 10) / 10) * 6 + round(overs * 10) % 10)"
+
+PLAYER_SEASON_BATTING_SQL = f"""
+SELECT *, runs / NULLIF(innings - not_outs, 0) AS average, 100.0 * runs / NULLIF(balls, 0) AS strike_rate FROM (
+  SELECT {_SI} AS season, fullName, COUNT(*) AS innings,
+         CAST(SUM(COALESCE({_RI}, 0)) AS BIGINT) AS runs, CAST(SUM(COALESCE(ballsFaced, 0)) AS BIGINT) AS balls,
+         COUNT(CASE WHEN isNotOut THEN 1 END) AS not_outs, MAX({_RI}) AS highest,
+         CAST(SUM(COALESCE(fours, 0)) AS BIGINT) AS fours, CAST(SUM(COALESCE(sixes, 0)) AS BIGINT) AS sixes
+  FROM batting_card WHERE {_SI} IS NOT NULL AND fullName IS NOT NULL GROUP BY 1, 2)
+"""
+
+PLAYER_SEASON_BOWLING_SQL = f"""
+WITH r AS (
+  SELECT {_SI} AS season, fullName, CAST({_BALLS} AS BIGINT) AS balls, COALESCE(conceded, 0) AS c,
+         COALESCE(wickets, 0) AS w, COALESCE(maidens, 0) AS m
+  FROM bowling_card WHERE {_SI} IS NOT NULL AND fullName IS NOT NULL),
+g AS (
+  SELECT season, fullName, COUNT(*) AS innings, CAST(SUM(COALESCE(balls, 0)) AS BIGINT) AS balls,
+         CAST(SUM(c) AS BIGINT) AS conceded, CAST(SUM(w) AS BIGINT) AS wickets, CAST(SUM(m) AS BIGINT) AS maidens,
+         arg_min(w, (-w, c)) AS best_wickets, arg_min(c, (-w, c)) AS best_conceded
+  FROM r GROUP BY season, fullName)
+SELECT season, fullName, innings, balls, conceded, wickets, maidens,
+       6.0 * conceded / NULLIF(balls, 0) AS economy, conceded / NULLIF(wickets, 0) AS average,
+       best_wickets, best_conceded
+FROM g
+"""
+
+BATTER_CAREER_TOTALS_SQL = f"""
+SELECT fullName, COUNT(DISTINCT match_id) AS matches, COUNT(*) AS innings,
+       CAST(SUM(COALESCE({_RI}, 0)) AS BIGINT) AS runs, CAST(SUM(COALESCE(ballsFaced, 0)) AS BIGINT) AS balls,
+       MAX({_RI}) AS highest, COUNT(CASE WHEN {_RI} >= 50 AND {_RI} < 100 THEN 1 END) AS fifties,
+       COUNT(CASE WHEN {_RI} >= 100 THEN 1 END) AS hundreds, MIN({_SI}) AS first_season, MAX({_SI}) AS last_season
+FROM batting_card WHERE fullName IS NOT NULL GROUP BY fullName
+"""
+
+BOWLER_BEST_FIGURES_SQL = f"""
+SELECT fullName, wickets, conceded, match_id, innings_id, season FROM (
+  SELECT fullName, wickets, conceded, match_id, innings_id, {_SI} AS season,
+         ROW_NUMBER() OVER (PARTITION BY fullName ORDER BY wickets DESC, conceded ASC NULLS LAST,
+                            match_id ASC NULLS LAST, innings_id ASC NULLS LAST, {_SI} ASC NULLS FIRST) AS rn
+  FROM bowling_card WHERE fullName IS NOT NULL AND wickets IS NOT NULL) WHERE rn = 1
+"""
+
+SEASON_LEADING_PLAYERS_SQL = f"""
+WITH r AS (SELECT {_SI} AS season, fullName, CAST(SUM({_RI}) AS BIGINT) AS runs FROM batting_card
+           WHERE {_SI} IS NOT NULL AND fullName IS NOT NULL GROUP BY 1, 2),
+tb AS (SELECT season, fullName AS top_batter, runs FROM (
+         SELECT *, ROW_NUMBER() OVER (PARTITION BY season ORDER BY runs DESC NULLS LAST, fullName) AS rn FROM r)
+       WHERE rn = 1),
+w AS (SELECT {_SI} AS season, fullName, CAST(SUM(COALESCE(wickets, 0)) AS BIGINT) AS wickets,
+             CAST(SUM(COALESCE(conceded, 0)) AS BIGINT) AS conceded
+      FROM bowling_card WHERE {_SI} IS NOT NULL AND fullName IS NOT NULL GROUP BY 1, 2),
+tw AS (SELECT season, fullName AS top_bowler, wickets FROM (
+         SELECT *, ROW_NUMBER() OVER (PARTITION BY season ORDER BY wickets DESC, conceded, fullName) AS rn FROM w)
+       WHERE rn = 1)
+SELECT COALESCE(tb.season, tw.season) AS season, top_batter, runs, top_bowler, wickets
+FROM tb FULL OUTER JOIN tw ON tb.season = tw.season
+"""
+
+PLAYER_TEAM_MOVES_SQL = f"""
+WITH a AS (SELECT fullName, current_innings AS team, {_SI} AS season FROM batting_card
+           UNION ALL SELECT fullName, bowling_team, {_SI} FROM bowling_card)
+SELECT fullName, COUNT(DISTINCT team) AS teams, MIN(season) AS first_season, MAX(season) AS last_season
+FROM a WHERE fullName IS NOT NULL AND team IS NOT NULL GROUP BY fullName HAVING COUNT(DISTINCT team) >= 2
+"""
+
+PLAYER_IDENTITY_CONFLICTS_SQL = """
+WITH a AS (SELECT fullName, link AS path FROM batting_card UNION ALL SELECT fullName, href FROM bowling_card),
+n AS (SELECT fullName, TRY_CAST(regexp_extract(split_part(path, '-', -1), '^([0-9]+)', 1) AS DECIMAL(38,0)) AS num
+      FROM a WHERE fullName IS NOT NULL AND path IS NOT NULL AND contains(path, '-'))
+SELECT fullName, COUNT(DISTINCT num) AS players, COUNT(*) AS rows
+FROM n WHERE num IS NOT NULL GROUP BY fullName HAVING COUNT(DISTINCT num) >= 2
+"""
+
+BATTER_ROLLING_FORM_SQL = """
+WITH r AS (
+  SELECT fullName, match_id, TRY_CAST(trunc(innings_id) AS INTEGER) AS innings_id,
+         MAX(TRY_CAST(trunc(runs) AS INTEGER)) AS runs
+  FROM batting_card
+  WHERE fullName IS NOT NULL AND match_id IS NOT NULL AND TRY_CAST(trunc(innings_id) AS INTEGER) IS NOT NULL
+    AND TRY_CAST(trunc(runs) AS INTEGER) IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT fullName, match_id, innings_id, runs,
+       ROW_NUMBER() OVER (PARTITION BY fullName ORDER BY match_id, innings_id) AS innings_no,
+       AVG(runs) OVER (PARTITION BY fullName ORDER BY match_id, innings_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS form
+FROM r
+"""
+
+STRIKE_RATE_LEADERBOARD_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY strikeRate DESC NULLS LAST, ballsFaced DESC NULLS LAST, runs DESC NULLS LAST,
+                               fullName ASC NULLS LAST, match_id ASC NULLS LAST, innings_id ASC NULLS LAST) AS INTEGER) AS position,
+       strikeRate, ballsFaced, runs, fullName, current_innings, match_id, innings_id, season
+FROM batting_card WHERE isfinite(strikeRate) AND ballsFaced >= 10
+ORDER BY position LIMIT 10
+"""

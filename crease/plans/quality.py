@@ -143,3 +143,67 @@ def strike_rate_quantiles(bat: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("strikeRate", [0.25, 0.5, 0.75, 0.9], accuracy)
     g = rows.groupBy(F.col("season_i").alias("season")).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select("season", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])])
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+DISMISSAL_KINDS_SQL = """
+WITH t AS (SELECT TRY_CAST(trunc(season) AS INTEGER) AS season, lower(trim(shortText)) AS s FROM batting_card
+           WHERE TRY_CAST(trunc(season) AS INTEGER) IS NOT NULL)
+SELECT season, CASE WHEN s IS NULL OR s = '' THEN 'unknown'
+                    WHEN s = 'not out' OR starts_with(s, 'retired') THEN 'not_out'
+                    WHEN starts_with(s, 'c & b ') OR starts_with(s, 'c ') THEN 'caught'
+                    WHEN starts_with(s, 'st ') THEN 'stumped'
+                    WHEN starts_with(s, 'lbw') THEN 'lbw'
+                    WHEN starts_with(s, 'run out') THEN 'run_out'
+                    WHEN starts_with(s, 'hit wicket') THEN 'hit_wicket'
+                    WHEN starts_with(s, 'b ') THEN 'bowled'
+                    ELSE 'other' END AS kind, COUNT(*) AS rows
+FROM t GROUP BY 1, 2
+"""
+
+EXTRAS_PER_INNINGS_SQL = """
+SELECT match_id, innings_id, MIN(bowling_team) AS bowling_team, COUNT(DISTINCT fullName) AS bowlers,
+       CAST(SUM(wides) AS BIGINT) AS wides, CAST(SUM(noballs) AS BIGINT) AS noballs,
+       CAST(COALESCE(SUM(wides), 0) + COALESCE(SUM(noballs), 0) AS BIGINT) AS extras
+FROM bowling_card WHERE match_id IS NOT NULL AND innings_id IS NOT NULL GROUP BY match_id, innings_id
+"""
+
+CARD_RECONCILIATION_SQL = """
+WITH b AS (SELECT match_id, TRY_CAST(trunc(innings_id) AS INTEGER) AS innings_id,
+                  CAST(SUM(COALESCE(TRY_CAST(trunc(runs) AS INTEGER), 0)) AS BIGINT) AS bat_runs
+           FROM batting_card WHERE match_id IS NOT NULL AND TRY_CAST(trunc(innings_id) AS INTEGER) IS NOT NULL
+           GROUP BY 1, 2),
+w AS (SELECT match_id, innings_id, CAST(SUM(COALESCE(conceded, 0)) AS BIGINT) AS conceded,
+             CAST(SUM(COALESCE(wides, 0)) AS BIGINT) AS wides, CAST(SUM(COALESCE(noballs, 0)) AS BIGINT) AS noballs
+      FROM bowling_card WHERE match_id IS NOT NULL AND innings_id IS NOT NULL GROUP BY 1, 2)
+SELECT COALESCE(b.match_id, w.match_id) AS match_id, COALESCE(b.innings_id, w.innings_id) AS innings_id,
+       bat_runs, conceded, wides, noballs, conceded - bat_runs - wides - noballs AS diff,
+       CASE WHEN b.match_id IS NULL THEN 'missing_batting' WHEN w.match_id IS NULL THEN 'missing_bowling'
+            WHEN conceded - bat_runs - wides - noballs = 0 THEN 'ok' ELSE 'mismatch' END AS status
+FROM b FULL OUTER JOIN w ON b.match_id = w.match_id AND b.innings_id = w.innings_id
+"""
+
+STRIKE_RATE_CHECK_SQL = """
+SELECT match_id, innings_id, fullName, runs, ballsFaced, strikeRate, 100.0 * runs / ballsFaced AS expected
+FROM batting_card
+WHERE runs IS NOT NULL AND strikeRate IS NOT NULL AND ballsFaced > 0
+  AND (isnan(strikeRate) OR abs(strikeRate - 100.0 * runs / ballsFaced) > 0.01)
+"""
+
+ECONOMY_RATE_CHECK_SQL = """
+WITH r AS (SELECT *, CAST(floor(round(overs * 10) / 10) * 6 + round(overs * 10) % 10 AS BIGINT) AS balls
+           FROM bowling_card WHERE conceded IS NOT NULL AND overs IS NOT NULL AND economyRate IS NOT NULL)
+SELECT match_id, innings_id, fullName, overs, conceded, economyRate, 6.0 * conceded / balls AS expected
+FROM r WHERE balls > 0 AND (isnan(economyRate) OR abs(economyRate - 6.0 * conceded / balls) > 0.01)
+"""
+
+FALL_OF_WICKETS_SQL = """
+SELECT match_id, TRY_CAST(trunc(innings_id) AS INTEGER) AS innings_id,
+       TRY_CAST(split_part(trim(runningScore), '/', 2) AS INTEGER) AS wicket,
+       TRY_CAST(split_part(trim(runningScore), '/', 1) AS INTEGER) AS score,
+       runningOver AS over, fullName AS batter
+FROM batting_card
+WHERE match_id IS NOT NULL AND TRY_CAST(trunc(innings_id) AS INTEGER) IS NOT NULL
+  AND regexp_full_match(trim(runningScore), '[0-9]+/[0-9]+')
+"""

@@ -139,3 +139,91 @@ def team_rename_history(st: DataFrame) -> DataFrame:
     )
     renamed = pairs.groupBy("short_name").agg(F.count("name").alias("_names")).where(F.col("_names") >= 2)
     return pairs.join(renamed.select("short_name"), "short_name", "left_semi")
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+_RO = r"'^([0-9]+)/([0-9]+)(\.([0-5]))?$'"
+
+
+def _parts(col: str) -> str:
+    s = f"""regexp_replace("{col}", '\\s', '', 'g')"""
+    ok = f"regexp_full_match({s}, {_RO})"
+    runs = f"CASE WHEN {ok} THEN CAST(regexp_extract({s}, {_RO}, 1) AS HUGEINT) END"
+    balls = (
+        f"CASE WHEN {ok} THEN 6 * CAST(regexp_extract({s}, {_RO}, 2) AS HUGEINT)"
+        f" + COALESCE(TRY_CAST(regexp_extract({s}, {_RO}, 4) AS HUGEINT), 0) END"
+    )
+    return runs, balls
+
+
+def _nrr(rf: str, bf: str, ra: str, ba: str) -> str:
+    p = f"(6 * ({rf}) * ({ba}) - 6 * ({ra}) * ({bf}))"
+    q = f"(({bf}) * ({ba}))"
+    return (
+        f"CASE WHEN ({bf}) <> 0 AND ({ba}) <> 0 THEN "
+        f"sign({p}) * ((abs({p}) * 2000 + {q}) // (2 * {q})) / 1000.0 END"
+    )
+
+
+_RF, _BF = _parts("for")
+_RA, _BA = _parts("against")
+
+STANDINGS_LOAD_SQL = "SELECT DISTINCT * FROM standings"
+
+STANDINGS_NET_RUN_RATE_SQL = f"""
+SELECT season, short_name, CAST({_RF} AS BIGINT) AS runs_for, CAST({_BF} AS BIGINT) AS balls_for,
+       CAST({_RA} AS BIGINT) AS runs_against, CAST({_BA} AS BIGINT) AS balls_against,
+       CAST({_nrr(_RF, _BF, _RA, _BA)} AS DOUBLE) AS nrr
+FROM (SELECT DISTINCT * FROM standings)
+"""
+
+STANDINGS_POINTS_SQL = """
+SELECT season, short_name, matcheswon + matcheslost + noresult AS played, 2 * matcheswon + noresult AS points
+FROM (SELECT DISTINCT * FROM standings)
+"""
+
+STANDINGS_RANKED_SQL = f"""
+WITH t AS (
+  SELECT season, short_name, name, matcheswon + matcheslost + noresult AS played, matcheswon AS won,
+         matcheslost AS lost, noresult, 2 * matcheswon + noresult AS points,
+         CAST({_nrr(_RF, _BF, _RA, _BA)} AS DOUBLE) AS nrr
+  FROM (SELECT DISTINCT * FROM standings))
+SELECT *, CAST(RANK() OVER (PARTITION BY season ORDER BY points DESC, won DESC, nrr DESC NULLS LAST) AS INTEGER) AS rank
+FROM t
+"""
+
+STANDINGS_FROM_CARDS_SQL = f"""
+WITH inn AS (
+  SELECT match_id, CAST(innings_id AS INTEGER) AS inn, MIN(current_innings) AS team,
+         COALESCE(SUM(runs), 0) AS runs, SUM(COALESCE(ballsFaced, 0)) AS balls,
+         MIN(TRY_CAST(trunc(season) AS INTEGER)) AS season
+  FROM batting_card
+  WHERE season IS NOT NULL AND match_id IS NOT NULL AND current_innings IS NOT NULL AND innings_id IN (1, 2)
+  GROUP BY match_id, CAST(innings_id AS INTEGER)),
+met AS (
+  SELECT i.*, o.runs AS o_runs, o.balls AS o_balls FROM inn i
+  LEFT JOIN inn o ON i.match_id = o.match_id AND o.inn = 3 - i.inn),
+t AS (
+  SELECT season, team,
+         COUNT(CASE WHEN runs > o_runs THEN 1 END) AS won,
+         COUNT(CASE WHEN runs < o_runs THEN 1 END) AS lost,
+         COUNT(CASE WHEN o_runs IS NULL OR runs = o_runs THEN 1 END) AS noresult,
+         CAST(SUM(CASE WHEN runs <> o_runs THEN runs ELSE 0 END) AS HUGEINT) AS rf,
+         CAST(SUM(CASE WHEN runs <> o_runs THEN balls ELSE 0 END) AS HUGEINT) AS bf,
+         CAST(SUM(CASE WHEN runs <> o_runs THEN o_runs ELSE 0 END) AS HUGEINT) AS ra,
+         CAST(SUM(CASE WHEN runs <> o_runs THEN o_balls ELSE 0 END) AS HUGEINT) AS ba
+  FROM met GROUP BY season, team)
+SELECT season, team, won, lost, noresult, 2 * won + noresult AS points,
+       CAST({_nrr('rf', 'bf', 'ra', 'ba')} AS DOUBLE) AS nrr,
+       CAST(RANK() OVER (PARTITION BY season ORDER BY 2 * won + noresult DESC, won DESC,
+            {_nrr('rf', 'bf', 'ra', 'ba')} DESC NULLS LAST) AS INTEGER) AS rank
+FROM t
+"""
+
+TEAM_RENAME_HISTORY_SQL = """
+SELECT short_name, name, MIN(season) AS first_season, MAX(season) AS last_season
+FROM standings
+WHERE short_name IN (SELECT short_name FROM standings GROUP BY short_name HAVING COUNT(DISTINCT name) >= 2)
+GROUP BY short_name, name
+"""

@@ -46,3 +46,35 @@ def boundary_share(bat: DataFrame) -> DataFrame:
         F.sum(b).cast("long").alias("boundary_runs"),
     )
     return g.withColumn("share", F.when(F.col("runs") != 0, F.col("boundary_runs") / F.col("runs")))
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+_TEAM_ROWS = """FROM batting_card
+WHERE TRY_CAST(trunc(season) AS INTEGER) IS NOT NULL AND current_innings IS NOT NULL
+GROUP BY TRY_CAST(trunc(season) AS INTEGER), current_innings"""
+_R0 = "COALESCE(TRY_CAST(trunc(runs) AS INTEGER), 0)"
+
+TEAM_SEASON_BATTING_SQL = f"""
+SELECT *, 6.0 * runs / NULLIF(balls, 0) AS run_rate FROM (
+  SELECT TRY_CAST(trunc(season) AS INTEGER) AS season, current_innings AS team, COUNT(DISTINCT match_id) AS matches,
+         CAST(SUM({_R0}) AS BIGINT) AS runs, CAST(SUM(COALESCE(ballsFaced, 0)) AS BIGINT) AS balls
+  {_TEAM_ROWS})
+"""
+
+CAPTAIN_BATTING_SQL = f"""
+SELECT *, captain_runs / NULLIF(captain_runs + other_runs, 0) AS captain_share FROM (
+  SELECT TRY_CAST(trunc(season) AS INTEGER) AS season, current_innings AS team,
+         COUNT(CASE WHEN captain THEN 1 END) AS captain_innings,
+         CAST(SUM(CASE WHEN captain THEN {_R0} ELSE 0 END) AS BIGINT) AS captain_runs,
+         CAST(SUM(CASE WHEN captain THEN 0 ELSE {_R0} END) AS BIGINT) AS other_runs
+  {_TEAM_ROWS})
+"""
+
+BOUNDARY_SHARE_SQL = f"""
+SELECT *, boundary_runs / NULLIF(runs, 0) AS share FROM (
+  SELECT TRY_CAST(trunc(season) AS INTEGER) AS season, current_innings AS team,
+         CAST(SUM({_R0}) AS BIGINT) AS runs,
+         CAST(SUM(4 * COALESCE(fours, 0) + 6 * COALESCE(sixes, 0)) AS BIGINT) AS boundary_runs
+  {_TEAM_ROWS})
+"""
