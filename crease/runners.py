@@ -240,3 +240,87 @@ def approx_distinct_batters_per_city(spark: SparkSession, root: str) -> DataFram
 
 def strike_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return quality.strike_rate_quantiles(_bat(spark, root))
+
+
+# Jobs that write. Their folders live under the session's shared checkpoint
+# directory, one set per input folder, so that runs over different inputs
+# never share state.
+
+
+def _work(spark: SparkSession, root: str, *parts: str) -> str:
+    import hashlib
+
+    from crease.storage import job_dir
+
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, key, *parts)
+
+
+def batting_card_load(spark: SparkSession, root: str) -> DataFrame:
+    from crease.jobs import load_cards
+
+    return spark.read.parquet(load_cards(tables.card_files(spark, root), "batting", _work(spark, root, "batting_card_load")))
+
+
+def bowling_card_load(spark: SparkSession, root: str) -> DataFrame:
+    from crease.jobs import load_cards
+
+    return spark.read.parquet(load_cards(tables.card_files(spark, root), "bowling", _work(spark, root, "bowling_card_load")))
+
+
+def card_file_validation(spark: SparkSession, root: str) -> DataFrame:
+    from crease.jobs import validate_files
+
+    return validate_files(tables.card_files(spark, root), _work(spark, root, "card_file_validation"))
+
+
+def _upsert(spark: SparkSession, root: str, card: str) -> DataFrame:
+    import uuid
+
+    from crease.jobs import upsert_card_table
+
+    seed = tables.read_table(spark, root, f"{card}_card")
+    table_root = _work(spark, root, "upsert", uuid.uuid4().hex, f"{card}_card")
+    return spark.read.parquet(upsert_card_table(spark, table_root, tables.card_files(spark, root), card, seed))
+
+
+def batting_card_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return _upsert(spark, root, "batting")
+
+
+def bowling_card_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return _upsert(spark, root, "bowling")
+
+
+def season_analysis_run(spark: SparkSession, root: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    from crease.jobs import run_season_analysis
+
+    return run_season_analysis(_bat(spark, root), _bowl(spark, root), season, _work(spark, root, "season_analysis"))
+
+
+def _stream_dirs(spark: SparkSession, root: str, name: str):
+    import uuid
+
+    base = _work(spark, root, name, uuid.uuid4().hex)
+    return base, f"{base}/checkpoint"
+
+
+def card_feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from crease.streaming.card_feed import read_feed, stream_card_upsert
+
+    base, ckpt = _stream_dirs(spark, root, "card_feed")
+    return stream_card_upsert(spark, read_feed(spark, root), _bat(spark, root), _bowl(spark, root), f"{base}/state", ckpt)
+
+
+def live_innings_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    from crease.streaming.card_feed import read_feed, stream_innings_totals
+
+    base, ckpt = _stream_dirs(spark, root, "live_innings")
+    return stream_innings_totals(spark, read_feed(spark, root), f"{base}/totals", ckpt)
+
+
+def feed_delivery_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    from crease.streaming.card_feed import read_feed, stream_delivery_volume
+
+    base, ckpt = _stream_dirs(spark, root, "delivery_volume")
+    return stream_delivery_volume(spark, read_feed(spark, root), f"{base}/volume", ckpt)

@@ -23,10 +23,12 @@ from pyspark.sql import types as T
 
 from crease.schemas import CARD_FIELDS
 
-# One record: unquoted characters (a lone CR included) or quoted sections with
-# doubled quotes; an unterminated quote runs to the end of the body.
-RECORD_PATTERN = r'((?:[^"\r\n]|\r(?!\n)|"(?:[^"]|"")*(?:"|\z))*)(?:\r?\n|\z)'
-QUOTED_PATTERN = r'"(?:[^"]|"")*(?:"|\z)'
+# One record: runs of unquoted characters (a lone CR included) or quoted
+# sections with doubled quotes; an unterminated quote runs to the end of the
+# body. Possessive quantifiers match whole runs at a time, so long fields cost
+# no backtracking state.
+RECORD_PATTERN = r'((?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+(?:"|\z))*+)(?:\r?\n|\z)'
+QUOTED_PATTERN = r'"(?:[^"]++|"")*+(?:"|\z)'
 BOM = "\ufeff"
 
 _INT = r"^[+-]?[0-9]+\z"
