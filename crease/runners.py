@@ -324,3 +324,9 @@ def feed_delivery_volume_stream(spark: SparkSession, root: str) -> DataFrame:
 
     base, ckpt = _stream_dirs(spark, root, "delivery_volume")
     return stream_delivery_volume(spark, read_feed(spark, root), f"{base}/volume", ckpt)
+
+
+def chase_win_model(spark: SparkSession, root: str, test_season: int = DEFAULT_SEASON) -> DataFrame:
+    from crease.plans.models import chase_win_model as fit_and_score
+
+    return fit_and_score(_bat(spark, root), test_season)

@@ -67,3 +67,9 @@ def assert_same(df, sql: str, root: str, places: int = 6):
     assert len(got) == len(want), (len(got), len(want))
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, diffs[:5]
+
+
+def card_frame(spark, schema, rows):
+    """A card DataFrame from dicts; columns a dict leaves out are NULL."""
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
