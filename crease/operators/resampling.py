@@ -20,13 +20,19 @@ after an executor is lost, draws the same values.
 """
 
 import math
+import sys
 import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The per-group resampling runs in Python workers; shipping this module's
+# functions by value lets workers run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SMALL_GROUP_LIMIT = 1000
 EXACT_GROUP_LIMIT = 10
 
