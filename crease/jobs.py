@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans import feeds, notebook, quality
-from crease.sinks import latest_snapshot, write_result, write_snapshot
+from crease.sinks import latest_snapshot, snapshot_path, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
 
 
@@ -44,22 +44,22 @@ def validate_files(files: DataFrame, out: str) -> DataFrame:
 def upsert_card_table(spark: SparkSession, table_root: str, files: DataFrame, card: str, seed: DataFrame | None = None) -> str:
     """Merge delivered files into the card table kept as snapshots under ``table_root``.
 
-    The newest complete snapshot is the current table (``seed`` starts an
-    empty table as snapshot 0). The merged table becomes the snapshot named
-    by the largest file_id applied, so a rerun with the same files finds it
+    The newest complete snapshot is the current table; before the first
+    snapshot, ``seed`` is. The merged table becomes the snapshot named by the
+    largest file_id applied, so a rerun with the same files finds it
     complete and leaves it as it is. Returns the current snapshot's path.
     """
     current = latest_snapshot(spark, table_root)
-    if current is None:
-        if seed is None:
-            raise ValueError(f"no table at {table_root} and no seed given")
-        current = write_snapshot(seed, table_root, 0)
+    if current is None and seed is None:
+        raise ValueError(f"no table at {table_root} and no seed given")
     card_files = files.where(F.col("card") == card)
     top = card_files.agg(F.max("file_id")).first()[0]
     if top is None:
+        return current if current is not None else write_snapshot(seed, table_root, 0)
+    if current is not None and snapshot_path(table_root, int(top)) == current:
         return current
-    merged = feeds.upsert_card(spark.read.parquet(current), card_files, card)
-    return write_snapshot(merged, table_root, int(top))
+    table = spark.read.parquet(current) if current is not None else seed
+    return write_snapshot(feeds.upsert_card(table, card_files, card), table_root, int(top))
 
 
 def write_reconciliation_review(bat: DataFrame, bowl: DataFrame, out: str) -> str:

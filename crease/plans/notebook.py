@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import half_up_rate_mean, mean_of_rounded_rates, to_int
 from crease.operators.ordering import asc, best_row_per_key, desc_nan_high_null_low, smallest_rate
-from crease.operators.relational import partition_total
 
 DEFAULT_SEASON = 2023
 
@@ -42,13 +41,21 @@ def team_match_city_stats(bat: DataFrame, season: int = DEFAULT_SEASON) -> DataF
 def innings_and_match_runs(bat: DataFrame) -> DataFrame:
     """Runs per innings of every match beside the match's total, newest match first.
 
-    The per-innings aggregate is partial on every mapper; the match total is a
-    window over the already-aggregated rows (a few per match), and the final
-    sort is a range exchange.
+    Innings totals and match totals are both partial aggregates; each
+    innings meets its match total through a null-safe equi-join on match_id
+    (rows without a match_id, junk split from quoted line breaks, are one
+    set). A hot key there is split by adaptive execution's skew handling
+    instead of gathering in one window partition. The sort adds match_name
+    and innings_id after match_id so the range partitioner can split equal
+    match ids too.
     """
     per_innings = bat.groupBy("match_id", "match_name", "innings_id").agg(F.sum("runs").alias("innings_runs"))
-    return partition_total(per_innings, ["match_id"], "innings_runs", "total_runs_per_match").orderBy(
-        F.col("match_id").desc_nulls_last()
+    totals = per_innings.groupBy("match_id").agg(F.sum("innings_runs").alias("total_runs_per_match"))
+    joined = per_innings.alias("i").join(
+        totals.alias("t"), F.col("i.match_id").eqNullSafe(F.col("t.match_id")), "inner"
+    )
+    return joined.select("i.match_id", "i.match_name", "i.innings_id", "i.innings_runs", "t.total_runs_per_match").orderBy(
+        F.col("match_id").desc_nulls_last(), F.col("match_name").asc_nulls_first(), F.col("innings_id").asc_nulls_first()
     )
 
 

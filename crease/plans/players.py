@@ -162,11 +162,20 @@ def player_identity_conflicts(bat: DataFrame, bowl: DataFrame) -> DataFrame:
     )
 
 
-def batter_rolling_form(bat: DataFrame, span: int = 5) -> DataFrame:
+def batter_rolling_form(bat: DataFrame, span: int = 5, bucket_width: int = 10_000) -> DataFrame:
     """Mean runs over each batter's last ``span`` innings, at every innings of a career.
 
     An innings is (fullName, match_id, innings_id); repeats collapse to the
     largest runs. Innings are ordered by match_id then innings_id.
+
+    A name shared by many players can hold a large share of all rows, so the
+    batter is not a window partition. Innings are cut into buckets of
+    ``bucket_width`` consecutive match ids; a bucket holds at most a few
+    innings per match id, so every window partition is bounded. Each bucket
+    receives, as context rows, the batter's last ``span - 1`` innings before
+    it (taken from the tails of its preceding buckets, one summary row per
+    bucket) and the count of the batter's earlier innings, which offsets
+    ``innings_no``.
     """
     rows = bat.select(
         "fullName", "match_id", to_int("innings_id").alias("innings_id"), to_int("runs").alias("runs")
@@ -177,9 +186,41 @@ def batter_rolling_form(bat: DataFrame, span: int = 5) -> DataFrame:
         & F.col("runs").isNotNull()
     )
     inns = rows.groupBy("fullName", "match_id", "innings_id").agg(F.max("runs").alias("runs"))
-    w = Window.partitionBy("fullName").orderBy("match_id", "innings_id")
-    return inns.withColumn("innings_no", F.row_number().over(w).cast("long")).withColumn(
-        "form", F.avg("runs").over(w.rowsBetween(-(span - 1), 0))
+    inns = inns.withColumn("_bk", F.floor(F.col("match_id") / F.lit(bucket_width)))
+    per_bucket = Window.partitionBy("fullName", "_bk")
+    newest_first = per_bucket.orderBy(F.col("match_id").desc(), F.col("innings_id").desc())
+    tails = (
+        inns.withColumn("_r", F.row_number().over(newest_first))
+        .where(F.col("_r") < span)
+        .groupBy("fullName", "_bk")
+        .agg(F.collect_list(F.struct("match_id", "innings_id", "runs")).alias("_tail"))
+    )
+    counts = inns.groupBy("fullName", "_bk").agg(F.count(F.lit(1)).alias("_c"))
+    buckets = Window.partitionBy("fullName").orderBy("_bk")
+    summary = counts.join(tails, ["fullName", "_bk"]).select(
+        "fullName",
+        "_bk",
+        F.coalesce(F.sum("_c").over(buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.flatten(F.collect_list("_tail").over(buckets.rowsBetween(-(span - 1), -1))).alias("_before"),
+    )
+    before = F.reverse(F.slice(F.reverse(F.array_sort("_before")), 1, span - 1))
+    context = summary.select("fullName", "_bk", F.explode(before).alias("c")).select(
+        "fullName", "_bk", "c.match_id", "c.innings_id", "c.runs", F.lit(True).alias("_ctx")
+    )
+    both = inns.withColumn("_ctx", F.lit(False)).unionByName(context)
+    ordered = per_bucket.orderBy("match_id", "innings_id")
+    scored = both.select(
+        "*",
+        F.avg("runs").over(ordered.rowsBetween(-(span - 1), 0)).alias("form"),
+        F.sum(F.when(F.col("_ctx"), 0).otherwise(1)).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_n"),
+    ).where(~F.col("_ctx"))
+    return scored.join(summary.select("fullName", "_bk", "_offset"), ["fullName", "_bk"]).select(
+        "fullName",
+        "match_id",
+        "innings_id",
+        "runs",
+        (F.col("_offset") + F.col("_n")).cast("long").alias("innings_no"),
+        "form",
     )
 
 

@@ -78,7 +78,7 @@ def test_upsert_table_snapshots_rerun(spark):
     first = upsert_card_table(spark, table_root, files, "batting", seed=tables.batting(spark, root))
     again = upsert_card_table(spark, table_root, files, "batting")
     assert first == again
-    assert len(snapshots(spark, table_root)) == 2
+    assert len(snapshots(spark, table_root)) == 1
 
 
 def _feed_folder(spark, parts):

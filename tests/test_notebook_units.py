@@ -107,3 +107,27 @@ def test_results_survive_repartitioning(cards):
     a = sorted(map(tuple, notebook.match_leaders(bat, bowl).collect()), key=repr)
     b = sorted(map(tuple, notebook.match_leaders(bat.repartition(7), bowl.repartition(3)).collect()), key=repr)
     assert a == b
+
+
+def test_rolling_form_across_buckets(spark):
+    from crease.plans.players import batter_rolling_form
+
+    # made-up career: one batter over 23 innings with gaps, plus a repeated innings
+    rows = []
+    runs = [5, 40, 0, 12, 77, 3, 19, 50, 8, 1, 66, 23, 9, 31, 0, 45, 2, 14, 90, 6, 11, 28, 4]
+    mids = [1, 2, 3, 7, 8, 9, 10, 20, 21, 22, 23, 40, 41, 55, 56, 57, 80, 81, 82, 83, 100, 101, 150]
+    for m, r in zip(mids, runs):
+        rows.append(dict(fullName="Kay", match_id=m, innings_id=1.0, runs=float(r)))
+    rows.append(dict(fullName="Kay", match_id=8, innings_id=1.0, runs=10.0))
+    rows.append(dict(fullName="Lu", match_id=3, innings_id=2.0, runs=7.0))
+    bat = card_frame(spark, BATTING_SCHEMA, rows)
+    want = []
+    eff = [max(r, 10) if m == 8 else r for m, r in zip(mids, runs)]
+    for i, (m, r) in enumerate(zip(mids, eff)):
+        window = eff[max(0, i - 4): i + 1]
+        want.append(("Kay", m, 1, r, i + 1, sum(window) / len(window)))
+    want.append(("Lu", 3, 2, 7, 1, 7.0))
+    for width in (1, 3, 10, 10_000):
+        got = sorted(tuple(r) for r in batter_rolling_form(bat, bucket_width=width).collect())
+        assert [g[:5] for g in got] == sorted(w[:5] for w in want)
+        assert all(abs(g[5] - w[5]) < 1e-9 for g, w in zip(got, sorted(want)))
