@@ -93,10 +93,13 @@ def card_records(files: DataFrame, card: str) -> DataFrame:
     Columns: file_id, received_at, record_no, record, nfields, tok (a struct
     of the card's fields as text).
     """
-    width = len(CARD_FIELDS[card])
     recs = split_records(files.where(F.col("card") == F.lit(card)).select("file_id", "received_at", "body"))
-    recs = recs.where((F.col("pos") > 0) & (F.col("record") != ""))
-    return recs.select(
+    return _tokenized(recs.where(F.col("pos") > 0), card)
+
+
+def _tokenized(recs: DataFrame, card: str) -> DataFrame:
+    width = len(CARD_FIELDS[card])
+    return recs.where(F.col("record") != "").select(
         "file_id",
         "received_at",
         F.col("pos").cast("int").alias("record_no"),
@@ -135,23 +138,24 @@ def validate_card_files(files: DataFrame) -> DataFrame:
     turn into NULL). Columns: file_id, record_no, card, status, reason.
     """
     widths = F.create_map(*[x for card, fields in CARD_FIELDS.items() for x in (F.lit(card), F.lit(len(fields)))])
-    recs = split_records(files.select("file_id", "card", "body")).withColumn("width", widths[F.col("card")])
+    recs = split_records(files.select("file_id", "card", "received_at", "body"))
     header = recs.where(F.col("pos") == 0).select(
         "file_id",
         "card",
         (
             (F.coalesce(F.col("body"), F.lit("")) == "")
-            | F.col("width").isNull()
-            | (field_count(F.col("record")) != F.col("width"))
+            | widths[F.col("card")].isNull()
+            | (field_count(F.col("record")) != widths[F.col("card")])
         ).alias("bad_file"),
     )
     bad_files = header.where("bad_file").select(
         "file_id", F.lit(0).alias("record_no"), "card", F.lit("bad").alias("status"), F.lit("bad_file").alias("reason")
     )
     good = header.where(~F.col("bad_file")).select("file_id")
-    rows = []
+    body = recs.where(F.col("pos") > 0).join(good, "file_id", "left_semi")
+    out = bad_files
     for card, fields in CARD_FIELDS.items():
-        r = card_records(files.join(good, "file_id", "left_semi"), card)
+        r = _tokenized(body.where(F.col("card") == card), card)
         idx = {name: i for i, (name, _) in enumerate(fields)}
         blank = [F.trim(F.coalesce(F.col(f"tok.f{idx[k]}"), F.lit(""))) == "" for k in ("match_id", "fullName")]
         bad_vals = [
@@ -169,7 +173,7 @@ def validate_card_files(files: DataFrame) -> DataFrame:
             .when(blank[0] | blank[1], "missing_key")
             .when(any_bad, "bad_value")
         )
-        rows.append(
+        out = out.unionByName(
             r.select(
                 "file_id",
                 "record_no",
@@ -178,4 +182,4 @@ def validate_card_files(files: DataFrame) -> DataFrame:
                 reason.alias("reason"),
             )
         )
-    return bad_files.unionByName(rows[0]).unionByName(rows[1])
+    return out
