@@ -309,7 +309,7 @@ def card_feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     from crease.streaming.card_feed import read_feed, stream_card_upsert
 
     base, ckpt = _stream_dirs(spark, root, "card_feed")
-    return stream_card_upsert(spark, read_feed(spark, root), _bat(spark, root), _bowl(spark, root), f"{base}/state", ckpt)
+    return stream_card_upsert(spark, read_feed(spark, root), f"{base}/state", ckpt)
 
 
 def live_innings_totals_stream(spark: SparkSession, root: str) -> DataFrame:

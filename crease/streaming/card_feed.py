@@ -3,11 +3,13 @@
 The feed is read with ``readStream``; each micro-batch is a set of files in
 arrival order, which may be late and out of order. Three jobs:
 
-* ``stream_card_upsert`` keeps both card tables and a delivery ledger
-  current. Each micro-batch merges its files into the previous snapshot of
-  the ledger and tables and writes the next snapshot, keyed by the batch id;
-  a replayed batch recomputes the same snapshot from the same predecessor, so
-  a restart neither loses nor double-applies a file.
+* ``stream_card_upsert`` keeps a delivery ledger current and stores each
+  micro-batch's parsed records; ``card_table`` reads either card as its base
+  table merged with the newest delivery of every match (merge on read).
+  Each micro-batch folds its files into the previous ledger snapshot and
+  writes the next one, keyed by the batch id; a replayed batch recomputes
+  the same snapshot from the same predecessor, so a restart neither loses
+  nor double-applies a file, and an older file arriving late never wins.
 * ``stream_innings_totals`` keeps per-file innings totals in Spark's state
   store and reports, for every match, the totals of its newest file.
 * ``stream_delivery_volume`` counts files, bytes and late files per card and
@@ -19,15 +21,22 @@ by every executor.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.plans import feeds
-from crease.schemas import CARD_FIELDS, CARD_FILES_SCHEMA
+from crease.schemas import CARD_FIELDS, CARD_FILES_SCHEMA, struct_of
 from crease.sinks import is_complete, snapshot_path, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files
 
 LEDGER_SCHEMA = "card string, match_id bigint, file_id bigint, received_at timestamp, files bigint"
 
 
+def records_schema(card: str) -> T.StructType:
+    """Schema of a batch's stored records: file_id, received_at, record_no, then the card."""
+    lead = [("file_id", T.LongType()), ("received_at", T.TimestampType()), ("record_no", T.IntegerType())]
+    return struct_of(lead + CARD_FIELDS[card])
+
+
 def read_feed(spark: SparkSession, folder: str, table: str = "card_files", files_per_trigger: int | None = None) -> DataFrame:
     """The card files under ``folder`` (Parquet files named ``<table>*``) as a stream."""
     r = spark.readStream.schema(CARD_FILES_SCHEMA).option("pathGlobFilter", f"{table}*")
@@ -58,49 +67,66 @@ def merge_ledger(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, state_root: str) -> None:
-    """Merge one micro-batch of files into the ledger and card snapshots (id batch_id + 1)."""
+    """Record one micro-batch: its parsed records, then the ledger snapshot batch_id + 1.
+
+    Records go to ``records/batch=<id>`` (rewritten whole on a replay) and
+    the ledger snapshot is folded from the newest snapshot at or before this
+    batch, so a replayed batch writes exactly what the first attempt wrote.
+    The work per batch grows with the batch and the ledger, not with the
+    card tables.
+    """
     nxt = batch_id + 1
     ledger_root = f"{state_root}/ledger"
     if is_complete(spark, snapshot_path(ledger_root, nxt)):
         return
-    files = files.persist()
-    recs = {card: feeds.delivered_records(files, card) for card in CARD_FIELDS}
+    for card in CARD_FIELDS:
+        recs = feeds.delivered_records(files, card)
+        write_result(recs, f"{state_root}/records/{card}/batch={batch_id}")
     deliveries = None
-    for card, r in recs.items():
+    for card in CARD_FIELDS:
+        r = spark.read.schema(records_schema(card)).parquet(f"{state_root}/records/{card}/batch={batch_id}")
         d = r.select(F.lit(card).alias("card"), "match_id", "file_id", "received_at").distinct()
         deliveries = d if deliveries is None else deliveries.unionByName(d)
     prev_ledger = spark.read.parquet(_state_before(spark, ledger_root, batch_id))
-    ledger = merge_ledger(prev_ledger, deliveries)
-    batch_ids = files.select("file_id").distinct()
-    changed = ledger.join(batch_ids, "file_id", "left_semi").select("card", "match_id", "file_id")
-    for card, r in recs.items():
-        root = f"{state_root}/{card}_card"
-        cols = [n for n, _ in CARD_FIELDS[card]]
-        won = changed.where(F.col("card") == card).drop("card")
-        prev = spark.read.parquet(_state_before(spark, root, batch_id))
-        fresh = r.join(won, ["match_id", "file_id"], "left_semi").select(*cols)
-        kept = prev.join(won.select("match_id"), "match_id", "left_anti").select(*cols)
-        write_snapshot(kept.unionByName(fresh), root, nxt)
-    write_snapshot(ledger, ledger_root, nxt)
-    files.unpersist()
+    write_snapshot(merge_ledger(prev_ledger, deliveries), ledger_root, nxt)
+
+
+def card_table(spark: SparkSession, state_root: str, card: str, base: DataFrame) -> DataFrame:
+    """The current card table: ``base`` with every delivered match replaced by its newest file.
+
+    Merge on read: rows of delivered matches leave the base through a left
+    anti join on the ledger, and the winning files' records join in through
+    a left semi join on (match_id, file_id). Equal to ``upsert_card`` over
+    the same files.
+    """
+    cols = [n for n, _ in CARD_FIELDS[card]]
+    ledger = current_table(spark, f"{state_root}/ledger").where(F.col("card") == card)
+    kept = base.select(*cols).join(ledger.select("match_id"), "match_id", "left_anti").select(*cols)
+    recs_root = f"{state_root}/records/{card}"
+    batches = [f"{recs_root}/batch={i - 1}" for i in snapshots(spark, f"{state_root}/ledger") if i > 0]
+    if not batches:
+        return kept
+    recs = spark.read.schema(records_schema(card)).parquet(*batches)
+    fresh = recs.join(ledger.select("match_id", "file_id"), ["match_id", "file_id"], "left_semi").select(*cols)
+    return kept.unionByName(fresh)
+
+
+def compact_card_table(spark: SparkSession, state_root: str, card: str, base: DataFrame, out: str) -> str:
+    """Write the current card table as one table at ``out`` (a periodic maintenance step)."""
+    return write_result(card_table(spark, state_root, card, base), out)
 
 
 def stream_card_upsert(
     spark: SparkSession,
     feed: DataFrame,
-    batting: DataFrame,
-    bowling: DataFrame,
     state_root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Apply the feed to both card tables until it is drained; return the delivery ledger.
+    """Apply the feed until it is drained; return the delivery ledger.
 
-    ``batting`` and ``bowling`` seed the tables the first time. The current
-    tables are the newest snapshots under ``state_root``/<card>_card.
+    The card tables are read with ``card_table`` over their base tables.
     """
     if not snapshots(spark, f"{state_root}/ledger"):
-        write_snapshot(batting, f"{state_root}/batting_card", 0)
-        write_snapshot(bowling, f"{state_root}/bowling_card", 0)
         write_snapshot(spark.createDataFrame([], LEDGER_SCHEMA), f"{state_root}/ledger", 0)
     q = (
         feed.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, state_root))
@@ -182,6 +208,8 @@ def stream_delivery_volume(spark: SparkSession, feed: DataFrame, out: str, check
 
 __all__ = [
     "apply_batch",
+    "card_table",
+    "compact_card_table",
     "current_table",
     "delivery_volume",
     "innings_totals_per_file",

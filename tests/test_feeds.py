@@ -14,7 +14,7 @@ from crease.schemas import BATTING_COLUMNS, BOWLING_COLUMNS, CARD_FILES_SCHEMA
 from crease.sinks import snapshots
 from crease.sources.card_files import parse_card_files
 from crease.streaming.card_feed import (
-    current_table,
+    card_table,
     read_feed,
     stream_card_upsert,
     stream_delivery_volume,
@@ -104,12 +104,12 @@ def test_stream_upsert_equals_batch_and_restarts(spark):
     ckpt = tempfile.mkdtemp(prefix="crease-ckpt-")
     bat, bowl = tables.batting(spark, root), tables.bowling(spark, root)
     feed = spark.readStream.schema(CARD_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
-    ledger = multiset(stream_card_upsert(spark, feed, bat, bowl, state, ckpt), ["card", "match_id", "file_id", "files"])
+    ledger = multiset(stream_card_upsert(spark, feed, state, ckpt), ["card", "match_id", "file_id", "files"])
     files = tables.card_files(spark, root)
     for card, cols, base in (("batting", BATTING_COLUMNS, bat), ("bowling", BOWLING_COLUMNS, bowl)):
-        assert multiset(current_table(spark, f"{state}/{card}_card"), cols) == multiset(upsert_card(base, files, card), cols)
+        assert multiset(card_table(spark, state, card, base), cols) == multiset(upsert_card(base, files, card), cols)
     # a restart over the same checkpoint applies nothing twice
-    again = stream_card_upsert(spark, feed, bat, bowl, state, ckpt)
+    again = stream_card_upsert(spark, feed, state, ckpt)
     assert multiset(again, ["card", "match_id", "file_id", "files"]) == ledger
     want = []
     for card in ("batting", "bowling"):
