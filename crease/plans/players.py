@@ -343,3 +343,27 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY strikeRate DESC NULLS LAST, ballsFaced D
 FROM batting_card WHERE isfinite(strikeRate) AND ballsFaced >= 10
 ORDER BY position LIMIT 10
 """
+
+
+def bowler_venue_economy(bowl: DataFrame) -> DataFrame:
+    """Where bowlers are most economical: balls, runs conceded, wickets and economy per venue.
+
+    One row per (fullName, venue), both present; balls from the overs figure,
+    counts with NULL as 0; economy per six balls, NULL without balls.
+    """
+    rows = bowl.where(F.col("fullName").isNotNull() & F.col("venue").isNotNull())
+    g = rows.groupBy("fullName", "venue").agg(
+        F.count(F.lit(1)).alias("innings"),
+        F.sum(F.coalesce(balls_from_overs("overs"), F.lit(0))).cast("long").alias("balls"),
+        F.sum(F.coalesce(F.col("conceded"), F.lit(0))).cast("long").alias("conceded"),
+        F.sum(F.coalesce(F.col("wickets"), F.lit(0))).cast("long").alias("wickets"),
+    )
+    return g.withColumn("economy", F.when(F.col("balls") != 0, F.col("conceded") * 6.0 / F.col("balls")))
+
+
+BOWLER_VENUE_ECONOMY_SQL = f"""
+SELECT *, 6.0 * conceded / NULLIF(balls, 0) AS economy FROM (
+  SELECT fullName, venue, COUNT(*) AS innings, CAST(SUM(COALESCE({_BALLS}, 0)) AS BIGINT) AS balls,
+         CAST(SUM(COALESCE(conceded, 0)) AS BIGINT) AS conceded, CAST(SUM(COALESCE(wickets, 0)) AS BIGINT) AS wickets
+  FROM bowling_card WHERE fullName IS NOT NULL AND venue IS NOT NULL GROUP BY fullName, venue)
+"""

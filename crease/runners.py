@@ -330,3 +330,15 @@ def chase_win_model(spark: SparkSession, root: str, test_season: int = DEFAULT_S
     from crease.plans.models import chase_win_model as fit_and_score
 
     return fit_and_score(_bat(spark, root), test_season)
+
+
+def innings_totals(spark: SparkSession, root: str) -> DataFrame:
+    return matches.innings_totals(_bat(spark, root))
+
+
+def batter_vs_opponent(spark: SparkSession, root: str) -> DataFrame:
+    return matches.batter_vs_opponent(_bat(spark, root))
+
+
+def bowler_venue_economy(spark: SparkSession, root: str) -> DataFrame:
+    return players.bowler_venue_economy(_bowl(spark, root))
