@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans import feeds, notebook, quality
-from crease.sinks import latest_snapshot, snapshot_path, write_result, write_snapshot
+from crease.sinks import latest_snapshot, read_result, snapshot_data, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
 
 
@@ -36,7 +36,7 @@ def validate_files(files: DataFrame, out: str) -> DataFrame:
     spark = files.sparkSession
     v = validate_card_files(files)
     write_result(v, f"{out}/validation")
-    done = spark.read.parquet(f"{out}/validation")
+    done = read_result(spark, f"{out}/validation")
     write_result(done.where(F.col("status") == "bad"), f"{out}/quarantine")
     return done
 
@@ -56,8 +56,8 @@ def upsert_card_table(spark: SparkSession, table_root: str, files: DataFrame, ca
     top = card_files.agg(F.max("file_id")).first()[0]
     if top is None:
         return current if current is not None else write_snapshot(seed, table_root, 0)
-    if current is not None and snapshot_path(table_root, int(top)) == current:
-        return current
+    if int(top) in snapshots(spark, table_root):
+        return snapshot_data(spark, table_root, int(top))
     table = spark.read.parquet(current) if current is not None else seed
     return write_snapshot(feeds.upsert_card(table, card_files, card), table_root, int(top))
 
@@ -80,37 +80,42 @@ SEASON_RESULTS = [
 ]
 
 
-def season_results(bat: DataFrame, bowl: DataFrame, season: int) -> dict:
-    """The notebook's eight results for one season, by name."""
-    return {
-        "team_match_city_stats": notebook.team_match_city_stats(bat, season),
-        "team_city_means": notebook.team_city_means(bat, season),
-        "innings_and_match_runs": notebook.innings_and_match_runs(bat),
-        "top_batter_per_match": notebook.top_batter_per_match(bat),
-        "top_bowler_per_match": notebook.top_bowler_per_match(bowl),
-        "match_leaders": notebook.match_leaders(bat, bowl),
-        "city_max_strike_rate": notebook.city_max_strike_rate(bat, bowl),
-        "city_top_batter_stats": notebook.city_top_batter_stats(bat),
-    }
-
-
 def run_season_analysis(bat: DataFrame, bowl: DataFrame, season: int, out: str, resume: bool = False) -> DataFrame:
     """Run the notebook's analyses for a season, one folder per result.
 
-    Each result goes to ``out``/<result>/season=<season>, replacing that
-    season's earlier run. With ``resume`` a result whose folder is complete
-    is kept as it is and only missing results are computed. Returns one row
-    per result with its row count, read from what was written.
+    Each result goes to ``out``/<result>/season=<season>; a new run
+    publishes newer attempts there, which replace that season's earlier run
+    for every reader. Results that build on others are computed from the
+    folders already written (leaders from the top batters and bowlers, city
+    views from the leaders, means from the match-city stats), so the cards
+    are scanned four times, and each written folder cuts the lineage of the
+    results after it. With ``resume`` a result whose folder is complete is
+    kept and only missing results are computed. Returns one row per result
+    with its row count, read from what was written.
     """
     from crease.sinks import is_complete
 
     spark = bat.sparkSession
+    path = {name: f"{out.rstrip('/')}/{name}/season={season}" for name in SEASON_RESULTS}
+
+    def read(name: str) -> DataFrame:
+        return read_result(spark, path[name])
+
+    steps = [
+        ("team_match_city_stats", lambda: notebook.team_match_city_stats(bat, season)),
+        ("team_city_means", lambda: notebook.team_city_means_from(read("team_match_city_stats"))),
+        ("innings_and_match_runs", lambda: notebook.innings_and_match_runs(bat)),
+        ("top_batter_per_match", lambda: notebook.top_batter_per_match(bat)),
+        ("top_bowler_per_match", lambda: notebook.top_bowler_per_match(bowl)),
+        ("match_leaders", lambda: notebook.leaders_from(read("top_batter_per_match"), read("top_bowler_per_match"))),
+        ("city_max_strike_rate", lambda: notebook.city_max_from(read("match_leaders"))),
+        ("city_top_batter_stats", lambda: notebook.city_stats_from(read("top_batter_per_match"))),
+    ]
     counts = []
-    for name, df in season_results(bat, bowl, season).items():
-        path = f"{out.rstrip('/')}/{name}/season={season}"
-        if not (resume and is_complete(spark, path)):
-            write_result(df, path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count"))
+    for name, build in steps:
+        if not (resume and is_complete(spark, path[name])):
+            write_result(build(), path[name])
+        counts.append(read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count"))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -101,8 +101,11 @@ def match_leaders(bat: DataFrame, bowl: DataFrame, nulls_first: bool = True) ->
     Both sides come out of their aggregates hash-partitioned by match_id, so
     the inner join needs no further shuffle of either side.
     """
-    b = top_batter_per_match(bat)
-    w = top_bowler_per_match(bowl, nulls_first)
+    return leaders_from(top_batter_per_match(bat), top_bowler_per_match(bowl, nulls_first))
+
+
+def leaders_from(b: DataFrame, w: DataFrame) -> DataFrame:
+    """``match_leaders`` from already computed top batters ``b`` and top bowlers ``w``."""
     return b.join(w, "match_id", "inner").select(
         F.col("season").alias("year"),
         F.col("match_name").alias("match"),
@@ -118,18 +121,24 @@ def match_leaders(bat: DataFrame, bowl: DataFrame, nulls_first: bool = True) ->
 
 def city_max_strike_rate(bat: DataFrame, bowl: DataFrame) -> DataFrame:
     """The highest match-leading strike rate per city, over matches with both cards."""
-    return match_leaders(bat, bowl).groupBy("city").agg(F.max("strike_rate").alias("max_strike_rate"))
+    return city_max_from(match_leaders(bat, bowl))
+
+
+def city_max_from(leaders: DataFrame) -> DataFrame:
+    """``city_max_strike_rate`` from ``match_leaders`` rows."""
+    return leaders.groupBy("city").agg(F.max("strike_rate").alias("max_strike_rate"))
 
 
 def city_top_batter_stats(bat: DataFrame) -> DataFrame:
     """Per city: distinct match-leading batters and their mean leading strike rate."""
-    return (
-        top_batter_per_match(bat)
-        .groupBy("city")
-        .agg(
-            F.count_distinct("fullName").alias("num_batters"),
-            mean_of_rounded_rates("strikeRate").alias("avg_strike_rate"),
-        )
+    return city_stats_from(top_batter_per_match(bat))
+
+
+def city_stats_from(top_batters: DataFrame) -> DataFrame:
+    """``city_top_batter_stats`` from ``top_batter_per_match`` rows."""
+    return top_batters.groupBy("city").agg(
+        F.count_distinct("fullName").alias("num_batters"),
+        mean_of_rounded_rates("strikeRate").alias("avg_strike_rate"),
     )
 
 
@@ -139,9 +148,13 @@ def team_city_means(bat: DataFrame, season: int = DEFAULT_SEASON) -> DataFrame:
     These are the bar heights of the notebook's team-by-city charts: plain
     means over the complete rows of ``team_match_city_stats``.
     """
+    return team_city_means_from(team_match_city_stats(bat, season))
+
+
+def team_city_means_from(stats: DataFrame) -> DataFrame:
+    """``team_city_means`` from ``team_match_city_stats`` rows."""
     return (
-        team_match_city_stats(bat, season)
-        .na.drop("any")
+        stats.na.drop("any")
         .groupBy(F.col("current_innings").alias("team"), "city")
         .agg(
             F.avg("total_runs").alias("mean_runs"),

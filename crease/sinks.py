@@ -1,17 +1,25 @@
-"""Writing tables so that a rerun or a restart gives the same table.
-
-A table written by a job is a folder of snapshots, ``<root>/snapshot=<id>``.
-Each snapshot is written in one Spark job; Spark's output committer moves
-the files in and writes ``_SUCCESS`` only when every task has committed, so
-a snapshot without ``_SUCCESS`` is an interrupted attempt and is ignored.
-Snapshot ids are derived from the inputs, so rerunning a job with the same
-inputs rewrites the same snapshot with the same rows, and a job whose
-snapshot is already complete does nothing.
+"""Writing results and table snapshots so that reruns and restarts are safe.
+
+Jobs never remove or overwrite anything. Every write goes to a new attempt
+folder, ``<path>/_attempt=<time>-<id>``, in one Spark job; Spark's output
+committer writes ``_SUCCESS`` only when every task has committed, so an
+attempt without it was interrupted and is ignored. Readers take the newest
+complete attempt (``resolve``). Folders starting with an underscore are
+hidden from Spark's file listing, so reading ``<path>`` itself never mixes
+attempts; old attempts are left for the operator's retention policy.
+
+A table kept by a job is a folder of snapshots, ``<root>/snapshot=<id>``,
+each published like a result. Snapshot ids come from the inputs, so a rerun
+with the same inputs finds its snapshot complete and writes nothing.
 """
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT = "snapshot="
+ATTEMPT = "_attempt="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,47 +28,79 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
+def _has_success(spark: SparkSession, path: str) -> bool:
     fs, p, jvm = _fs(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
-def snapshots(spark: SparkSession, root: str) -> list:
-    """Complete snapshot ids of a table, oldest first (ids compare as numbers)."""
-    fs, p, _ = _fs(spark, root)
+def _children(spark: SparkSession, path: str) -> list:
+    fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         return []
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(SNAPSHOT) and is_complete(spark, st.getPath().toString()):
-            ids.append(int(name[len(SNAPSHOT):]))
-    return sorted(ids)
+    return [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def resolve(spark: SparkSession, path: str):
+    """The newest complete attempt written under ``path``, or None."""
+    done = [(name, full) for name, full in _children(spark, path) if name.startswith(ATTEMPT) and _has_success(spark, full)]
+    return max(done)[1] if done else None
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a complete attempt exists under ``path``."""
+    return resolve(spark, path) is not None
+
+
+def publish(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new attempt under ``path``; returns the attempt's folder."""
+    stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+    target = f"{path.rstrip('/')}/{ATTEMPT}{stamp}"
+    df.write.mode("errorifexists").parquet(target)
+    fs, qp, _ = _fs(df.sparkSession, target)
+    return fs.makeQualified(qp).toString()
+
+
+def write_result(df: DataFrame, path: str) -> str:
+    """Publish a derived result under ``path``; a rerun publishes a newer attempt."""
+    return publish(df, path)
+
+
+def read_result(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The newest complete attempt of a result."""
+    found = resolve(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no complete result under {path}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(found)
 
 
 def snapshot_path(root: str, snapshot_id: int) -> str:
     return f"{root.rstrip('/')}/{SNAPSHOT}{snapshot_id}"
 
 
-def latest_snapshot(spark: SparkSession, root: str):
-    ids = snapshots(spark, root)
-    return snapshot_path(root, ids[-1]) if ids else None
+def snapshots(spark: SparkSession, root: str) -> list:
+    """Complete snapshot ids of a table, oldest first."""
+    ids = []
+    for name, full in _children(spark, root):
+        if name.startswith(SNAPSHOT) and is_complete(spark, full):
+            ids.append(int(name[len(SNAPSHOT):]))
+    return sorted(ids)
 
 
 def write_snapshot(df: DataFrame, root: str, snapshot_id: int) -> str:
-    """Write ``df`` as snapshot ``snapshot_id`` of the table at ``root``; returns its path.
-
-    A complete snapshot is never rewritten: the same id means the same inputs.
-    """
+    """Publish snapshot ``snapshot_id`` unless it is complete; returns its data folder."""
     spark = df.sparkSession
     path = snapshot_path(root, snapshot_id)
-    if not is_complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return path
+    found = resolve(spark, path)
+    return found if found is not None else publish(df, path)
 
 
-def write_result(df: DataFrame, path: str) -> str:
-    """Write a derived result to ``path``, replacing an earlier run of the same job."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+def snapshot_data(spark: SparkSession, root: str, snapshot_id: int) -> str:
+    """The data folder of a complete snapshot."""
+    return resolve(spark, snapshot_path(root, snapshot_id))
+
+
+def latest_snapshot(spark: SparkSession, root: str):
+    """Data folder of the newest complete snapshot, or None."""
+    ids = snapshots(spark, root)
+    return snapshot_data(spark, root, ids[-1]) if ids else None

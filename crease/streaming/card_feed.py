@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from crease.plans import feeds
 from crease.schemas import CARD_FIELDS, CARD_FILES_SCHEMA, struct_of
-from crease.sinks import is_complete, snapshot_path, snapshots, write_result, write_snapshot
+from crease.sinks import is_complete, read_result, resolve, snapshot_data, snapshot_path, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files
 
 LEDGER_SCHEMA = "card string, match_id bigint, file_id bigint, received_at timestamp, files bigint"
@@ -47,7 +47,7 @@ def read_feed(spark: SparkSession, folder: str, table: str = "card_files", files
 
 def _state_before(spark: SparkSession, root: str, batch_id: int) -> str:
     ids = [i for i in snapshots(spark, root) if i <= batch_id]
-    return snapshot_path(root, ids[-1])
+    return snapshot_data(spark, root, ids[-1])
 
 
 def merge_ledger(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def merge_ledger(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, state_root: str) -> None:
     """Record one micro-batch: its parsed records, then the ledger snapshot batch_id + 1.
 
-    Records go to ``records/batch=<id>`` (rewritten whole on a replay) and
+    Records go to ``records/batch=<id>`` (a replay publishes a newer attempt) and
     the ledger snapshot is folded from the newest snapshot at or before this
     batch, so a replayed batch writes exactly what the first attempt wrote.
     The work per batch grows with the batch and the ledger, not with the
@@ -84,7 +84,7 @@ def apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, state_root
         write_result(recs, f"{state_root}/records/{card}/batch={batch_id}")
     deliveries = None
     for card in CARD_FIELDS:
-        r = spark.read.schema(records_schema(card)).parquet(f"{state_root}/records/{card}/batch={batch_id}")
+        r = read_result(spark, f"{state_root}/records/{card}/batch={batch_id}", records_schema(card))
         d = r.select(F.lit(card).alias("card"), "match_id", "file_id", "received_at").distinct()
         deliveries = d if deliveries is None else deliveries.unionByName(d)
     prev_ledger = spark.read.parquet(_state_before(spark, ledger_root, batch_id))
@@ -103,7 +103,7 @@ def card_table(spark: SparkSession, state_root: str, card: str, base: DataFrame)
     ledger = current_table(spark, f"{state_root}/ledger").where(F.col("card") == card)
     kept = base.select(*cols).join(ledger.select("match_id"), "match_id", "left_anti").select(*cols)
     recs_root = f"{state_root}/records/{card}"
-    batches = [f"{recs_root}/batch={i - 1}" for i in snapshots(spark, f"{state_root}/ledger") if i > 0]
+    batches = [resolve(spark, f"{recs_root}/batch={i - 1}") for i in snapshots(spark, f"{state_root}/ledger") if i > 0]
     if not batches:
         return kept
     recs = spark.read.schema(records_schema(card)).parquet(*batches)
@@ -140,7 +140,7 @@ def stream_card_upsert(
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     ids = snapshots(spark, root)
-    return spark.read.parquet(snapshot_path(root, ids[-1]))
+    return spark.read.parquet(snapshot_data(spark, root, ids[-1]))
 
 
 def innings_totals_per_file(feed: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def stream_innings_totals(spark: SparkSession, feed: DataFrame, out: str, checkp
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return read_result(spark, out)
 
 
 def delivery_volume(feed: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def stream_delivery_volume(spark: SparkSession, feed: DataFrame, out: str, check
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(out).select("card", "hour", "files", "bytes", "late_files")
+    return read_result(spark, out).select("card", "hour", "files", "bytes", "late_files")
 
 
 __all__ = [
