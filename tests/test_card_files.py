@@ -107,3 +107,84 @@ def test_generated_files_match_python_csv(spark):
             for i, rec in enumerate(python_records(r.body or ""), start=1):
                 want.append((r.file_id, i, (rec[11] or None) if len(rec) > 11 else None))
         assert got == sorted(want)
+
+
+def _py_value(raw, dtype):
+    """Independent typing rules for one CSV field ('' is missing)."""
+    import math
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    from pyspark.sql import types as T
+
+    if raw is None or raw == "":
+        return None
+    if isinstance(dtype, T.StringType):
+        return raw
+    if isinstance(dtype, T.DoubleType):
+        if raw == "NaN":
+            return math.nan
+        if re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", raw):
+            return float(raw)
+        return None
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        if re.fullmatch(r"[+-]?[0-9]+", raw):
+            v = int(raw)
+            limit = 2**31 if isinstance(dtype, T.IntegerType) else 2**63
+            return v if -limit <= v < limit else None
+        return None
+    if isinstance(dtype, T.BooleanType):
+        return {"true": True, "false": False}.get(raw.lower())
+    if isinstance(dtype, T.DecimalType):
+        try:
+            return Decimal(raw).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+    raise TypeError(dtype)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float) and a != a and b != b:
+        return True
+    return a == b
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_and_validation_match_brute_force(spark, scale):
+    from crease.schemas import CARD_FIELDS
+
+    f = tables.card_files(spark, data_dir(scale))
+    loaded = {}
+    for card in ("batting", "bowling"):
+        for r in parse_card_files(f, card).collect():
+            loaded[(r.file_id, r.record_no)] = r
+    status = {(r.file_id, r.record_no): (r.status, r.reason) for r in validate_card_files(f).collect()}
+    for fr in f.collect():
+        fields = CARD_FIELDS.get(fr.card)
+        body = fr.body or ""
+        text = body[1:] if body.startswith("\ufeff") else body
+        recs = list(csv.reader(io.StringIO(text, newline="")))
+        header_ok = bool(body) and fields is not None and bool(recs) and len(recs[0]) == len(fields)
+        if not header_ok:
+            assert status[(fr.file_id, 0)] == ("bad", "bad_file")
+        for i, rec in enumerate(recs[1:], start=1):
+            if rec == []:
+                continue
+            typed = [_py_value(rec[j] if j < len(rec) else None, dt) for j, (_, dt) in enumerate(fields)]
+            row = loaded[(fr.file_id, i)]
+            assert all(_same(a, b) for a, b in zip(typed, list(row)[2:])), (fr.file_id, i)
+            if not header_ok:
+                continue
+            names = [n for n, _ in fields]
+            key_blank = any((rec[names.index(k)] if names.index(k) < len(rec) else "").strip() == "" for k in ("match_id", "fullName"))
+            bad_value = any(
+                j < len(rec) and rec[j] not in ("", "-") and typed[j] is None
+                for j, (_, dt) in enumerate(fields)
+            )
+            want = (
+                ("bad", "field_count") if len(rec) != len(fields)
+                else ("bad", "missing_key") if key_blank
+                else ("bad", "bad_value") if bad_value
+                else ("ok", None)
+            )
+            assert status[(fr.file_id, i)] == want, (fr.file_id, i)
