@@ -33,7 +33,7 @@ def _has_success(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
-def _children(spark: SparkSession, path: str) -> list:
+def children(spark: SparkSession, path: str) -> list:
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -42,7 +42,7 @@ def _children(spark: SparkSession, path: str) -> list:
 
 def resolve(spark: SparkSession, path: str):
     """The newest complete attempt written under ``path``, or None."""
-    done = [(name, full) for name, full in _children(spark, path) if name.startswith(ATTEMPT) and _has_success(spark, full)]
+    done = [(name, full) for name, full in children(spark, path) if name.startswith(ATTEMPT) and _has_success(spark, full)]
     return max(done)[1] if done else None
 
 
@@ -81,7 +81,7 @@ def snapshot_path(root: str, snapshot_id: int) -> str:
 def snapshots(spark: SparkSession, root: str) -> list:
     """Complete snapshot ids of a table, oldest first."""
     ids = []
-    for name, full in _children(spark, root):
+    for name, full in children(spark, root):
         if name.startswith(SNAPSHOT) and is_complete(spark, full):
             ids.append(int(name[len(SNAPSHOT):]))
     return sorted(ids)

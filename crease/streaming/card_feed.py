@@ -10,8 +10,8 @@ arrival order, which may be late and out of order. Three jobs:
   writes the next one, keyed by the batch id; a replayed batch recomputes
   the same snapshot from the same predecessor, so a restart neither loses
   nor double-applies a file, and an older file arriving late never wins.
-* ``stream_innings_totals`` keeps per-file innings totals in Spark's state
-  store and reports, for every match, the totals of its newest file.
+* ``stream_innings_totals`` publishes each micro-batch's per-file innings
+  totals and reports, for every match, the totals of its newest file.
 * ``stream_delivery_volume`` counts files, bytes and late files per card and
   hour sent, as a stateful streaming aggregate.
 
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from crease.plans import feeds
 from crease.schemas import CARD_FIELDS, CARD_FILES_SCHEMA, struct_of
-from crease.sinks import is_complete, read_result, resolve, snapshot_data, snapshot_path, snapshots, write_result, write_snapshot
+from crease.sinks import children, is_complete, read_result, resolve, snapshot_data, snapshot_path, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files
 
 LEDGER_SCHEMA = "card string, match_id bigint, file_id bigint, received_at timestamp, files bigint"
@@ -164,21 +164,43 @@ def newest_innings_totals(per_file: DataFrame) -> DataFrame:
 
 
 def stream_innings_totals(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Keep live innings totals from the newest delivery of each match; return them when drained."""
-    state = innings_totals_per_file(feed)
+    """Keep live innings totals from the newest delivery of each match; return them when drained.
 
-    def publish(df: DataFrame, _batch_id: int) -> None:
-        write_result(newest_innings_totals(df), out)
+    A delivered file is one row, so its innings totals are complete within
+    the micro-batch that brings it: each batch publishes its files' totals
+    under ``out``/batch=<id> (a replay publishes the same rows again as a
+    newer attempt) and keeps no state between batches. ``innings_totals_now``
+    reads the current totals: per match, the newest file among all batches.
+    """
+
+    def publish_batch(df: DataFrame, batch_id: int) -> None:
+        write_result(innings_totals_per_file(df), f"{out}/batch={batch_id}")
 
     q = (
-        state.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        feed.writeStream.foreachBatch(publish_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return read_result(spark, out)
+    return innings_totals_now(spark, out)
+
+
+PER_FILE_TOTALS_SCHEMA = (
+    "match_id bigint, innings_id int, file_id bigint, received_at timestamp, "
+    "team string, runs bigint, balls bigint, wickets bigint"
+)
+
+
+def innings_totals_now(spark: SparkSession, out: str) -> DataFrame:
+    """Current innings totals: each match's newest file over every published batch."""
+    batches = [resolve(spark, full) for name, full in children(spark, out) if name.startswith("batch=")]
+    batches = [b for b in batches if b is not None]
+    if not batches:
+        return spark.createDataFrame([], PER_FILE_TOTALS_SCHEMA).select(
+            "match_id", "innings_id", "team", "runs", "balls", "wickets"
+        )
+    return newest_innings_totals(spark.read.schema(PER_FILE_TOTALS_SCHEMA).parquet(*batches))
 
 
 def delivery_volume(feed: DataFrame) -> DataFrame:
@@ -214,6 +236,7 @@ __all__ = [
     "delivery_volume",
     "innings_totals_per_file",
     "merge_ledger",
+    "innings_totals_now",
     "newest_innings_totals",
     "read_feed",
     "stream_card_upsert",

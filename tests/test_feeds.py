@@ -126,7 +126,11 @@ def test_innings_totals_stream_uses_newest_file(spark):
     folder = _feed_folder(spark, _late_parts(spark, root))
     feed = spark.readStream.schema(CARD_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
     out = tempfile.mkdtemp(prefix="crease-out-") + "/totals"
-    got = stream_innings_totals(spark, feed, out, tempfile.mkdtemp(prefix="crease-ckpt-"))
+    ckpt = tempfile.mkdtemp(prefix="crease-ckpt-")
+    got = stream_innings_totals(spark, feed, out, ckpt)
+    # a restart over the same checkpoint finds nothing new and reports the same totals
+    again = stream_innings_totals(spark, feed, out, ckpt)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
     files = tables.card_files(spark, root)
     recs = parse_card_files(files, "batting", keep_received=True).toPandas()
     recs = recs[recs.match_id.notna() & recs.innings_id.notna()]
