@@ -120,3 +120,17 @@ def run_season_analysis(bat: DataFrame, bowl: DataFrame, season: int, out: str,
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def write_standings(standings_files: DataFrame, out: str) -> str:
+    """Write the standings table: published rows with identical copies collapsed."""
+    from crease.plans.standings import standings_load
+
+    return write_result(standings_load(standings_files), out)
+
+
+def write_clean_batting(bat: DataFrame, out: str) -> str:
+    """Write the cleaned batting table used by the season analyses."""
+    from crease.plans.cleaning import batting_card_clean
+
+    return write_result(batting_card_clean(bat), out)

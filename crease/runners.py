@@ -89,7 +89,9 @@ def team_city_mean_ci(spark: SparkSession, root: str, season: int = DEFAULT_SEAS
 
 
 def standings_load(spark: SparkSession, root: str) -> DataFrame:
-    return standings.standings_load(tables.standings(spark, root))
+    from crease.jobs import write_standings
+
+    return spark.read.parquet(write_standings(tables.standings(spark, root), _work(spark, root, "standings")))
 
 
 def standings_net_run_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +123,9 @@ def card_describe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batting_card_clean(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.batting_card_clean(_bat(spark, root))
+    from crease.jobs import write_clean_batting
+
+    return spark.read.parquet(write_clean_batting(_bat(spark, root), _work(spark, root, "batting_card_clean")))
 
 
 def batting_card_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +195,11 @@ def extras_per_innings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return quality.card_reconciliation(_bat(spark, root), _bowl(spark, root))
+    from crease.jobs import write_reconciliation_review
+
+    bat, bowl = _bat(spark, root), _bowl(spark, root)
+    write_reconciliation_review(bat, bowl, _work(spark, root, "reconciliation_review"))
+    return quality.card_reconciliation(bat, bowl)
 
 
 def strike_rate_check(spark: SparkSession, root: str) -> DataFrame:

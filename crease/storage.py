@@ -2,20 +2,26 @@
 
 Jobs that write results, quarantine records or stream checkpoints need a
 folder every executor can reach. They take it from ``spark.checkpoint.dir``
-(or the context's checkpoint directory); a caller can always pass an explicit
-output path instead.
+(or the context's checkpoint directory). On a cluster the setting is
+required; in local mode, where driver and executors share one machine, an
+unset setting is filled once with a new temporary folder. A caller can
+always pass explicit paths to the job functions instead.
 """
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory; raises if none is set."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint directory."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        d = tempfile.mkdtemp(prefix="crease-local-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
