@@ -73,3 +73,20 @@ FROM batting_card WHERE TRY_CAST(trunc(season) AS INTEGER) IS NOT NULL
 BATTING_CARD_DEDUP_SQL = "SELECT DISTINCT * FROM batting_card"
 
 BOWLING_CARD_DEDUP_SQL = "SELECT DISTINCT * FROM bowling_card"
+
+FILL_CARD_NULLS_SQL = """
+SELECT season, match_id, match_name, home_team, away_team, venue,
+       COALESCE(city, 'Unknown') AS city, country, current_innings, innings_id, name, fullName,
+       CASE WHEN runs IS NULL OR isnan(runs) THEN 0.0 ELSE runs END AS runs, ballsFaced, minutes, fours, sixes,
+       CASE WHEN strikeRate IS NULL OR isnan(strikeRate) THEN 0.0 ELSE strikeRate END AS strikeRate,
+       captain, isNotOut, runningScore, runningOver, shortText, commentary, link
+FROM batting_card
+"""
+
+CORRECT_CARD_VALUES_SQL = """
+SELECT season, match_id, match_name, home_team, away_team, venue,
+       CASE city WHEN 'port halden' THEN 'Port Halden' WHEN 'Port Halden ' THEN 'Port Halden' ELSE city END AS city,
+       country, current_innings, innings_id, name, fullName, runs, ballsFaced, minutes, fours, sixes, strikeRate,
+       captain, isNotOut, runningScore, runningOver, shortText, commentary, link
+FROM batting_card
+"""

@@ -207,3 +207,40 @@ FROM batting_card
 WHERE match_id IS NOT NULL AND TRY_CAST(trunc(innings_id) AS INTEGER) IS NOT NULL
   AND regexp_full_match(trim(runningScore), '[0-9]+/[0-9]+')
 """
+
+
+def _profile_sql(per_column) -> str:
+    from pyspark.sql import types as T
+
+    from crease.schemas import BATTING_FIELDS, BOWLING_FIELDS
+
+    parts = []
+    for card, table, fields in (("batting", "batting_card", BATTING_FIELDS), ("bowling", "bowling_card", BOWLING_FIELDS)):
+        for name, dtype in fields:
+            sql = per_column(card, table, name, dtype, T)
+            if sql:
+                parts.append(sql)
+    return "\nUNION ALL\n".join(parts)
+
+
+def _null_count_sql(card, table, name, dtype, T):
+    test = f'"{name}" IS NULL' + (f' OR isnan("{name}")' if isinstance(dtype, T.DoubleType) else "")
+    return f"SELECT '{card}' AS card, '{name}' AS \"column\", COUNT(*) FILTER (WHERE {test}) AS nulls, COUNT(*) AS rows FROM {table}"
+
+
+def _describe_sql(card, table, name, dtype, T):
+    if name == "match_id" or not isinstance(dtype, (T.IntegerType, T.LongType, T.DoubleType, T.DecimalType)):
+        return None
+    v = f'CAST("{name}" AS DOUBLE)'
+    ok = f'"{name}" IS NOT NULL' + (f' AND NOT isnan("{name}")' if isinstance(dtype, T.DoubleType) else "")
+    return (
+        f"SELECT '{card}' AS card, '{name}' AS \"column\", COUNT(*) FILTER (WHERE {ok}) AS count, "
+        f"AVG({v}) FILTER (WHERE {ok}) AS mean, "
+        f"CASE WHEN COUNT(*) FILTER (WHERE {ok}) >= 2 THEN STDDEV_SAMP({v}) FILTER (WHERE {ok}) END AS stddev, "
+        f"MIN({v}) FILTER (WHERE {ok}) AS min, MAX({v}) FILTER (WHERE {ok}) AS max FROM {table}"
+    )
+
+
+CARD_NULL_COUNTS_SQL = _profile_sql(_null_count_sql)
+
+CARD_DESCRIBE_SQL = _profile_sql(_describe_sql)
