@@ -24,7 +24,17 @@ def load_cards(files: DataFrame, card: str, out: str, valid: DataFrame | None =
     if valid is not None:
         ok = valid.where((F.col("card") == card) & (F.col("status") == "ok")).select("file_id", "record_no")
         rows = rows.join(ok, ["file_id", "record_no"], "left_semi")
-    return write_result(rows, out)
+    return write_result(clustered(rows), out)
+
+
+def clustered(card: DataFrame) -> DataFrame:
+    """Sort each partition by season and match before writing a card table.
+
+    Parquet keeps min and max per row group, so a season or match filter on
+    the written table skips the row groups outside it. The sort is local to
+    each task; nothing is shuffled.
+    """
+    return card.sortWithinPartitions("season", "match_id")
 
 
 def validate_files(files: DataFrame, out: str) -> DataFrame:
@@ -59,7 +69,7 @@ def upsert_card_table(spark: SparkSession, table_root: str, files: DataFrame, ca
     if int(top) in snapshots(spark, table_root):
         return snapshot_data(spark, table_root, int(top))
     table = spark.read.parquet(current) if current is not None else seed
-    return write_snapshot(feeds.upsert_card(table, card_files, card), table_root, int(top))
+    return write_snapshot(clustered(feeds.upsert_card(table, card_files, card)), table_root, int(top))
 
 
 def write_reconciliation_review(bat: DataFrame, bowl: DataFrame, out: str) -> str:
@@ -133,4 +143,4 @@ def write_clean_batting(bat: DataFrame, out: str) -> str:
     """Write the cleaned batting table used by the season analyses."""
     from crease.plans.cleaning import batting_card_clean
 
-    return write_result(batting_card_clean(bat), out)
+    return write_result(clustered(batting_card_clean(bat)), out)

@@ -61,7 +61,7 @@ def correct_card_values(card: DataFrame, column: str, corrections: dict) -> Data
     return card.withColumn(column, fixed.otherwise(c).cast(dt))
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# DuckDB SQL stating what each job returns.
 
 BATTING_CARD_CLEAN_SQL = """
 SELECT TRY_CAST(trunc(season) AS INTEGER) AS season, match_id, match_name, home_team, away_team, venue, city,

@@ -269,7 +269,7 @@ def team_city_mean_ci(
     return ci.select("team", "city", "n", F.col("mean").alias("mean_runs"), "lower", "upper")
 
 
-# Reference SQL (DuckDB) stating what each analysis returns, over tables
+# DuckDB SQL stating what each analysis returns, over tables
 # registered under their names; the tests compare the analyses with it.
 
 _SEASON_I = "TRY_CAST(trunc(season) AS INTEGER)"

@@ -244,7 +244,7 @@ def strike_rate_leaderboard(bat: DataFrame, k: int = 10, min_balls: float = 10)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *cols)
 
 
-# Reference SQL (DuckDB) stating what each analysis returns.
+# DuckDB SQL stating what each analysis returns.
 
 _SI = "TRY_CAST(trunc(season) AS INTEGER)"
 _RI = "TRY_CAST(trunc(runs) AS INTEGER)"

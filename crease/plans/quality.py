@@ -145,7 +145,7 @@ def strike_rate_quantiles(bat: DataFrame, accuracy: int = 10000) -> DataFrame:
     return g.select("season", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])])
 
 
-# Reference SQL (DuckDB) stating what each analysis returns.
+# DuckDB SQL stating what each analysis returns.
 
 DISMISSAL_KINDS_SQL = """
 WITH t AS (SELECT TRY_CAST(trunc(season) AS INTEGER) AS season, lower(trim(shortText)) AS s FROM batting_card

@@ -141,7 +141,7 @@ def team_rename_history(st: DataFrame) -> DataFrame:
     return pairs.join(renamed.select("short_name"), "short_name", "left_semi")
 
 
-# Reference SQL (DuckDB) stating what each analysis returns.
+# DuckDB SQL stating what each analysis returns.
 
 _RO = r"'^([0-9]+)/([0-9]+)(\.([0-5]))?$'"
 

@@ -48,7 +48,7 @@ def boundary_share(bat: DataFrame) -> DataFrame:
     return g.withColumn("share", F.when(F.col("runs") != 0, F.col("boundary_runs") / F.col("runs")))
 
 
-# Reference SQL (DuckDB) stating what each analysis returns.
+# DuckDB SQL stating what each analysis returns.
 
 _TEAM_ROWS = """FROM batting_card
 WHERE TRY_CAST(trunc(season) AS INTEGER) IS NOT NULL AND current_innings IS NOT NULL

@@ -45,3 +45,24 @@ def test_jobs_never_remove_existing_files(spark):
     second = publish(df, out)
     assert first != second and os.path.exists(keep)
     assert read_result(spark, out).count() == 3
+
+
+def test_validated_load_and_review_table(spark):
+    from pyspark.sql import functions as F
+
+    from crease.jobs import load_cards, validate_files, write_reconciliation_review
+    from crease.plans.quality import card_reconciliation
+
+    root = data_dir("sf0.01")
+    files = tables.card_files(spark, root)
+    out = tempfile.mkdtemp(prefix="crease-load-")
+    valid = validate_files(files, f"{out}/checks")
+    quarantine = read_result(spark, f"{out}/checks/quarantine")
+    assert quarantine.count() == valid.where("status = 'bad'").count() > 0
+    loaded = spark.read.parquet(load_cards(files, "batting", f"{out}/batting", valid))
+    ok = valid.where("card = 'batting' AND status = 'ok'")
+    assert sorted(map(tuple, loaded.select("file_id", "record_no").collect())) == sorted(map(tuple, ok.select("file_id", "record_no").collect()))
+    bat, bowl = tables.batting(spark, root), tables.bowling(spark, root)
+    review = spark.read.parquet(write_reconciliation_review(bat, bowl, f"{out}/review"))
+    want = card_reconciliation(bat, bowl).where(F.col("status") == "mismatch")
+    assert rows_of(review.collect()) == rows_of(want.collect())
