@@ -229,6 +229,8 @@ def strike_rate_leaderboard(bat: DataFrame, k: int = 10, min_balls: float = 10)
 
     The sort feeds a limit, so Spark plans a distributed top-k
     (TakeOrderedAndProject): each task keeps k rows and only those meet.
+    Positions come from sorting those k rows once more as an array, ordered
+    by the same keys, and exploding it with its index.
     """
     rows = bat.where(finite("strikeRate") & (F.col("ballsFaced") >= F.lit(min_balls)))
     order = [
@@ -239,9 +241,21 @@ def strike_rate_leaderboard(bat: DataFrame, k: int = 10, min_balls: float = 10)
         F.col("match_id").asc_nulls_last(),
         F.col("innings_id").asc_nulls_last(),
     ]
+    parts = (
+        desc_nulls_last("strikeRate")
+        + desc_nulls_last("ballsFaced")
+        + desc_nulls_last("runs")
+        + asc_nulls_last("fullName")
+        + asc_nulls_last("match_id")
+        + asc_nulls_last("innings_id")
+    )
     cols = ["strikeRate", "ballsFaced", "runs", "fullName", "current_innings", "match_id", "innings_id", "season"]
-    top = rows.select(*cols).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *cols)
+    top = rows.orderBy(*order).limit(k)
+    keyed = top.select(F.struct(*[p.alias(f"_o{i}") for i, p in enumerate(parts)], F.struct(*cols).alias("row")).alias("e"))
+    ranked = keyed.agg(F.array_sort(F.collect_list("e")).alias("a"))
+    return ranked.select(F.posexplode("a").alias("pos", "e")).select(
+        (F.col("pos") + 1).cast("int").alias("position"), *[F.col(f"e.row.{c}").alias(c) for c in cols]
+    )
 
 
 # DuckDB SQL stating what each analysis returns.
