@@ -189,6 +189,25 @@ def team_runs_in_fixture(bat: DataFrame, season: int, match_name: str, team: str
     )
 
 
+def busiest_fixture(bat: DataFrame, season: int = DEFAULT_SEASON):
+    """The season's most-played (match_name, batting team): most matches, then rows, then names.
+
+    Returns a pair of strings, or None when the season has no such rows. Only
+    the one chosen pair reaches the driver.
+    """
+    row = (
+        bat.where(
+            (F.col("season") == F.lit(season)) & F.col("match_name").isNotNull() & F.col("current_innings").isNotNull()
+        )
+        .groupBy("match_name", "current_innings")
+        .agg(F.count_distinct("match_id").alias("n"), F.count(F.lit(1)).alias("rows"))
+        .orderBy(F.col("n").desc(), F.col("rows").desc(), "match_name", "current_innings")
+        .select("match_name", "current_innings")
+        .first()
+    )
+    return None if row is None else (row.match_name, row.current_innings)
+
+
 def innings_leaders(bat: DataFrame, bowl: DataFrame) -> DataFrame:
     """Best batter and best bowler of every innings.
 
@@ -357,9 +376,15 @@ GROUP BY current_innings, city
 """
 
 TEAM_RUNS_IN_FIXTURE_SQL = """
+WITH f AS (
+  SELECT match_name, current_innings FROM batting_card
+  WHERE season = 2023 AND match_name IS NOT NULL AND current_innings IS NOT NULL
+  GROUP BY match_name, current_innings
+  ORDER BY COUNT(DISTINCT match_id) DESC, COUNT(*) DESC, match_name, current_innings
+  LIMIT 1)
 SELECT match_id, CAST(SUM(TRY_CAST(trunc(runs) AS INTEGER)) AS BIGINT) AS total_runs
-FROM batting_card
-WHERE season = 2023 AND match_name = 'DT9 v QS10' AND current_innings = 'Quatorvi Strikers'
+FROM batting_card b JOIN f ON b.match_name = f.match_name AND b.current_innings = f.current_innings
+WHERE season = 2023
 GROUP BY match_id
 """
 

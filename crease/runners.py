@@ -7,6 +7,7 @@ folder have defaults; results are computed over whole tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease import tables
 from crease.plans import cleaning, matches, notebook, players, quality, standings, teams
@@ -18,8 +19,6 @@ DEFAULT_SEASON = notebook.DEFAULT_SEASON
 CITY_CORRECTIONS = {"port halden": "Port Halden", "Port Halden ": "Port Halden"}
 FILL_DEFAULTS = {"runs": 0.0, "strikeRate": 0.0, "city": "Unknown"}
 
-# The fixture reported by default: a regular pairing of the 2023 season.
-DEFAULT_FIXTURE = ("DT9 v QS10", "Quatorvi Strikers")
 
 
 def _bat(spark, root):
@@ -70,10 +69,17 @@ def team_runs_in_fixture(
     spark: SparkSession,
     root: str,
     season: int = DEFAULT_SEASON,
-    match_name: str = DEFAULT_FIXTURE[0],
-    team: str = DEFAULT_FIXTURE[1],
+    match_name: str | None = None,
+    team: str | None = None,
 ) -> DataFrame:
-    return notebook.team_runs_in_fixture(_bat(spark, root), season, match_name, team)
+    """One team's runs in a fixture; without a fixture, the season's most-played one."""
+    bat = _bat(spark, root)
+    if match_name is None or team is None:
+        fixture = notebook.busiest_fixture(bat, season)
+        if fixture is None:
+            return notebook.team_runs_in_fixture(bat, season, "", "").where(F.lit(False))
+        match_name, team = fixture
+    return notebook.team_runs_in_fixture(bat, season, match_name, team)
 
 
 def innings_leaders(spark: SparkSession, root: str) -> DataFrame:
