@@ -34,9 +34,14 @@ def chase_win_model(bat: DataFrame, test_season: int = 2023, reg: float = 0.01)
     """Train on seasons before ``test_season`` and score its matches: match_id, label, p_chase.
 
     Venues unseen in training share one extra category; the first-innings
-    total is standardised. The fit is deterministic for the same input.
+    total is standardised. The examples (one row per match) are checkpointed
+    first: fitting the indexer, the scaler and the regression reads them many
+    times, and none of those passes should rescan the cards. The fit is
+    deterministic for the same input.
     """
-    ex = chase_examples(bat)
+    from crease.storage import materialize
+
+    ex = materialize(chase_examples(bat))
     train = ex.where(F.col("season") < test_season)
     test = ex.where(F.col("season") == test_season)
     pipe = Pipeline(

@@ -10,7 +10,7 @@ always pass explicit paths to the job functions instead.
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,17 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's output under the shared directory."""
     return "/".join([shared_dir(spark), "crease", *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small derived inputs that are read several times (per-match rows,
+    model examples): later passes read the checkpoint instead of scanning
+    the cards again, and a lost executor recomputes nothing upstream.
+    """
+    spark = df.sparkSession
+    d = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return df.checkpoint(eager=True)
