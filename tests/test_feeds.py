@@ -158,3 +158,19 @@ def test_delivery_volume_stream(spark):
         f, b, l = want.get(k, (0, 0, 0))
         want[k] = (f + 1, b + len(r.body.encode("utf-8")), l + int(r.received_at - r.sent_at > dt.timedelta(hours=24)))
     assert {(c, h.replace(tzinfo=None)): v for (c, h), v in got.items()} == want
+
+
+def test_card_table_before_and_after_compaction(spark):
+    from crease.sinks import read_result
+    from crease.streaming.card_feed import compact_card_table
+
+    root = data_dir("sf0.01")
+    bat = tables.batting(spark, root)
+    state = tempfile.mkdtemp(prefix="crease-state-")
+    empty = _feed_folder(spark, [tables.card_files(spark, root).where("false")])
+    feed = spark.readStream.schema(CARD_FILES_SCHEMA).parquet(f"{empty}/part*")
+    assert stream_card_upsert(spark, feed, state, tempfile.mkdtemp(prefix="crease-ckpt-")).count() == 0
+    assert multiset(card_table(spark, state, "batting", bat), BATTING_COLUMNS) == multiset(bat, BATTING_COLUMNS)
+    out = tempfile.mkdtemp(prefix="crease-compact-") + "/batting_card"
+    compact_card_table(spark, state, "batting", bat, out)
+    assert multiset(read_result(spark, out), BATTING_COLUMNS) == multiset(bat, BATTING_COLUMNS)
