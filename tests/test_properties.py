@@ -82,3 +82,52 @@ def test_top_batter_matches_brute_force(spark, rows):
     bat = card_frame(spark, BATTING_SCHEMA, rows)
     got = {r.match_id: (r.fullName, r.current_innings) for r in notebook.top_batter_per_match(bat).collect()}
     assert got == _top_batter_brute_force(rows)
+
+
+RATE = st.one_of(st.none(), st.just(float("nan")), st.integers(0, 60000).map(lambda c: c / 100))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(RATE, min_size=1, max_size=12))
+def test_half_up_rate_mean_matches_decimal_arithmetic(spark, rates):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from crease.functions.columns import half_up_rate_mean, mean_of_rounded_rates
+
+    df = spark.createDataFrame([(r,) for r in rates], "r double")
+    got = df.agg(half_up_rate_mean("r").alias("m"), mean_of_rounded_rates("r").alias("u")).first()
+    cents = [int(Decimal(repr(r * 100)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) for r in rates if r is not None and r == r]
+    if not cents:
+        assert got.m is None and got.u is None
+        return
+    s, n = sum(cents), len(cents)
+    assert got.m == Decimal((2 * s + n) // (2 * n)) / 100
+    assert math.isclose(got.u, s / (100 * n))
+
+
+FIGURE = st.tuples(st.integers(0, 3000), st.integers(0, 320), st.integers(0, 5))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(FIGURE, FIGURE), min_size=1, max_size=8))
+def test_net_run_rate_rounds_the_exact_fraction(spark, teams):
+    from fractions import Fraction
+
+    from crease.plans.standings import standings_net_run_rate
+    from crease.schemas import STANDINGS_SCHEMA
+
+    rows = [
+        dict(season=2020, short_name=f"T{i}", name=f"T{i}", matcheswon=0, matcheslost=0, noresult=0,
+             **{"for": f"{rf}/{of}.{bf}", "against": f"{ra}/{oa}.{ba}"})
+        for i, ((rf, of, bf), (ra, oa, ba)) in enumerate(teams)
+    ]
+    got = {r.short_name: r.nrr for r in standings_net_run_rate(card_frame(spark, STANDINGS_SCHEMA, rows)).collect()}
+    for i, ((rf, of, bf), (ra, oa, ba)) in enumerate(teams):
+        balls_for, balls_against = 6 * of + bf, 6 * oa + ba
+        if balls_for == 0 or balls_against == 0:
+            assert got[f"T{i}"] is None
+            continue
+        x = Fraction(6 * rf, balls_for) - Fraction(6 * ra, balls_against)
+        mag = (abs(x) * 1000 * 2 + 1) // 2
+        want = float((mag if x >= 0 else -mag) / 1000)
+        assert got[f"T{i}"] == want
