@@ -59,3 +59,54 @@ def chase_win_model(bat: DataFrame, test_season: int = 2023, reg: float = 0.01)
     return scored.select(
         "match_id", F.col("label").cast("int").alias("label"), vector_to_array("probability")[1].alias("p_chase")
     )
+
+
+def team_strength_ratings(bat: DataFrame, reg: float = 0.01, scale: float = 400.0, base: float = 1500.0) -> DataFrame:
+    """A strength rating per team fitted jointly over all decided matches.
+
+    Bradley-Terry model: P(A beats B) = 1 / (1 + 10^((r_B - r_A) / scale)).
+    Each decided match enters twice, once from each side (team, opponent,
+    won); a logistic regression on one-hot team and opponent indicators
+    learns a coefficient for each, and the rating combines both halves.
+    Unlike a match-by-match Elo update this needs no ordering of matches:
+    every fitting step is one distributed aggregate over the matches, and
+    only one coefficient per team reaches the driver. Columns: team, rating,
+    matches, wins.
+    """
+    import math
+
+    from crease.storage import materialize
+
+    m = match_summary(bat).where(F.col("winner").isNotNull() & F.col("first_team").isNotNull() & F.col("second_team").isNotNull())
+    sides = m.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("first_team").alias("team"), F.col("second_team").alias("opponent"), (F.col("winner") == F.col("first_team")).cast("double").alias("label")),
+                F.struct(F.col("second_team").alias("team"), F.col("first_team").alias("opponent"), (F.col("winner") == F.col("second_team")).cast("double").alias("label")),
+            )
+        ).alias("s")
+    ).select("s.*")
+    sides = materialize(sides)
+    teams = StringIndexer(inputCol="team", outputCol="team_ix", stringOrderType="alphabetAsc").fit(sides)
+    opp = teams.copy().setInputCol("opponent").setOutputCol("opp_ix")
+    pipe = Pipeline(
+        stages=[
+            teams,
+            opp,
+            OneHotEncoder(inputCols=["team_ix", "opp_ix"], outputCols=["team_vec", "opp_vec"], dropLast=False),
+            VectorAssembler(inputCols=["team_vec", "opp_vec"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, fitIntercept=False, maxIter=200),
+        ]
+    )
+    model = pipe.fit(sides)
+    coef = model.stages[-1].coefficients.toArray()
+    labels = teams.labels
+    k = len(labels)
+    per_point = scale / math.log(10.0)
+    spark = bat.sparkSession
+    ratings = spark.createDataFrame(
+        [(labels[i], float(base + per_point * (coef[i] - coef[k + i]) / 2.0)) for i in range(k)],
+        "team string, rating double",
+    )
+    record = sides.groupBy("team").agg(F.count(F.lit(1)).alias("matches"), F.sum("label").cast("long").alias("wins"))
+    return ratings.join(record, "team", "inner").select("team", "rating", "matches", "wins")

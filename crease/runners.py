@@ -356,3 +356,9 @@ def batter_vs_opponent(spark: SparkSession, root: str) -> DataFrame:
 
 def bowler_venue_economy(spark: SparkSession, root: str) -> DataFrame:
     return players.bowler_venue_economy(_bowl(spark, root))
+
+
+def team_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
+    from crease.plans.models import team_strength_ratings as fit
+
+    return fit(_bat(spark, root))

@@ -115,3 +115,21 @@ def test_large_groups_use_poisson_bootstrap(spark):
         r = got[g]
         assert r.n == len(x) and math.isclose(r.mean, x.mean())
         assert abs(r.lower - lo) <= tol and abs(r.upper - hi) <= tol
+
+
+def test_team_strength_ratings_predict_held_out_matches(spark):
+    from crease.plans.matches import match_results
+    from crease.plans.models import team_strength_ratings
+
+    bat = tables.batting(spark, data_dir("sf0.1"))
+    ratings = {r.team: r.rating for r in team_strength_ratings(bat.where("season < 2023")).collect()}
+    held = match_results(bat).where("season = 2023 AND winner IS NOT NULL").toPandas()
+    held = held[held.first_team.isin(ratings) & held.second_team.isin(ratings)]
+    assert len(held) > 20
+    p = np.array([1 / (1 + 10 ** ((ratings[b] - ratings[a]) / 400)) for a, b in zip(held.first_team, held.second_team)])
+    y = (held.winner == held.first_team).to_numpy(dtype=float)
+    # the higher-rated side should win clearly more often than a coin flip on unseen matches
+    assert ((p > 0.5) == (y == 1)).mean() > 0.53
+    full = runners.team_strength_ratings(spark, data_dir("sf0.1")).toPandas()
+    share = full.wins / full.matches
+    assert np.corrcoef(full.rating.rank(), share.rank())[0, 1] > 0.9
