@@ -136,50 +136,51 @@ def validate_card_files(files: DataFrame) -> DataFrame:
     that applies: 'field_count', 'missing_key' (match_id or fullName blank),
     'bad_value' (a field other than '' and '-' that the permissive load would
     turn into NULL). Columns: file_id, record_no, card, status, reason.
+
+    One pass: each body is split once; the header check reads the first
+    element of the same record array, and records of both cards share one
+    tokenization, wide enough for either, with each card's typed checks
+    chosen by its name. No join and no second scan.
     """
+    widest = max(len(f) for f in CARD_FIELDS.values())
     widths = F.create_map(*[x for card, fields in CARD_FIELDS.items() for x in (F.lit(card), F.lit(len(fields)))])
-    recs = split_records(files.select("file_id", "card", "received_at", "body"))
-    header = recs.where(F.col("pos") == 0).select(
+    body = F.regexp_replace(F.coalesce(F.col("body"), F.lit("")), f"^{BOM}", "")
+    split = files.select(
         "file_id",
         "card",
-        (
-            (F.coalesce(F.col("body"), F.lit("")) == "")
-            | widths[F.col("card")].isNull()
-            | (field_count(F.col("record")) != widths[F.col("card")])
-        ).alias("bad_file"),
+        (F.coalesce(F.col("body"), F.lit("")) == "").alias("_empty"),
+        F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1).alias("_recs"),
     )
-    bad_files = header.where("bad_file").select(
-        "file_id", F.lit(0).alias("record_no"), "card", F.lit("bad").alias("status"), F.lit("bad_file").alias("reason")
+    width = widths[F.col("card")]
+    bad_file = F.col("_empty") | width.isNull() | (field_count(F.col("_recs")[0]) != width)
+    rows = split.select(
+        "file_id", "card", bad_file.alias("_bad_file"), F.posexplode("_recs").alias("pos", "record")
+    ).where(((F.col("pos") == 0) & F.col("_bad_file")) | ((F.col("pos") > 0) & ~F.col("_bad_file") & (F.col("record") != "")))
+    rows = rows.select(
+        "file_id", "card", "_bad_file", "pos", field_count(F.col("record")).alias("_n"), tokenize(F.col("record"), widest).alias("tok")
     )
-    good = header.where(~F.col("bad_file")).select("file_id")
-    body = recs.where(F.col("pos") > 0).join(good, "file_id", "left_semi")
-    out = bad_files
+    reason = F.when(F.col("_bad_file"), "bad_file")
     for card, fields in CARD_FIELDS.items():
-        r = _tokenized(body.where(F.col("card") == card), card)
         idx = {name: i for i, (name, _) in enumerate(fields)}
         blank = [F.trim(F.coalesce(F.col(f"tok.f{idx[k]}"), F.lit(""))) == "" for k in ("match_id", "fullName")]
         bad_vals = [
-            F.col(f"tok.f{i}").isNotNull()
-            & (F.col(f"tok.f{i}") != "-")
-            & typed_value(F.col(f"tok.f{i}"), dt).isNull()
+            F.col(f"tok.f{i}").isNotNull() & (F.col(f"tok.f{i}") != "-") & typed_value(F.col(f"tok.f{i}"), dt).isNull()
             for i, (_, dt) in enumerate(fields)
             if not isinstance(dt, T.StringType)
         ]
         any_bad = bad_vals[0]
         for b in bad_vals[1:]:
             any_bad = any_bad | b
+        this = F.col("card") == card
         reason = (
-            F.when(F.col("nfields") != len(fields), "field_count")
-            .when(blank[0] | blank[1], "missing_key")
-            .when(any_bad, "bad_value")
+            reason.when(this & (F.col("_n") != len(fields)), "field_count")
+            .when(this & (blank[0] | blank[1]), "missing_key")
+            .when(this & any_bad, "bad_value")
         )
-        out = out.unionByName(
-            r.select(
-                "file_id",
-                "record_no",
-                F.lit(card).alias("card"),
-                F.when(reason.isNull(), "ok").otherwise("bad").alias("status"),
-                reason.alias("reason"),
-            )
-        )
-    return out
+    return rows.select(
+        "file_id",
+        F.col("pos").cast("int").alias("record_no"),
+        "card",
+        F.when(reason.isNull(), "ok").otherwise("bad").alias("status"),
+        reason.alias("reason"),
+    )
