@@ -3,13 +3,11 @@
 The feed is read with ``readStream``; each micro-batch is a set of files in
 arrival order, which may be late and out of order. Three jobs:
 
-* ``stream_card_upsert`` keeps a delivery ledger current and stores each
-  micro-batch's parsed records; ``card_table`` reads either card as its base
-  table merged with the newest delivery of every match (merge on read).
-  Each micro-batch folds its files into the previous ledger snapshot and
-  writes the next one, keyed by the batch id; a replayed batch recomputes
-  the same snapshot from the same predecessor, so a restart neither loses
-  nor double-applies a file, and an older file arriving late never wins.
+* ``stream_card_upsert`` stores each micro-batch's parsed records, keyed by
+  the batch id; ``ledger`` and ``card_table`` read the newest delivery of
+  every match and either card merged with it (merge on read). A replayed
+  batch republishes the same rows, so a restart neither loses nor
+  double-applies a file, and an older file arriving late never wins.
 * ``stream_innings_totals`` publishes each micro-batch's per-file innings
   totals and reports, for every match, the totals of its newest file.
 * ``stream_delivery_volume`` counts files, bytes and late files per card and
@@ -25,11 +23,9 @@ from pyspark.sql import types as T
 
 from crease.plans import feeds
 from crease.schemas import CARD_FIELDS, CARD_FILES_SCHEMA, struct_of
-from crease.sinks import children, is_complete, read_result, resolve, snapshot_data, snapshot_path, snapshots, write_result, write_snapshot
+from crease.sinks import children, read_result, resolve, write_result
 from crease.sources.card_files import parse_card_files
 
-LEDGER_SCHEMA = "card string, match_id bigint, file_id bigint, received_at timestamp, files bigint"
-
 
 def records_schema(card: str) -> T.StructType:
     """Schema of a batch's stored records: file_id, received_at, record_no, then the card."""
@@ -45,50 +41,47 @@ def read_feed(spark: SparkSession, folder: str, table: str = "card_files", files
     return r.parquet(folder)
 
 
-def _state_before(spark: SparkSession, root: str, batch_id: int) -> str:
-    ids = [i for i in snapshots(spark, root) if i <= batch_id]
-    return snapshot_data(spark, root, ids[-1])
-
+def _record_batches(spark: SparkSession, state_root: str, card: str) -> list:
+    root = f"{state_root}/records/{card}"
+    found = [resolve(spark, full) for name, full in children(spark, root) if name.startswith("batch=")]
+    return [f for f in found if f is not None]
 
-def merge_ledger(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Fold new (card, match_id, file_id, received_at) deliveries into the ledger.
 
-    The winner stays the newest file whatever the arrival order; ``files``
-    counts distinct files per card and match.
-    """
-    new = deliveries.groupBy("card", "match_id").agg(
-        F.max(F.struct("received_at", "file_id")).alias("w"), F.count(F.lit(1)).alias("files")
-    )
-    old = ledger.select("card", "match_id", F.struct("received_at", "file_id").alias("w"), "files")
-    both = old.unionByName(new).groupBy("card", "match_id").agg(
-        F.max("w").alias("w"), F.sum("files").alias("files")
-    )
-    return both.select("card", "match_id", "w.file_id", "w.received_at", F.col("files").cast("long"))
+def stored_records(spark: SparkSession, state_root: str, card: str) -> DataFrame:
+    """Every delivered record of the card stored so far (file_id, received_at, record_no, card columns)."""
+    batches = _record_batches(spark, state_root, card)
+    if not batches:
+        return spark.createDataFrame([], records_schema(card))
+    return spark.read.schema(records_schema(card)).parquet(*batches)
 
 
 def apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, state_root: str) -> None:
-    """Record one micro-batch: its parsed records, then the ledger snapshot batch_id + 1.
+    """Store one micro-batch: its parsed records with a match_id, per card.
 
-    Records go to ``records/batch=<id>`` (a replay publishes a newer attempt) and
-    the ledger snapshot is folded from the newest snapshot at or before this
-    batch, so a replayed batch writes exactly what the first attempt wrote.
-    The work per batch grows with the batch and the ledger, not with the
-    card tables.
+    Records go to ``records/<card>/batch=<id>``; a replayed batch publishes
+    the same rows again as a newer attempt, which readers take instead of
+    the first, so nothing is applied twice. The work per batch grows with
+    the batch only.
     """
-    nxt = batch_id + 1
-    ledger_root = f"{state_root}/ledger"
-    if is_complete(spark, snapshot_path(ledger_root, nxt)):
-        return
     for card in CARD_FIELDS:
-        recs = feeds.delivered_records(files, card)
-        write_result(recs, f"{state_root}/records/{card}/batch={batch_id}")
-    deliveries = None
+        write_result(feeds.delivered_records(files, card), f"{state_root}/records/{card}/batch={batch_id}")
+
+
+def ledger(spark: SparkSession, state_root: str) -> DataFrame:
+    """The delivery ledger: per card and match_id, the newest file and the number of files.
+
+    An aggregate over all stored deliveries, so arrival order does not
+    matter and an older file arriving late never wins.
+    """
+    parts = None
     for card in CARD_FIELDS:
-        r = read_result(spark, f"{state_root}/records/{card}/batch={batch_id}", records_schema(card))
-        d = r.select(F.lit(card).alias("card"), "match_id", "file_id", "received_at").distinct()
-        deliveries = d if deliveries is None else deliveries.unionByName(d)
-    prev_ledger = spark.read.parquet(_state_before(spark, ledger_root, batch_id))
-    write_snapshot(merge_ledger(prev_ledger, deliveries), ledger_root, nxt)
+        d = stored_records(spark, state_root, card).select(
+            F.lit(card).alias("card"), "match_id", "file_id", "received_at"
+        ).distinct()
+        parts = d if parts is None else parts.unionByName(d)
+    return parts.groupBy("card", "match_id").agg(
+        F.max(F.struct("received_at", "file_id")).alias("w"), F.count(F.lit(1)).alias("files")
+    ).select("card", "match_id", "w.file_id", "w.received_at", "files")
 
 
 def card_table(spark: SparkSession, state_root: str, card: str, base: DataFrame) -> DataFrame:
@@ -100,14 +93,11 @@ def card_table(spark: SparkSession, state_root: str, card: str, base: DataFrame)
     the same files.
     """
     cols = [n for n, _ in CARD_FIELDS[card]]
-    ledger = current_table(spark, f"{state_root}/ledger").where(F.col("card") == card)
-    kept = base.select(*cols).join(ledger.select("match_id"), "match_id", "left_anti").select(*cols)
-    recs_root = f"{state_root}/records/{card}"
-    batches = [resolve(spark, f"{recs_root}/batch={i - 1}") for i in snapshots(spark, f"{state_root}/ledger") if i > 0]
-    if not batches:
-        return kept
-    recs = spark.read.schema(records_schema(card)).parquet(*batches)
-    fresh = recs.join(ledger.select("match_id", "file_id"), ["match_id", "file_id"], "left_semi").select(*cols)
+    won = ledger(spark, state_root).where(F.col("card") == card)
+    kept = base.select(*cols).join(won.select("match_id"), "match_id", "left_anti").select(*cols)
+    fresh = stored_records(spark, state_root, card).join(
+        won.select("match_id", "file_id"), ["match_id", "file_id"], "left_semi"
+    ).select(*cols)
     return kept.unionByName(fresh)
 
 
@@ -126,8 +116,6 @@ def stream_card_upsert(
 
     The card tables are read with ``card_table`` over their base tables.
     """
-    if not snapshots(spark, f"{state_root}/ledger"):
-        write_snapshot(spark.createDataFrame([], LEDGER_SCHEMA), f"{state_root}/ledger", 0)
     q = (
         feed.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, state_root))
         .option("checkpointLocation", checkpoint)
@@ -135,12 +123,7 @@ def stream_card_upsert(
         .start()
     )
     q.awaitTermination()
-    return current_table(spark, f"{state_root}/ledger")
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    ids = snapshots(spark, root)
-    return spark.read.parquet(snapshot_data(spark, root, ids[-1]))
+    return ledger(spark, state_root)
 
 
 def innings_totals_per_file(feed: DataFrame) -> DataFrame:
@@ -232,10 +215,10 @@ __all__ = [
     "apply_batch",
     "card_table",
     "compact_card_table",
-    "current_table",
+    "ledger",
+    "stored_records",
     "delivery_volume",
     "innings_totals_per_file",
-    "merge_ledger",
     "innings_totals_now",
     "newest_innings_totals",
     "read_feed",
