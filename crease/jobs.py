@@ -51,25 +51,41 @@ def validate_files(files: DataFrame, out: str) -> DataFrame:
     return done
 
 
+def files_fingerprint(files: DataFrame) -> str | None:
+    """An id for a set of delivered files: their count and a sum of 32-bit file_id hashes.
+
+    Equal sets give equal ids whatever their order; a late file with a small
+    file_id still changes the id. One aggregate row reaches the driver.
+    """
+    row = files.agg(
+        F.count_distinct("file_id").alias("n"),
+        F.sum(F.xxhash64("file_id").bitwiseAND(F.lit(0xFFFFFFFF))).alias("h"),
+    ).first()
+    return None if not row.n else f"{row.n}-{row.h}"
+
+
 def upsert_card_table(spark: SparkSession, table_root: str, files: DataFrame, card: str, seed: DataFrame | None = None) -> str:
     """Merge delivered files into the card table kept as snapshots under ``table_root``.
 
-    The newest complete snapshot is the current table; before the first
-    snapshot, ``seed`` is. The merged table becomes the snapshot named by the
-    largest file_id applied, so a rerun with the same files finds it
-    complete and leaves it as it is. Returns the current snapshot's path.
+    The most recently completed snapshot is the current table; before the
+    first snapshot, ``seed`` is. The merged table becomes the snapshot named
+    by the fingerprint of the files applied, so a rerun with the same files
+    finds it complete and writes nothing, while any new or late file makes a
+    new snapshot. Applying files already applied changes nothing, so each
+    run may pass every file delivered so far. Returns the current snapshot's
+    data folder.
     """
     current = latest_snapshot(spark, table_root)
     if current is None and seed is None:
         raise ValueError(f"no table at {table_root} and no seed given")
     card_files = files.where(F.col("card") == card)
-    top = card_files.agg(F.max("file_id")).first()[0]
-    if top is None:
-        return current if current is not None else write_snapshot(seed, table_root, 0)
-    if int(top) in snapshots(spark, table_root):
-        return snapshot_data(spark, table_root, int(top))
+    fingerprint = files_fingerprint(card_files)
+    if fingerprint is None:
+        return current if current is not None else write_snapshot(seed, table_root, "empty")
+    if fingerprint in snapshots(spark, table_root):
+        return snapshot_data(spark, table_root, fingerprint)
     table = spark.read.parquet(current) if current is not None else seed
-    return write_snapshot(clustered(feeds.upsert_card(table, card_files, card)), table_root, int(top))
+    return write_snapshot(clustered(feeds.upsert_card(table, card_files, card)), table_root, fingerprint)
 
 
 def write_reconciliation_review(bat: DataFrame, bowl: DataFrame, out: str) -> str:

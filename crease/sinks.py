@@ -9,8 +9,9 @@ hidden from Spark's file listing, so reading ``<path>`` itself never mixes
 attempts; old attempts are left for the operator's retention policy.
 
 A table kept by a job is a folder of snapshots, ``<root>/snapshot=<id>``,
-each published like a result. Snapshot ids come from the inputs, so a rerun
-with the same inputs finds its snapshot complete and writes nothing.
+each published like a result; the current table is the snapshot completed
+last. Snapshot ids come from the inputs, so a rerun with the same inputs
+finds its snapshot complete and writes nothing.
 """
 
 import time
@@ -74,20 +75,28 @@ def read_result(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(found)
 
 
-def snapshot_path(root: str, snapshot_id: int) -> str:
+def snapshot_path(root: str, snapshot_id) -> str:
     return f"{root.rstrip('/')}/{SNAPSHOT}{snapshot_id}"
 
 
-def snapshots(spark: SparkSession, root: str) -> list:
-    """Complete snapshot ids of a table, oldest first."""
-    ids = []
+def _complete_snapshots(spark: SparkSession, root: str) -> list:
+    """(attempt folder, snapshot id) of every complete snapshot under ``root``."""
+    found = []
     for name, full in children(spark, root):
-        if name.startswith(SNAPSHOT) and is_complete(spark, full):
-            ids.append(int(name[len(SNAPSHOT):]))
-    return sorted(ids)
+        if name.startswith(SNAPSHOT):
+            attempt = resolve(spark, full)
+            if attempt is not None:
+                found.append((attempt, name[len(SNAPSHOT):]))
+    return found
+
+
+def snapshots(spark: SparkSession, root: str) -> list:
+    """Ids of the complete snapshots of a table, oldest first."""
+    ordered = sorted(_complete_snapshots(spark, root), key=lambda x: x[0].rsplit("/", 1)[-1])
+    return [sid for _, sid in ordered]
 
 
-def write_snapshot(df: DataFrame, root: str, snapshot_id: int) -> str:
+def write_snapshot(df: DataFrame, root: str, snapshot_id) -> str:
     """Publish snapshot ``snapshot_id`` unless it is complete; returns its data folder."""
     spark = df.sparkSession
     path = snapshot_path(root, snapshot_id)
@@ -95,12 +104,12 @@ def write_snapshot(df: DataFrame, root: str, snapshot_id: int) -> str:
     return found if found is not None else publish(df, path)
 
 
-def snapshot_data(spark: SparkSession, root: str, snapshot_id: int) -> str:
+def snapshot_data(spark: SparkSession, root: str, snapshot_id) -> str:
     """The data folder of a complete snapshot."""
     return resolve(spark, snapshot_path(root, snapshot_id))
 
 
 def latest_snapshot(spark: SparkSession, root: str):
-    """Data folder of the newest complete snapshot, or None."""
-    ids = snapshots(spark, root)
-    return snapshot_data(spark, root, ids[-1]) if ids else None
+    """Data folder of the most recently completed snapshot, or None."""
+    found = _complete_snapshots(spark, root)
+    return max(found, key=lambda x: x[0].rsplit("/", 1)[-1])[0] if found else None

@@ -174,3 +174,16 @@ def test_card_table_before_and_after_compaction(spark):
     out = tempfile.mkdtemp(prefix="crease-compact-") + "/batting_card"
     compact_card_table(spark, state, "batting", bat, out)
     assert multiset(read_result(spark, out), BATTING_COLUMNS) == multiset(bat, BATTING_COLUMNS)
+
+
+def test_upsert_job_applies_a_late_file_with_a_small_id(spark):
+    root = data_dir("sf0.01")
+    files = tables.card_files(spark, root).where("card = 'batting'")
+    base = tables.batting(spark, root)
+    smallest = files.agg(F.min("file_id")).first()[0]
+    table_root = tempfile.mkdtemp(prefix="crease-upsert-")
+    # first run without the earliest-numbered file, which then arrives late
+    upsert_card_table(spark, table_root, files.where(F.col("file_id") != smallest), "batting", seed=base)
+    final = upsert_card_table(spark, table_root, files, "batting", seed=base)
+    assert len(snapshots(spark, table_root)) == 2
+    assert multiset(spark.read.parquet(final), BATTING_COLUMNS) == multiset(upsert_card(base, files, "batting"), BATTING_COLUMNS)
