@@ -7,14 +7,16 @@ replaced, never appended, and table snapshots are skipped once complete.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.plans import feeds, notebook, quality
-from crease.sinks import latest_snapshot, read_result, snapshot_data, snapshots, write_result, write_snapshot
+from crease.schemas import CARD_FIELDS, CARD_SCHEMAS, struct_of
+from crease.sinks import latest_snapshot, read_folder, read_result, snapshot_data, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
 
 
 def load_cards(files: DataFrame, card: str, out: str, valid: DataFrame | None = None) -> str:
-    """Write the typed rows of the card's delivered files to ``out``.
+    """Write the typed rows of the card's delivered files to ``out``, partitioned by season.
 
     With ``valid`` (the output of ``validate_card_files``), only records
     marked 'ok' are loaded. Rerunning replaces the table, so rows are never
@@ -24,19 +26,38 @@ def load_cards(files: DataFrame, card: str, out: str, valid: DataFrame | None =
     if valid is not None:
         ok = valid.where((F.col("card") == card) & (F.col("status") == "ok")).select("file_id", "record_no")
         rows = rows.join(ok, ["file_id", "record_no"], "left_semi")
-    return write_result(clustered(rows), out)
+    return write_card_table(rows, out)
+
+
+CARD_PARTITION = ("season",)
 
 
 def clustered(card: DataFrame) -> DataFrame:
     """Sort each partition by season and match before writing a card table.
 
-    Parquet keeps min and max per row group, so a season or match filter on
-    the written table skips the row groups outside it. The sort is local to
-    each task; nothing is shuffled.
+    The table is partitioned by season, so a season filter reads one folder;
+    within it Parquet keeps min and max per row group, so a match filter
+    skips the row groups outside it. The sort is local to each task; nothing
+    is shuffled.
     """
     return card.sortWithinPartitions("season", "match_id")
 
 
+def write_card_table(card: DataFrame, path: str) -> str:
+    """Publish a card table partitioned by season and clustered by match."""
+    return write_result(clustered(card), path, CARD_PARTITION)
+
+
+def loaded_schema(card: str) -> T.StructType:
+    """Schema of a loaded card table: file_id, record_no, then the card's columns."""
+    return struct_of([("file_id", T.LongType()), ("record_no", T.IntegerType())] + CARD_FIELDS[card])
+
+
+def read_card_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A written card table in its schema's types and column order."""
+    return read_folder(spark, folder, schema)
+
+
 def validate_files(files: DataFrame, out: str) -> DataFrame:
     """Validate every file and record; write bad ones with their reason to ``out``/quarantine.
 
@@ -81,11 +102,12 @@ def upsert_card_table(spark: SparkSession, table_root: str, files: DataFrame, ca
     card_files = files.where(F.col("card") == card)
     fingerprint = files_fingerprint(card_files)
     if fingerprint is None:
-        return current if current is not None else write_snapshot(seed, table_root, "empty")
+        return current if current is not None else write_snapshot(clustered(seed), table_root, "empty", CARD_PARTITION)
     if fingerprint in snapshots(spark, table_root):
         return snapshot_data(spark, table_root, fingerprint)
-    table = spark.read.parquet(current) if current is not None else seed
-    return write_snapshot(clustered(feeds.upsert_card(table, card_files, card)), table_root, fingerprint)
+    table = read_card_table(spark, current, CARD_SCHEMAS[card]) if current is not None else seed
+    merged = clustered(feeds.upsert_card(table, card_files, card))
+    return write_snapshot(merged, table_root, fingerprint, CARD_PARTITION)
 
 
 def write_reconciliation_review(bat: DataFrame, bowl: DataFrame, out: str) -> str:
@@ -159,4 +181,4 @@ def write_clean_batting(bat: DataFrame, out: str) -> str:
     """Write the cleaned batting table used by the season analyses."""
     from crease.plans.cleaning import batting_card_clean
 
-    return write_result(clustered(batting_card_clean(bat)), out)
+    return write_card_table(batting_card_clean(bat), out)

@@ -129,9 +129,11 @@ def card_describe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batting_card_clean(spark: SparkSession, root: str) -> DataFrame:
-    from crease.jobs import write_clean_batting
+    from crease.jobs import read_card_table, write_clean_batting
 
-    return spark.read.parquet(write_clean_batting(_bat(spark, root), _work(spark, root, "batting_card_clean")))
+    bat = _bat(spark, root)
+    schema = cleaning.batting_card_clean(bat).schema
+    return read_card_table(spark, write_clean_batting(bat, _work(spark, root, "batting_card_clean")), schema)
 
 
 def batting_card_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -271,15 +273,17 @@ def _work(spark: SparkSession, root: str, *parts: str) -> str:
 
 
 def batting_card_load(spark: SparkSession, root: str) -> DataFrame:
-    from crease.jobs import load_cards
+    from crease.jobs import load_cards, loaded_schema, read_card_table
 
-    return spark.read.parquet(load_cards(tables.card_files(spark, root), "batting", _work(spark, root, "batting_card_load")))
+    out = load_cards(tables.card_files(spark, root), "batting", _work(spark, root, "batting_card_load"))
+    return read_card_table(spark, out, loaded_schema("batting"))
 
 
 def bowling_card_load(spark: SparkSession, root: str) -> DataFrame:
-    from crease.jobs import load_cards
+    from crease.jobs import load_cards, loaded_schema, read_card_table
 
-    return spark.read.parquet(load_cards(tables.card_files(spark, root), "bowling", _work(spark, root, "bowling_card_load")))
+    out = load_cards(tables.card_files(spark, root), "bowling", _work(spark, root, "bowling_card_load"))
+    return read_card_table(spark, out, loaded_schema("bowling"))
 
 
 def card_file_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +299,11 @@ def _upsert(spark: SparkSession, root: str, card: str) -> DataFrame:
 
     seed = tables.read_table(spark, root, f"{card}_card")
     table_root = _work(spark, root, "upsert", uuid.uuid4().hex, f"{card}_card")
-    return spark.read.parquet(upsert_card_table(spark, table_root, tables.card_files(spark, root), card, seed))
+    from crease.jobs import read_card_table
+    from crease.schemas import CARD_SCHEMAS
+
+    out = upsert_card_table(spark, table_root, tables.card_files(spark, root), card, seed)
+    return read_card_table(spark, out, CARD_SCHEMAS[card])
 
 
 def batting_card_upsert(spark: SparkSession, root: str) -> DataFrame:

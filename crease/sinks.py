@@ -52,27 +52,36 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return resolve(spark, path) is not None
 
 
-def publish(df: DataFrame, path: str) -> str:
+def publish(df: DataFrame, path: str, partition_by=()) -> str:
     """Write ``df`` as a new attempt under ``path``; returns the attempt's folder."""
     stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
     target = f"{path.rstrip('/')}/{ATTEMPT}{stamp}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     fs, qp, _ = _fs(df.sparkSession, target)
     return fs.makeQualified(qp).toString()
 
 
-def write_result(df: DataFrame, path: str) -> str:
+def write_result(df: DataFrame, path: str, partition_by=()) -> str:
     """Publish a derived result under ``path``; a rerun publishes a newer attempt."""
-    return publish(df, path)
+    return publish(df, path, partition_by)
 
 
 def read_result(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest complete attempt of a result."""
+    """The newest complete attempt of a result (in ``schema``'s column order when given)."""
     found = resolve(spark, path)
     if found is None:
         raise FileNotFoundError(f"no complete result under {path}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(found)
+    return read_folder(spark, found, schema)
+
+
+def read_folder(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """One written folder; with ``schema``, its types (partition columns included) and order."""
+    if schema is None:
+        return spark.read.parquet(folder)
+    return spark.read.schema(schema).parquet(folder).select(*[f"`{n}`" for n in schema.fieldNames()])
 
 
 def snapshot_path(root: str, snapshot_id) -> str:
@@ -96,12 +105,12 @@ def snapshots(spark: SparkSession, root: str) -> list:
     return [sid for _, sid in ordered]
 
 
-def write_snapshot(df: DataFrame, root: str, snapshot_id) -> str:
+def write_snapshot(df: DataFrame, root: str, snapshot_id, partition_by=()) -> str:
     """Publish snapshot ``snapshot_id`` unless it is complete; returns its data folder."""
     spark = df.sparkSession
     path = snapshot_path(root, snapshot_id)
     found = resolve(spark, path)
-    return found if found is not None else publish(df, path)
+    return found if found is not None else publish(df, path, partition_by)
 
 
 def snapshot_data(spark: SparkSession, root: str, snapshot_id) -> str:

@@ -103,7 +103,9 @@ def card_table(spark: SparkSession, state_root: str, card: str, base: DataFrame)
 
 def compact_card_table(spark: SparkSession, state_root: str, card: str, base: DataFrame, out: str) -> str:
     """Write the current card table as one table at ``out`` (a periodic maintenance step)."""
-    return write_result(card_table(spark, state_root, card, base), out)
+    from crease.jobs import write_card_table
+
+    return write_card_table(card_table(spark, state_root, card, base), out)
 
 
 def stream_card_upsert(

@@ -173,7 +173,7 @@ def test_card_table_before_and_after_compaction(spark):
     assert multiset(card_table(spark, state, "batting", bat), BATTING_COLUMNS) == multiset(bat, BATTING_COLUMNS)
     out = tempfile.mkdtemp(prefix="crease-compact-") + "/batting_card"
     compact_card_table(spark, state, "batting", bat, out)
-    assert multiset(read_result(spark, out), BATTING_COLUMNS) == multiset(bat, BATTING_COLUMNS)
+    assert multiset(read_result(spark, out, bat.schema), BATTING_COLUMNS) == multiset(bat, BATTING_COLUMNS)
 
 
 def test_upsert_job_applies_a_late_file_with_a_small_id(spark):
@@ -186,4 +186,9 @@ def test_upsert_job_applies_a_late_file_with_a_small_id(spark):
     upsert_card_table(spark, table_root, files.where(F.col("file_id") != smallest), "batting", seed=base)
     final = upsert_card_table(spark, table_root, files, "batting", seed=base)
     assert len(snapshots(spark, table_root)) == 2
-    assert multiset(spark.read.parquet(final), BATTING_COLUMNS) == multiset(upsert_card(base, files, "batting"), BATTING_COLUMNS)
+    from crease.jobs import read_card_table
+    from crease.schemas import BATTING_SCHEMA
+
+    got = read_card_table(spark, final, BATTING_SCHEMA)
+    assert got.columns == BATTING_COLUMNS
+    assert multiset(got, BATTING_COLUMNS) == multiset(upsert_card(base, files, "batting"), BATTING_COLUMNS)

@@ -66,3 +66,18 @@ def test_validated_load_and_review_table(spark):
     review = spark.read.parquet(write_reconciliation_review(bat, bowl, f"{out}/review"))
     want = card_reconciliation(bat, bowl).where(F.col("status") == "mismatch")
     assert rows_of(review.collect()) == rows_of(want.collect())
+
+
+def test_card_tables_partition_by_season_round_trip(spark):
+    from crease.jobs import read_card_table, write_card_table
+    from crease.schemas import BATTING_COLUMNS, BATTING_SCHEMA
+    from tests.conftest import card_frame
+
+    # made-up rows with NaN, NULL and ordinary seasons
+    rows = [dict(season=float("nan"), match_id=1), dict(season=None, match_id=2), dict(season=2023.0, match_id=3, commentary="a, \\"b\\"")]
+    df = card_frame(spark, BATTING_SCHEMA, rows)
+    out = write_card_table(df, tempfile.mkdtemp(prefix="crease-part-") + "/t")
+    back = read_card_table(spark, out, BATTING_SCHEMA)
+    assert back.columns == BATTING_COLUMNS
+    assert rows_of(back.collect()) == rows_of(df.collect())
+    assert any(name.startswith("season=") for name in __import__("os").listdir(out.replace("file:", "")))
