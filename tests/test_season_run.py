@@ -74,7 +74,7 @@ def test_card_tables_partition_by_season_round_trip(spark):
     from tests.conftest import card_frame
 
     # made-up rows with NaN, NULL and ordinary seasons
-    rows = [dict(season=float("nan"), match_id=1), dict(season=None, match_id=2), dict(season=2023.0, match_id=3, commentary="a, \\"b\\"")]
+    rows = [dict(season=float("nan"), match_id=1), dict(season=None, match_id=2), dict(season=2023.0, match_id=3, commentary='a, "b"')]
     df = card_frame(spark, BATTING_SCHEMA, rows)
     out = write_card_table(df, tempfile.mkdtemp(prefix="crease-part-") + "/t")
     back = read_card_table(spark, out, BATTING_SCHEMA)
