@@ -149,7 +149,11 @@ def test_delivery_volume_stream(spark):
     folder = _feed_folder(spark, _late_parts(spark, root))
     feed = spark.readStream.schema(CARD_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
     out = tempfile.mkdtemp(prefix="crease-out-") + "/volume"
-    got = {(r.card, r.hour): (r.files, r.bytes, r.late_files) for r in stream_delivery_volume(spark, feed, out, tempfile.mkdtemp()).collect()}
+    ckpt = tempfile.mkdtemp(prefix="crease-ckpt-")
+    got = {(r.card, r.hour): (r.files, r.bytes, r.late_files) for r in stream_delivery_volume(spark, feed, out, ckpt).collect()}
+    # a restart over the same checkpoint counts nothing twice
+    again = {(r.card, r.hour): (r.files, r.bytes, r.late_files) for r in stream_delivery_volume(spark, feed, out, ckpt).collect()}
+    assert again == got
     pdf = tables.card_files(spark, root).toPandas()
     pdf = pdf[pdf.sent_at.notna()]
     want = {}
