@@ -196,3 +196,28 @@ def test_upsert_job_applies_a_late_file_with_a_small_id(spark):
     got = read_card_table(spark, final, BATTING_SCHEMA)
     assert got.columns == BATTING_COLUMNS
     assert multiset(got, BATTING_COLUMNS) == multiset(upsert_card(base, files, "batting"), BATTING_COLUMNS)
+
+
+def test_streams_resume_with_new_deliveries(spark):
+    root = data_dir("sf0.01")
+    first, rest = _late_parts(spark, root)
+    folder = tempfile.mkdtemp(prefix="crease-feed-")
+    first.coalesce(1).write.parquet(f"{folder}/part0")
+    state, ckpt = tempfile.mkdtemp(prefix="crease-state-"), tempfile.mkdtemp(prefix="crease-ckpt-")
+    vol_out, vol_ckpt = tempfile.mkdtemp(prefix="crease-out-") + "/volume", tempfile.mkdtemp(prefix="crease-ckpt-")
+
+    def feed():
+        return spark.readStream.schema(CARD_FILES_SCHEMA).parquet(f"{folder}/part*")
+
+    stream_card_upsert(spark, feed(), state, ckpt)
+    stream_delivery_volume(spark, feed(), vol_out, vol_ckpt)
+    # the remaining files are delivered after the stop
+    rest.coalesce(1).write.parquet(f"{folder}/part1")
+    stream_card_upsert(spark, feed(), state, ckpt)
+    volume = stream_delivery_volume(spark, feed(), vol_out, vol_ckpt)
+    files = tables.card_files(spark, root)
+    for card, cols, base in (("batting", BATTING_COLUMNS, tables.batting(spark, root)), ("bowling", BOWLING_COLUMNS, tables.bowling(spark, root))):
+        assert multiset(card_table(spark, state, card, base), cols) == multiset(upsert_card(base, files, card), cols)
+    from crease.streaming.card_feed import delivery_volume
+
+    assert multiset(volume, volume.columns) == multiset(delivery_volume(files), volume.columns)
