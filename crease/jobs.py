@@ -1,8 +1,10 @@
 """Jobs that write: card loads, validation with quarantine, card upserts, the season run.
 
 Each job takes its input DataFrames or folders and an output location, and
-can be rerun after a stop: results are written whole by one Spark job and
-replaced, never appended, and table snapshots are skipped once complete.
+can be rerun after a stop: every result is published whole by one Spark job
+as a new attempt folder (see ``crease.sinks``), readers take the newest
+complete attempt, nothing is appended or deleted, and table snapshots are
+skipped once complete.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,8 @@ def load_cards(files: DataFrame, card: str, out: str, valid: DataFrame | None =
     """Write the typed rows of the card's delivered files to ``out``, partitioned by season.
 
     With ``valid`` (the output of ``validate_card_files``), only records
-    marked 'ok' are loaded. Rerunning replaces the table, so rows are never
+    marked 'ok' are loaded. A rerun publishes a new complete attempt that
+    readers take instead of the earlier one, so rows are never
     duplicated.
     """
     rows = parse_card_files(files, card)
