@@ -5,6 +5,8 @@ import datetime as dt
 import io
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crease import tables
@@ -188,3 +190,25 @@ def test_load_and_validation_match_brute_force(spark, scale):
                 else ("ok", None)
             )
             assert status[(fr.file_id, i)] == want, (fr.file_id, i)
+
+
+TEXT = st.one_of(st.text(alphabet=list('ab ,"\r\n;é-'), max_size=12), st.sampled_from(["NaN", "12.0", " a", "b "]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXT, TEXT, st.sampled_from(["\n", "\r\n"])), min_size=1, max_size=6))
+def test_random_quoted_text_round_trips(spark, records):
+    # made-up records: random text in the name and commentary fields, written by Python's csv module
+    out = io.StringIO()
+    w = csv.writer(out, lineterminator=records[0][2])
+    w.writerow(BATTING_COLUMNS)
+    for name, note, _ in records:
+        fields = ["2023.0", "7", "AA v BB", "Aa", "Bb", "G", "T", "L", "Aa", "1.0", "A", name, "1.0", "2.0", "3",
+                  "0.0", "0.0", "50.0", "false", "true", "1/1", "0.1", "b X", note, "/p/a-1"]
+        w.writerow(fields)
+    body = out.getvalue()
+    t0 = dt.datetime(2023, 4, 1)
+    files = spark.createDataFrame([(1, "f.csv", "batting", t0, t0, body)], CARD_FILES_SCHEMA)
+    got = sorted((r.record_no, r.fullName, r.commentary) for r in parse_card_files(files, "batting").collect())
+    want = [(i, rec[11] or None, rec[23] or None) for i, rec in enumerate(python_records(body), start=1)]
+    assert got == want
