@@ -1,28 +1,19 @@
-"""Where jobs write: folders under the cluster's shared checkpoint directory.
-
-Jobs that write results, quarantine records or stream checkpoints need a
-folder every executor can reach. They take it from ``spark.checkpoint.dir``
-(or the context's checkpoint directory). On a cluster the setting is
-required; in local mode, where driver and executors share one machine, an
-unset setting is filled once with a new temporary folder. A caller can
-always pass explicit paths to the job functions instead.
+"""The shared folder that jobs write intermediate data to.
+
+Every executor must be able to read what another one wrote, so the folder is
+``spark.checkpoint.dir`` or, where a session leaves that unset, a folder
+under the warehouse. Nothing here changes a Spark setting.
 """
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory."""
+    """The folder all executors share."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        d = tempfile.mkdtemp(prefix="crease-local-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    return (d or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared").rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
@@ -31,14 +22,13 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into the shared folder and cut its lineage.
 
-    For small derived inputs that are read several times (per-match rows,
-    model examples): later passes read the checkpoint instead of scanning
-    the cards again, and a lost executor recomputes nothing upstream.
+    For derived inputs that are read several times: later passes read Parquet
+    files with exact sizes and column pruning instead of computing ``df``
+    again, and a lost executor recomputes nothing upstream.
     """
     spark = df.sparkSession
-    d = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    path = job_dir(spark, "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
