@@ -21,6 +21,8 @@ from crease.storage import materialize
 
 #: Lines with fewer words are removed only as exact repeats.
 NEAR_WORDS = 5
+#: Up to so many line numbers (50 MB at most) go to the documents; beyond, the documents are shuffled to them.
+BROADCAST_LINES = 2_000_000
 SPACE = " \t\n\r\f\v"
 
 
@@ -114,20 +116,26 @@ def _near_an_earlier(lines: DataFrame) -> DataFrame:
     return pairs.where(_one_word_apart("words", "other")).select("at").distinct()
 
 
+def _by_document(at: DataFrame) -> DataFrame:
+    """``doc`` and the ``line_nos`` that ``at`` has of it, ready to join to the documents."""
+    at = materialize(at)
+    found = at.groupBy(F.struct("at.doc_id", "at.text_hash").alias("doc")).agg(F.collect_set("at.line_no").alias("line_nos"))
+    return F.broadcast(found) if at.count() <= BROADCAST_LINES else found
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``line_nos`` of the lines that repeat an earlier line of the same or another document."""
     line = F.struct(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"))  # 128 bits name a line
     lines = materialize(_lines(docs).select("at", line.alias("line"), _ends().alias("ends")))
     distinct = materialize(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("ends").alias("ends")))
-    wanted = distinct.join(_may_be_near(distinct), "line", "left_semi").select(F.col("first").alias("at"))
-    wanted = wanted.groupBy(F.struct("at.doc_id", "at.text_hash").alias("doc")).agg(F.collect_list("at.line_no").alias("line_nos"))
-    texts = _keyed(docs).dropDuplicates(["doc"]).join(wanted, "doc")
-    texts = texts.withColumn("all", F.split("text", "\n")).select("doc", "all", F.explode("line_nos").alias("line_no"))
+    wanted = _by_document(distinct.join(_may_be_near(distinct), "line", "left_semi").select(F.col("first").alias("at")))
+    texts = _keyed(docs).join(wanted, "doc").withColumn("all", F.split("text", "\n"))
+    texts = texts.select("doc", "all", F.explode("line_nos").alias("line_no"))
     texts = texts.select(F.struct("doc.*", "line_no").alias("at"), _words(F.col("all")[F.col("line_no")]).alias("words"))
+    texts = texts.dropDuplicates(["at"])
     near = _near_an_earlier(materialize(texts)).withColumnRenamed("at", "first").withColumn("near", F.lit(True))
     gone = distinct.join(near, "first", "left").select("line", "first", "near")
-    gone = lines.join(gone, "line").where("near OR at > first")
-    return gone.groupBy(F.struct("at.doc_id", "at.text_hash").alias("doc")).agg(F.collect_set("at.line_no").alias("line_nos"))
+    return _by_document(lines.join(gone, "line").where("near OR at > first").select("at"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
