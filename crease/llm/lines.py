@@ -63,17 +63,17 @@ def _may_be_near(lines: DataFrame) -> DataFrame:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """The hashed keys of each line in ``lines`` (``at``, ``words``): itself and every one-word deletion.
+    """The hashed keys of each line in ``lines`` (``id``, ``words``): itself and every one-word deletion.
 
     ``gap`` is the place of the missing word for lines that differ by a
     replaced word, and -1 where a whole line meets one with a word more.
     """
-    words = lines.select("at", F.posexplode("words").alias("pos", "word"))
+    words = lines.select("id", F.posexplode("words").alias("pos", "word"))
     here, moved = F.xxhash64("word", "pos"), F.xxhash64("word", F.col("pos") - 1)
-    line = Window.partitionBy("at")
+    line = Window.partitionBy("id")
     upto = line.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     words = words.select(
-        "at",
+        "id",
         "pos",
         F.bit_xor(here).over(upto).bitwiseXOR(here).alias("before"),
         F.bit_xor(moved).over(upto).alias("passed"),
@@ -84,7 +84,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     variant = lambda key, gap, whole: F.struct(key.alias("key"), gap.alias("gap"), F.lit(whole).alias("whole"))
     cut = F.array(variant(key, F.col("pos"), False), variant(key, F.lit(-1), False))
     whole = F.array(variant(F.col("all"), F.lit(-1), True))
-    return words.select("at", F.inline(F.when(F.col("pos") == 0, F.concat(cut, whole)).otherwise(cut)))
+    return words.select("id", F.inline(F.when(F.col("pos") == 0, F.concat(cut, whole)).otherwise(cut)))
 
 
 def _one_word_apart(a: str, b: str) -> Column:
@@ -104,15 +104,17 @@ def _near_an_earlier(lines: DataFrame) -> DataFrame:
     Lines under one key and gap are all near each other, so each is held
     against the earliest of them only.
     """
+    lines = lines.repartitionByRange("at").sortWithinPartitions("at")
+    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))  # ids in the lines' order
     variants = materialize(_variants(lines))
     first = variants.groupBy("key", "gap").agg(
         F.count("*").alias("n"),
-        F.min(F.when(~F.col("whole"), F.col("at"))).alias("first_cut"),
-        F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole"),
+        F.min(F.when(~F.col("whole"), F.col("id"))).alias("first_cut"),
+        F.min(F.when(F.col("whole"), F.col("id"))).alias("first_whole"),
     )
     earlier = F.when((F.col("gap") >= 0) | F.col("whole"), F.col("first_cut")).otherwise(F.col("first_whole"))
-    pairs = variants.join(first.where("n > 1"), ["key", "gap"]).select("at", earlier.alias("earlier")).where("earlier < at").distinct()
-    pairs = pairs.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("other")), "earlier")
+    pairs = variants.join(first.where("n > 1"), ["key", "gap"]).select("id", earlier.alias("earlier")).where("earlier < id").distinct()
+    pairs = pairs.join(lines, "id").join(lines.select(F.col("id").alias("earlier"), F.col("words").alias("other")), "earlier")
     return pairs.where(_one_word_apart("words", "other")).select("at").distinct()
 
 
@@ -133,7 +135,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = texts.select("doc", "all", F.explode("line_nos").alias("line_no"))
     texts = texts.select(F.struct("doc.*", "line_no").alias("at"), _words(F.col("all")[F.col("line_no")]).alias("words"))
     texts = texts.dropDuplicates(["at"])
-    near = _near_an_earlier(materialize(texts)).withColumnRenamed("at", "first").withColumn("near", F.lit(True))
+    near = _near_an_earlier(texts).withColumnRenamed("at", "first").withColumn("near", F.lit(True))
     gone = distinct.join(near, "first", "left").select("line", "first", "near")
     return _by_document(lines.join(gone, "line").where("near OR at > first").select("at"))
 
