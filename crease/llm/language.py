@@ -1,11 +1,13 @@
 """Language identification by known words, with shorter and shorter character runs for the rest.
 
 A word seen in training scores each language by its log frequency there. An
-unseen word is covered by known character n-grams: at each place the longest
-that is known counts, down to single characters.
+unseen word is cut into known character n-grams, each the longest that is known
+at its place, down to single characters.
 """
 
 import re
+from functools import lru_cache
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -15,41 +17,41 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\W\d_]+"
 LONGEST = 4
-#: Scores of words that a task keeps at hand, and the words of a text scored at once.
+#: Unseen words that a task keeps at hand, and the words of a text scored at once.
 KEPT_WORDS, CHUNK = 1 << 17, 1 << 16
 
 
 class LanguageModel(NamedTuple):
-    """Log frequencies by language of ``words`` and of ``grams`` (with ``^`` and ``$`` at a word's ends)."""
+    """Log frequencies by language: rows of ``table`` for ``words`` and ``grams`` (with ``^`` and ``$`` at a word's ends).
+
+    The last row is for a character never seen.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    unseen: np.ndarray
-
-    def word_score(self, word: str) -> np.ndarray:
-        """The word's log frequency in each language, backing off to n-grams."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        marked, found = f"^{word}$", []
-        for i in range(len(marked)):
-            for n in range(LONGEST, 0, -1):
-                gram = self.grams.get(marked[i : i + n])
-                if gram is not None:
-                    break
-            found.append(self.unseen if gram is None else gram)
-        return np.mean(found, axis=0)
-
-
-def _log_frequencies(counts: DataFrame, languages: list[str], size: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies by language of the ``size`` most frequent terms."""
+    words: dict[str, int]
+    grams: dict[str, int]
+    table: np.ndarray
+
+    def cut(self, word: str) -> tuple[list[int], list[float]]:
+        """The rows of an unseen word's n-grams, and their equal shares of the word."""
+        marked, find, found, start = f"^{word}$", self.grams.get, [], 0
+        while start < len(marked):
+            end = min(start + LONGEST, len(marked))
+            while (gram := find(marked[start:end])) is None and end > start + 1:
+                end -= 1
+            found.append(-1 if gram is None else gram)
+            start = end
+        return found, [1 / len(found)] * len(found)
+
+
+def _log_frequencies(counts: DataFrame, languages: list[str], size: int) -> tuple[list[str], np.ndarray]:
+    """The ``size`` most frequent terms and their smoothed log frequencies by language."""
     total = F.sum("n").alias("total")
     by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_language")
     top = counts.groupBy("term").agg(total, by_language).orderBy(F.desc("total"), "term").limit(size).collect()
     table = np.array([[r["by_language"].get(lang, 0) for lang in languages] for r in top], dtype=float).reshape(len(top), len(languages))
     scores = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table) + 1))
-    return {r["term"]: s for r, s in zip(top, scores)}
+    return [r["term"] for r in top], scores
 
 
 def train(docs: DataFrame, docs_per_language: int = 2000, size: int = 50_000, seed: int = 0) -> LanguageModel:
@@ -74,32 +76,32 @@ def train(docs: DataFrame, docs_per_language: int = 2000, size: int = 50_000, se
     runs = [F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i, n=n: F.substr(marked, i, F.lit(n))) for n in range(1, LONGEST + 1)]
     runs = F.flatten(F.array(*[F.when(F.length(marked) >= n, r).otherwise(F.array().cast("array<string>")) for n, r in enumerate(runs, 1)]))
     grams = words.select("lang", F.explode(runs).alias("term"), "n").groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    model = LanguageModel(
-        languages, _log_frequencies(words, languages, size), _log_frequencies(grams, languages, size), np.full(len(languages), -20.0)
-    )
+    (known, of_words), (runs, of_grams) = (_log_frequencies(counts, languages, size) for counts in (words, grams))
     words.unpersist()
-    return model
+    table = np.vstack([of_words, of_grams, np.full((1, len(languages)), -20.0)])
+    return LanguageModel(languages, {w: i for i, w in enumerate(known)}, {g: i for i, g in enumerate(runs, len(known))}, table)
 
 
-class _Scorer(dict):
-    """Row numbers in ``table`` of the words scored so far."""
+class Scorer:
+    """Scores texts by a model, with the n-grams of recent unseen words at hand."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.table = model, np.zeros((KEPT_WORDS + CHUNK, len(model.languages)))
-
-    def __missing__(self, word: str) -> int:
-        at = self[word] = len(self)
-        self.table[at] = self.model.word_score(word)
-        return at
+        self.model, self.cut = model, lru_cache(KEPT_WORDS)(model.cut)
 
     def total(self, words: list[str]) -> np.ndarray:
-        """The sum of the words' scores."""
-        total = np.zeros(len(self.model.languages))
+        """The sum of the words' log frequencies in each language."""
+        table, total = self.model.table, np.zeros(len(self.model.languages))
         for i in range(0, len(words), CHUNK):
-            if len(self) > KEPT_WORDS:
-                self.clear()
             part = words[i : i + CHUNK]
-            total += self.table[np.fromiter(map(self.__getitem__, part), dtype=np.int64, count=len(part))].sum(axis=0)
+            rows = np.fromiter(map(self.model.words.get, part, repeat(-1)), dtype=np.int64, count=len(part))
+            total += table[rows[rows >= 0]].sum(axis=0)
+            grams, shares = [], []
+            for at in np.flatnonzero(rows < 0).tolist():
+                found, share = self.cut(part[at])
+                grams += found
+                shares += share
+            if grams:
+                total += np.array(shares) @ table[grams]
         return total
 
 
@@ -112,9 +114,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     find = re.compile(WORD).findall
-    scorers: list[_Scorer] = []
+    scorers: list[Scorer] = []
 
-    def of(scorer: _Scorer, text: str | None) -> tuple[str, float]:
+    def of(scorer: Scorer, text: str | None) -> tuple[str, float]:
         words = find((text or "").lower())
         if not scorer.model.languages or not any(c.isalpha() for word in words for c in word):
             return "und", 0.0
@@ -125,7 +127,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         if not scorers:
-            scorers.append(_Scorer(shared.value))
+            scorers.append(Scorer(shared.value))
         return pd.DataFrame([of(scorers[0], t) for t in texts], columns=["lang", "score"])
 
     return predict.asNondeterministic()(text)  # so that a filter on it doesn't make Spark score texts twice

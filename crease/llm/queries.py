@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontaminate, language, lines, mixing, simhash
+from crease.llm import decontaminate, fertility, language, lines, mixing, passages, simhash, toxicity
 from crease.storage import materialize
 
 #: Relative weights of the sources in the mix, in turn by their order.
@@ -56,3 +56,22 @@ def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, tokenizer measures and the verdict of the quality rules for every document."""
+    return fertility.quality(table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, by the nearest of the labelled documents outside the held-out fifth."""
+    docs, out = table(spark, root, "documents"), held_out(0, 5)
+    index = toxicity.fit(docs, table(spark, root, "labels").where(~out))
+    found = docs.select("doc_id", out.alias("held_out"), toxicity.toxicity(F.col("text"), index).alias("found"))
+    found = found.select("doc_id", "held_out", "found.score", "found.evidence")
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def passages_across_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence of a passage that several documents hold, with the document that keeps it."""
+    return passages.repeated_passages(table(spark, root, "documents"))
