@@ -7,6 +7,7 @@ from crease.functions.columns import (
     half_up_rate_mean,
     mean_of_rounded_rates,
     missing,
+    or_zero,
     rate_sum_count,
     rounded_ratio_half_away,
     to_int,
@@ -25,6 +26,7 @@ __all__ = [
     "half_up_rate_mean",
     "mean_of_rounded_rates",
     "missing",
+    "or_zero",
     "parse_runs_balls",
     "player_number",
     "rate_sum_count",

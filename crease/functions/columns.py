@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def or_zero(c: str):
+    """A double column with 0 for NULL, NaN and infinite values."""
+    return F.when(finite(F.col(c)), F.col(c)).otherwise(0.0)
+
+
 def to_int(c):
     """Truncate toward zero to a 32-bit int; NULL, NaN and out-of-range give NULL."""
     return F.col(c).try_cast("int") if isinstance(c, str) else c.try_cast("int")

@@ -27,7 +27,7 @@ def dismissal_kind(c) -> Column:
 
     The first matching rule wins; the text is trimmed and lower-cased first.
     """
-    t = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    t = F.lower(F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\r\f\v")))
     return (
         F.when(t.isNull() | (t == ""), "unknown")
         .when((t == "not out") | t.startswith("retired"), "not_out")

@@ -1,163 +1,60 @@
-"""Bootstrap intervals of group means.
-
-Groups are split by size. A group of at most ``small_limit`` values is
-resampled the classic way (n draws with replacement per replicate) in one
-pandas call per group: its work is bounded, and numpy draws a thousand
-replicates of a few hundred values in milliseconds. Groups of at most ten
-values take the exact bootstrap distribution instead of random resamples.
-
-Larger groups use the Poisson bootstrap, which gives every row an
-independent Poisson(1) weight in each replicate instead of drawing n rows.
-Draws need no row numbering, no join and no per-group state, so each
-replicate's weighted sums are partial aggregates on every mapper and a group
-holding a third of all rows is reduced in parallel like any other. At these
-sizes its quantiles agree with the classic bootstrap far within Monte-Carlo
-noise.
-
-Draws are seeded from the group key (small groups) or from a 64-bit hash of
-(seed, replicate, row id) (large groups), so a rerun, or a task re-executed
-after an executor is lost, draws the same values.
+"""Bootstrap intervals of group means, by one method for groups of every size.
+
+A resample of n values is fully described by how often it draws each distinct
+value, and those numbers are one multinomial draw. So a group is first reduced
+to its distinct values and their counts, a partial aggregate, and each
+replicate then costs as much as there are distinct values, however many rows
+the group has. Draws are seeded from the group's key, so a rerun, or a task
+repeated after an executor is lost, draws the same.
 """
 
-import math
 import sys
 import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The per-group resampling runs in Python workers; shipping this module's
 # functions by value lets workers run them without the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SMALL_GROUP_LIMIT = 1000
-EXACT_GROUP_LIMIT = 10
-
-
-def exact_bootstrap_quantiles(x: np.ndarray, probs) -> list:
-    """Quantiles of the exact bootstrap distribution of the mean of ``x``.
-
-    Every multiset of n draws from the n values is enumerated with its
-    multinomial probability; each quantile is the smallest mean whose
-    cumulative probability reaches it. Used for groups of at most
-    EXACT_GROUP_LIMIT values (92,378 multisets at 10), where a thousand
-    random resamples would land on neighbouring atoms of the distribution.
-    """
-    from itertools import combinations_with_replacement
-
-    n = len(x)
-    picks = np.array(list(combinations_with_replacement(range(n), n)), dtype=np.int64)
-    counts = np.zeros((len(picks), n), dtype=np.int64)
-    np.add.at(counts, (np.repeat(np.arange(len(picks)), n), picks.ravel()), 1)
-    lgam = np.array([math.lgamma(k + 1) for k in range(n + 1)])
-    logp = math.lgamma(n + 1) - lgam[counts].sum(axis=1) - n * math.log(n)
-    means = counts @ x / n
-    order = np.argsort(means, kind="stable")
-    cdf = np.cumsum(np.exp(logp[order]))
-    return [float(means[order][min(np.searchsorted(cdf, q - 1e-12), len(cdf) - 1)]) for q in probs]
-
-_MANTISSA = (1 << 53) - 1
-
-
-def _poisson_one(u: Column, terms: int = 12) -> Column:
-    """Inverse CDF of Poisson(1) at the uniform ``u``, as a CASE expression."""
-    expr = None
-    cdf = 0.0
-    for k in range(terms):
-        cdf += math.exp(-1.0) / math.factorial(k)
-        expr = F.when(u < cdf, k) if expr is None else expr.when(u < cdf, k)
-    return expr.otherwise(terms)
+#: Numbers drawn at once, which bounds memory for groups with many distinct values.
+DRAWS = 2_000_000
 
 
-def _classic(keys, replicates, seed, lo_p, hi_p):
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf["_x"].to_numpy(dtype=float)
-        n = len(x)
-        key = tuple(pdf.iloc[0][k] for k in keys)
-        rng = np.random.default_rng([seed, zlib.crc32(repr(key).encode())])
-        mean = float(x.mean())
-        if n == 1:
-            lo = hi = mean
-        else:
-            if n <= EXACT_GROUP_LIMIT:
-                lo, hi = exact_bootstrap_quantiles(x, [lo_p, hi_p])
-            else:
-                means = x[rng.integers(0, n, size=(replicates, n))].mean(axis=1)
-                lo, hi = np.percentile(means, [100 * lo_p, 100 * hi_p])
-            lo = min(max(float(lo), float(x.min())), mean)
-            hi = max(min(float(hi), float(x.max())), mean)
-        out = {k: [v] for k, v in zip(keys, key)}
-        out.update(n=[n], mean=[mean], lower=[lo], upper=[hi])
-        return pd.DataFrame(out)
-
-    return per_group
+def resampled_means(values: np.ndarray, counts: np.ndarray, replicates: int, rng: np.random.Generator) -> np.ndarray:
+    """Means of ``replicates`` resamples of a group with these distinct values and counts."""
+    n = int(counts.sum())
+    step = max(1, DRAWS // len(values))
+    sizes = [min(step, replicates - i) for i in range(0, replicates, step)]
+    return np.concatenate([rng.multinomial(n, counts / n, size=k) @ values / n for k in sizes])
 
 
 def bootstrap_mean_interval(
-    df: DataFrame,
-    keys,
-    value: str,
-    id_cols,
-    replicates: int = 1000,
-    seed: int = 0,
-    level: float = 0.95,
-    small_limit: int = SMALL_GROUP_LIMIT,
+    df: DataFrame, keys, value: str, replicates: int = 10_000, seed: int = 0, level: float = 0.95
 ) -> DataFrame:
     """Per group of ``keys``: n, the exact mean, and a bootstrap interval of the mean.
 
-    ``id_cols`` must identify a row within its group (they seed the draws of
-    large groups). The bounds are the (1 - level) / 2 and (1 + level) / 2
-    quantiles of the replicate means (linear interpolation, as numpy's
-    percentile). They are kept inside [min, max] of the values and on either
-    side of the mean, and a group of one value gets lower = upper = mean.
+    The bounds are the (1 - level) / 2 and (1 + level) / 2 quantiles of the
+    resampled means. They lie on either side of the mean, and a group of equal
+    values gets lower = upper = mean. NULL values are left out.
     """
-    lo_p, hi_p = (1 - level) / 2, (1 + level) / 2
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"), *id_cols)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).alias("s")
-    cond = [F.col(f"r.`{k}`").eqNullSafe(F.col(f"s.`{k}`")) for k in keys]
-    sized = rows.alias("r").join(sizes, cond, "inner").select(
-        *[F.col(f"r.`{k}`").alias(k) for k in keys], "_x", *id_cols, "_n"
-    )
-    small = sized.where(F.col("_n") <= small_limit).select(*keys, "_x")
-    schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keys]
-        + ["n long", "mean double", "lower double", "upper double"]
-    )
-    small_ci = small.groupBy(*keys).applyInPandas(_classic(list(keys), replicates, seed, lo_p, hi_p), schema)
-    large_ci = _poisson_interval(sized.where(F.col("_n") > small_limit).drop("_n"), keys, id_cols, replicates, seed, lo_p, hi_p)
-    return small_ci.unionByName(large_ci)
-
-
-def _poisson_interval(rows: DataFrame, keys, id_cols, replicates, seed, lo_p, hi_p) -> DataFrame:
-    drawn = rows.select(
-        *keys, "_x", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_b"), *id_cols
-    )
-    h = F.xxhash64(F.lit(seed), F.col("_b"), *[F.col(c) for c in id_cols])
-    u = h.bitwiseAND(F.lit(_MANTISSA)) / float(1 << 53)
-    weighted = drawn.select(*keys, "_b", "_x", _poisson_one(u).alias("_w"))
-    per_rep = weighted.groupBy(*keys, "_b").agg(
-        F.sum(F.col("_w") * F.col("_x")).alias("_swx"), F.sum("_w").alias("_sw")
-    )
-    means = per_rep.select(*keys, F.when(F.col("_sw") > 0, F.col("_swx") / F.col("_sw")).alias("_m"))
-    bounds = means.groupBy(*keys).agg(F.percentile("_m", F.array(F.lit(lo_p), F.lit(hi_p))).alias("_q"))
-    exact = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("_x").alias("mean"),
-        F.min("_x").alias("_lo"),
-        F.max("_x").alias("_hi"),
-    )
-    cond = [F.col(f"e.`{k}`").eqNullSafe(F.col(f"b.`{k}`")) for k in keys]
-    j = exact.alias("e").join(bounds.alias("b"), cond, "left")
-    lower = F.least(F.greatest(F.col("_q")[0], F.col("_lo")), F.col("mean"))
-    upper = F.greatest(F.least(F.col("_q")[1], F.col("_hi")), F.col("mean"))
-    one = F.col("n") == 1
-    return j.select(
-        *[F.col(f"e.`{k}`").alias(k) for k in keys],
-        F.col("n").cast("long").alias("n"),
-        "mean",
-        F.when(one, F.col("mean")).otherwise(lower).alias("lower"),
-        F.when(one, F.col("mean")).otherwise(upper).alias("upper"),
-    )
+    tails = [50 * (1 - level), 50 * (1 + level)]
+    rows = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_x")).agg(F.count("*").alias("_n"))
+
+    def interval(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("_x")
+        x, counts = group["_x"].to_numpy(), group["_n"].to_numpy()
+        key = {k: group[k].iloc[0] for k in keys}
+        rng = np.random.default_rng([seed, zlib.crc32(repr(tuple(map(str, key.values()))).encode())])
+        mean = float(x @ counts / counts.sum())
+        lower, upper = (mean, mean) if len(x) == 1 else np.percentile(
+            resampled_means(x, counts, replicates, rng), tails, method="inverted_cdf"
+        )
+        return pd.DataFrame({k: [v] for k, v in key.items()} | {"n": [counts.sum()], "mean": [mean], "lower": [min(lower, mean)], "upper": [max(upper, mean)]})
+
+    own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
+    return rows.groupBy(*keys).applyInPandas(interval, f"{own}, n long, mean double, lower double, upper double")

@@ -273,20 +273,18 @@ def city_record_holder(bat: DataFrame, bowl: DataFrame) -> DataFrame:
 
 
 def team_city_mean_ci(
-    bat: DataFrame, season: int = DEFAULT_SEASON, replicates: int = 1000, seed: int = 0
+    bat: DataFrame, season: int = DEFAULT_SEASON, replicates: int = 10_000, seed: int = 0
 ) -> DataFrame:
     """Mean match runs per batting team and city with a 95% bootstrap interval.
 
     These are the error bars of the notebook's team-by-city chart, drawn over
-    the same complete rows as ``team_city_means``. The per-match rows are
-    checkpointed once, since the interval reads them three times. Columns:
-    team, city, n, mean_runs, lower, upper.
+    the same complete rows as ``team_city_means``. Columns: team, city, n,
+    mean_runs, lower, upper.
     """
     from crease.operators.resampling import bootstrap_mean_interval
-    from crease.storage import materialize
 
-    rows = materialize(team_match_city_stats(bat, season).na.drop("any").withColumnRenamed("current_innings", "team"))
-    ci = bootstrap_mean_interval(rows, ["team", "city"], "total_runs", ["match_id"], replicates, seed)
+    rows = team_match_city_stats(bat, season).na.drop("any").withColumnRenamed("current_innings", "team")
+    ci = bootstrap_mean_interval(rows, ["team", "city"], "total_runs", replicates, seed)
     return ci.select("team", "city", "n", F.col("mean").alias("mean_runs"), "lower", "upper")
 
 

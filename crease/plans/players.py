@@ -8,6 +8,7 @@ per-player bests are taken with a struct minimum inside the same aggregate.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.functions.columns import or_zero
 from crease.functions.columns import balls_from_overs, finite, to_int
 from crease.functions.cricket import player_number
 from crease.operators.ordering import asc, asc_nulls_last, best_row_per_key, desc_nulls_last
@@ -25,11 +26,11 @@ def player_season_batting(bat: DataFrame) -> DataFrame:
     g = rows.groupBy(F.col("season_i").alias("season"), "fullName").agg(
         F.count(F.lit(1)).alias("innings"),
         F.sum(_runs0()).cast("long").alias("runs"),
-        F.sum(F.coalesce(F.col("ballsFaced"), F.lit(0.0))).cast("long").alias("balls"),
+        F.sum(or_zero("ballsFaced")).cast("long").alias("balls"),
         F.count(F.when(F.col("isNotOut"), 1)).alias("not_outs"),
         F.max(to_int("runs")).alias("highest"),
-        F.sum(F.coalesce(F.col("fours"), F.lit(0.0))).cast("long").alias("fours"),
-        F.sum(F.coalesce(F.col("sixes"), F.lit(0.0))).cast("long").alias("sixes"),
+        F.sum(or_zero("fours")).cast("long").alias("fours"),
+        F.sum(or_zero("sixes")).cast("long").alias("sixes"),
     )
     outs = F.col("innings") - F.col("not_outs")
     return g.withColumn("average", F.when(outs != 0, F.col("runs") / outs)).withColumn(
@@ -75,7 +76,7 @@ def batter_career_totals(bat: DataFrame) -> DataFrame:
         F.count_distinct("match_id").alias("matches"),
         F.count(F.lit(1)).alias("innings"),
         F.sum(_runs0()).cast("long").alias("runs"),
-        F.sum(F.coalesce(F.col("ballsFaced"), F.lit(0.0))).cast("long").alias("balls"),
+        F.sum(or_zero("ballsFaced")).cast("long").alias("balls"),
         F.max(r).alias("highest"),
         F.count(F.when((r >= 50) & (r < 100), 1)).alias("fifties"),
         F.count(F.when(r >= 100, 1)).alias("hundreds"),

@@ -104,7 +104,7 @@ def economy_rate_check(bowl: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def fall_of_wickets(bat: DataFrame) -> DataFrame:
     """The fall of wickets of every innings, from the dismissal score "R/W" and over."""
-    score = F.trim(F.col("runningScore"))
+    score = F.btrim("runningScore", F.lit(" \t\n\r\f\v"))
     rows = bat.where(
         F.col("match_id").isNotNull() & to_int("innings_id").isNotNull() & score.rlike(r"^[0-9]+/[0-9]+$")
     )
@@ -127,7 +127,7 @@ def approx_distinct_batters_per_city(bat: DataFrame, lg_config_k: int = 14) -> D
     """
     rows = bat.where(F.col("fullName").isNotNull())
     return rows.groupBy("city").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("fullName", lg_config_k)).alias("batters")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "fullName"), lg_config_k)).alias("batters")
     )
 
 

@@ -8,6 +8,7 @@ then wins, then net run rate, which is how the published tables order them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.functions.columns import or_zero
 from crease.functions.columns import rounded_ratio_half_away, to_int
 from crease.functions.cricket import parse_runs_balls
 
@@ -97,8 +98,8 @@ def standings_from_cards(bat: DataFrame) -> DataFrame:
     )
     inn = rows.groupBy("match_id", F.col("innings_id").cast("int").alias("inn")).agg(
         F.min("current_innings").alias("team"),
-        F.coalesce(F.sum("runs"), F.lit(0.0)).alias("runs"),
-        F.sum(F.coalesce(F.col("ballsFaced"), F.lit(0.0))).alias("balls"),
+        F.sum(or_zero("runs")).alias("runs"),
+        F.sum(or_zero("ballsFaced")).alias("balls"),
         F.min(to_int("season")).alias("season"),
     )
     opp = inn.select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.functions.columns import or_zero
 from crease.functions.columns import to_int
 
 
@@ -21,7 +22,7 @@ def team_season_batting(bat: DataFrame) -> DataFrame:
     g = _team_rows(bat).groupBy(F.col("season_i").alias("season"), F.col("current_innings").alias("team")).agg(
         F.count_distinct("match_id").alias("matches"),
         F.sum(_runs0()).cast("long").alias("runs"),
-        F.sum(F.coalesce(F.col("ballsFaced"), F.lit(0.0))).cast("long").alias("balls"),
+        F.sum(or_zero("ballsFaced")).cast("long").alias("balls"),
     )
     return g.withColumn("run_rate", F.when(F.col("balls") != 0, F.col("runs") * 6.0 / F.col("balls")))
 
@@ -40,7 +41,7 @@ def captain_batting(bat: DataFrame) -> DataFrame:
 
 def boundary_share(bat: DataFrame) -> DataFrame:
     """Share of each team's runs per season that came from fours and sixes."""
-    b = F.coalesce(F.col("fours"), F.lit(0.0)) * 4 + F.coalesce(F.col("sixes"), F.lit(0.0)) * 6
+    b = or_zero("fours") * 4 + or_zero("sixes") * 6
     g = _team_rows(bat).groupBy(F.col("season_i").alias("season"), F.col("current_innings").alias("team")).agg(
         F.sum(_runs0()).cast("long").alias("runs"),
         F.sum(b).cast("long").alias("boundary_runs"),

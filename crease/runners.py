@@ -73,8 +73,10 @@ def team_runs_in_fixture(
     team: str | None = None,
 ) -> DataFrame:
     """One team's runs in a fixture; without a fixture, the season's most-played one."""
+    if (match_name is None) != (team is None):
+        raise ValueError("give both match_name and team, or neither")
     bat = _bat(spark, root)
-    if match_name is None or team is None:
+    if match_name is None:
         fixture = notebook.busiest_fixture(bat, season)
         if fixture is None:
             return notebook.team_runs_in_fixture(bat, season, "", "").where(F.lit(False))
@@ -90,7 +92,7 @@ def city_record_holder(spark: SparkSession, root: str) -> DataFrame:
     return notebook.city_record_holder(_bat(spark, root), _bowl(spark, root))
 
 
-def team_city_mean_ci(spark: SparkSession, root: str, season: int = DEFAULT_SEASON, replicates: int = 1000) -> DataFrame:
+def team_city_mean_ci(spark: SparkSession, root: str, season: int = DEFAULT_SEASON, replicates: int = 10_000) -> DataFrame:
     return notebook.team_city_mean_ci(_bat(spark, root), season, replicates)
 
 

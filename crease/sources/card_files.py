@@ -162,7 +162,7 @@ def validate_card_files(files: DataFrame) -> DataFrame:
     reason = F.when(F.col("_bad_file"), "bad_file")
     for card, fields in CARD_FIELDS.items():
         idx = {name: i for i, (name, _) in enumerate(fields)}
-        blank = [F.trim(F.coalesce(F.col(f"tok.f{idx[k]}"), F.lit(""))) == "" for k in ("match_id", "fullName")]
+        blank = [F.btrim(F.coalesce(F.col(f"tok.f{idx[k]}"), F.lit("")), F.lit(" \t\n\r\f\v")) == "" for k in ("match_id", "fullName")]
         bad_vals = [
             F.col(f"tok.f{i}").isNotNull() & (F.col(f"tok.f{i}") != "-") & typed_value(F.col(f"tok.f{i}"), dt).isNull()
             for i, (_, dt) in enumerate(fields)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crease.functions.columns import or_zero
 from crease.plans import feeds
 from crease.schemas import CARD_FIELDS, CARD_FILES_SCHEMA, struct_of
 from crease.sinks import children, read_result, resolve, write_result
@@ -34,11 +35,11 @@ def records_schema(card: str) -> T.StructType:
 
 
 def read_feed(spark: SparkSession, folder: str, table: str = "card_files", files_per_trigger: int | None = None) -> DataFrame:
-    """The card files under ``folder`` (Parquet files named ``<table>*``) as a stream."""
-    r = spark.readStream.schema(CARD_FILES_SCHEMA).option("pathGlobFilter", f"{table}*")
+    """The card files under ``folder`` as a stream: Parquet files, or folders of them, named ``<table>*``."""
+    r = spark.readStream.schema(CARD_FILES_SCHEMA)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(f"{folder}/{table}*")
 
 
 def _record_batches(spark: SparkSession, state_root: str, card: str) -> list:
@@ -135,7 +136,7 @@ def innings_totals_per_file(feed: DataFrame) -> DataFrame:
     return r.groupBy("match_id", F.col("innings_id").try_cast("int").alias("innings_id"), "file_id", "received_at").agg(
         F.min("current_innings").alias("team"),
         F.sum(F.coalesce(F.col("runs").try_cast("int"), F.lit(0))).cast("long").alias("runs"),
-        F.sum(F.coalesce(F.col("ballsFaced"), F.lit(0.0))).cast("long").alias("balls"),
+        F.sum(or_zero("ballsFaced")).cast("long").alias("balls"),
         F.count(F.when(F.col("isNotOut") == F.lit(False), 1)).alias("wickets"),
     )
 
@@ -192,7 +193,8 @@ def delivery_volume(feed: DataFrame) -> DataFrame:
     """Files, bytes and late files (received over 24 hours after sending) per card and hour."""
     rows = feed.where(F.col("sent_at").isNotNull())
     late = F.col("received_at") > F.col("sent_at") + F.expr("INTERVAL 24 HOURS")
-    return rows.groupBy("card", F.date_trunc("hour", "sent_at").alias("hour")).agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)  # in UTC, whatever the session's zone
+    return rows.groupBy("card", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.octet_length(F.coalesce(F.col("body"), F.lit("")))).cast("long").alias("bytes"),
         F.count(F.when(late, 1)).alias("late_files"),

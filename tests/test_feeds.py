@@ -221,3 +221,15 @@ def test_streams_resume_with_new_deliveries(spark):
     from crease.streaming.card_feed import delivery_volume
 
     assert multiset(volume, volume.columns) == multiset(delivery_volume(files), volume.columns)
+
+
+def test_feed_table_stored_as_a_folder_streams_every_row(spark):
+    import tempfile
+
+    from crease.streaming.card_feed import delivery_volume, read_feed, stream_delivery_volume
+
+    root = tempfile.mkdtemp(prefix="crease-feed-")
+    files = spark.read.parquet(f"{data_dir('sf0.001')}/card_files.parquet")
+    files.repartition(3).write.parquet(f"{root}/card_files.parquet")
+    got = stream_delivery_volume(spark, read_feed(spark, root), f"{root}/out", f"{root}/progress")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, delivery_volume(files).collect())) != []

@@ -98,23 +98,18 @@ def test_chase_model_beats_constant_rate(spark, scale):
     assert ll <= 0.97 * base
 
 
-def test_large_groups_use_poisson_bootstrap(spark):
+def test_bootstrap_serves_groups_of_every_size(spark):
     from crease.operators.resampling import bootstrap_mean_interval
 
     rng = np.random.default_rng(3)
-    # made-up skewed values: one hot group of 3,000 rows and one small group
-    vals = [("hot", i, float(v)) for i, v in enumerate(rng.gamma(2.0, 30.0, 3000))]
-    vals += [("cold", i, float(v)) for i, v in enumerate(rng.gamma(2.0, 30.0, 40))]
-    df = spark.createDataFrame(vals, "g string, id long, x double")
-    got = {r.g: r for r in bootstrap_mean_interval(df, ["g"], "x", ["id"], small_limit=100).collect()}
-    for g in ("hot", "cold"):
-        x = np.array([v for k, _, v in vals if k == g])
-        means = x[rng.integers(0, len(x), size=(20000, len(x)))].mean(axis=1)
-        lo, hi = np.percentile(means, [2.5, 97.5])
-        tol = 0.3 * x.std() / math.sqrt(len(x)) + 0.5
-        r = got[g]
-        assert r.n == len(x) and math.isclose(r.mean, x.mean())
-        assert abs(r.lower - lo) <= tol and abs(r.upper - hi) <= tol
+    groups = {n: rng.integers(80, 240, n).astype(float) for n in (1, 2, 3, 4, 5, 50, 5000)}
+    rows = spark.createDataFrame([(n, float(x)) for n, values in groups.items() for x in values], "g int, x double")
+    got = {r.g: r for r in bootstrap_mean_interval(rows, ["g"], "x").collect()}
+    for n, x in groups.items():
+        assert got[n].n == n and math.isclose(got[n].mean, x.mean())
+        lo, hi = exact_quantiles(x[:, None].ravel(), rng) if n < 5000 else x.mean() + np.array([-1.96, 1.96]) * x.std() / math.sqrt(n)
+        tol = 0.3 * x.std() / math.sqrt(n) + 0.5
+        assert abs(got[n].lower - lo) <= tol and abs(got[n].upper - hi) <= tol, n
 
 
 def test_team_strength_ratings_predict_held_out_matches(spark):
