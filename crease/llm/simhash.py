@@ -31,7 +31,6 @@ LEAF = 64
 NODE_SIZE = 50_000
 #: Shingles whose bits are counted at once, which bounds memory for long texts.
 CHUNK = 1 << 16
-ALL_BITS = (1 << 64) - 1
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
