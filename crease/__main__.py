@@ -2,11 +2,14 @@
 
     python -m crease team_match_city_stats /data/league /data/results
     spark-submit --py-files crease.zip crease/__main__.py match_leaders /data/league /data/results
+    python -m crease match_leaders /data/league /data/results --csv batting.csv bowling.csv standings.csv
     python -m crease --list
 
 The result is written as a new attempt under <out>/<analysis> (see
 ``crease.sinks``); extra ``--param name=value`` pairs are passed to the
-analysis, for example ``--param season=2022``.
+analysis, for example ``--param season=2022``. With ``--csv``, the three
+files (or folders of files) are first written as tables in a new folder under
+<tables>, and the analysis reads that.
 """
 
 import argparse
@@ -38,6 +41,7 @@ def main(argv=None) -> None:
     parser.add_argument("tables", nargs="?", help="folder holding batting_card.parquet, bowling_card.parquet, ...")
     parser.add_argument("out", nargs="?", help="folder to publish the result under")
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the analysis")
+    parser.add_argument("--csv", nargs=3, metavar=("BATTING", "BOWLING", "STANDINGS"), help="CSV files to import first")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     args = parser.parse_args(argv)
     table = analyses()
@@ -55,7 +59,13 @@ def main(argv=None) -> None:
 
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"crease-{args.analysis}").getOrCreate()
-    df = table[args.analysis](spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    tables = args.tables
+    if args.csv:
+        from crease.jobs import import_csv
+
+        tables = import_csv(spark, *args.csv, tables)
+        print(tables)
+    df = table[args.analysis](spark, tables, **{k: _value(v) for k, v in params.items()})
     print(publish(df, f"{args.out.rstrip('/')}/{args.analysis}"))
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 
 from crease.plans import feeds, notebook, quality
 from crease.schemas import CARD_FIELDS, CARD_SCHEMAS, struct_of
-from crease.sinks import latest_snapshot, read_folder, read_result, snapshot_data, snapshots, write_result, write_snapshot
+from crease.sinks import new_attempt, read_folder, read_result, snapshot_data, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
+from crease.sources.csv_cards import AS_WRITTEN, scan_batting_card, scan_bowling_card, scan_standings_table
+from crease.storage import materialize
 
 
 def load_cards(files: DataFrame, card: str, out: str, valid: DataFrame | None = None) -> str:
@@ -92,31 +94,42 @@ def upsert_card_table(spark: SparkSession, table_root: str, files: DataFrame, ca
     """Merge delivered files into the card table kept as snapshots under ``table_root``.
 
     The most recently completed snapshot is the current table; before the
-    first snapshot, ``seed`` is. The merged table becomes the snapshot named
-    by the fingerprint of the files applied, so a rerun with the same files
-    finds it complete and writes nothing, while any new or late file makes a
-    new snapshot. Applying files already applied changes nothing, so each
-    run may pass every file delivered so far. Returns the current snapshot's
-    data folder.
+    first snapshot, ``seed`` is. Beside each snapshot lies the record of the
+    file that every delivered match came from, so a run may pass new files
+    alone or all files so far: an older file that arrives late never replaces
+    a newer one, and files applied before change nothing. A run whose files
+    were all applied by an earlier one writes no snapshot. Returns the current
+    snapshot's data folder.
     """
-    current = latest_snapshot(spark, table_root)
-    if current is None and seed is None:
+    done = snapshots(spark, table_root)
+    if not done and seed is None:
         raise ValueError(f"no table at {table_root} and no seed given")
+    current = snapshot_data(spark, table_root, done[-1]) if done else None
     card_files = files.where(F.col("card") == card)
-    fingerprint = files_fingerprint(card_files)
-    if fingerprint is None:
-        return current if current is not None else write_snapshot(clustered(seed), table_root, "empty", CARD_PARTITION)
-    if fingerprint in snapshots(spark, table_root):
-        return snapshot_data(spark, table_root, fingerprint)
-    table = read_card_table(spark, current, CARD_SCHEMAS[card]) if current is not None else seed
-    merged = clustered(feeds.upsert_card(table, card_files, card))
-    return write_snapshot(merged, table_root, fingerprint, CARD_PARTITION)
+    fingerprint = files_fingerprint(card_files) or "empty"
+    if current and (fingerprint == "empty" or fingerprint in done):
+        return current
+    records = materialize(feeds.delivered_records(card_files, card))  # so that bodies are parsed once
+    won = feeds.newest_file_per_match(records).drop("files")
+    table, winners = seed, won
+    if current:
+        applied = read_result(spark, f"{table_root}/winners/{done[-1]}")
+        table = read_card_table(spark, current, CARD_SCHEMAS[card])
+        won = materialize(feeds.newer_than(won, applied))
+        winners = applied.join(won, "match_id", "left_anti").unionByName(won)
+    write_result(winners, f"{table_root}/winners/{fingerprint}")
+    merged = feeds.merge_deliveries(table, records, won, card)
+    return write_snapshot(clustered(merged), table_root, fingerprint, CARD_PARTITION)
 
 
 def write_reconciliation_review(bat: DataFrame, bowl: DataFrame, out: str) -> str:
-    """Write the innings whose cards do not reconcile to a review table."""
-    rec = quality.card_reconciliation(bat, bowl)
-    return write_result(rec.where(F.col("status") == "mismatch"), out)
+    """Write every innings' reconciliation to ``out``/all and those that don't reconcile to ``out``/review.
+
+    Returns the folder of the former, so both come from one pass over the cards.
+    """
+    every = write_result(quality.card_reconciliation(bat, bowl), f"{out}/all")
+    write_result(bat.sparkSession.read.parquet(every).where(F.col("status") == "mismatch"), f"{out}/review")
+    return every
 
 
 SEASON_RESULTS = [
@@ -134,7 +147,7 @@ SEASON_RESULTS = [
 def run_season_analysis(bat: DataFrame, bowl: DataFrame, season: int, out: str, resume: bool = False) -> DataFrame:
     """Run the notebook's analyses for a season, one folder per result.
 
-    Each result goes to ``out``/<result>/season=<season>; a new run
+    Each result goes to ``out``/<result>/season-<season>; a new run
     publishes newer attempts there, which replace that season's earlier run
     for every reader. Results that build on others are computed from the
     folders already written (leaders from the top batters and bowlers, city
@@ -147,7 +160,7 @@ def run_season_analysis(bat: DataFrame, bowl: DataFrame, season: int, out: str,
     from crease.sinks import is_complete
 
     spark = bat.sparkSession
-    path = {name: f"{out.rstrip('/')}/{name}/season={season}" for name in SEASON_RESULTS}
+    path = {name: f"{out.rstrip('/')}/{name}/season-{season}" for name in SEASON_RESULTS}
 
     def read(name: str) -> DataFrame:
         return read_result(spark, path[name])
@@ -185,3 +198,24 @@ def write_clean_batting(bat: DataFrame, out: str) -> str:
     from crease.plans.cleaning import batting_card_clean
 
     return write_card_table(batting_card_clean(bat), out)
+
+
+def import_csv(spark: SparkSession, batting, bowling, standings, out: str) -> str:
+    """Turn batting, bowling and standings CSV files into the tables that the analyses read.
+
+    Each path is a file, a folder or a list of them. Returns the new folder
+    under ``out`` that holds the tables.
+    """
+    root = new_attempt(out)
+    scan_batting_card(spark, batting, **AS_WRITTEN).write.parquet(f"{root}/batting_card.parquet")
+    scan_bowling_card(spark, bowling, **AS_WRITTEN).write.parquet(f"{root}/bowling_card.parquet")
+    scan_standings_table(spark, standings, **AS_WRITTEN).write.parquet(f"{root}/standings.parquet")
+    return root
+
+
+def write_scorecards(balls: DataFrame, out: str) -> str:
+    """Write both scorecards of every match in a ball-by-ball record; returns the batting card's folder."""
+    from crease.plans.balls import batting_scorecard, bowling_scorecard
+
+    write_result(bowling_scorecard(balls), f"{out}/bowling")
+    return write_result(batting_scorecard(balls), f"{out}/batting")

@@ -2,7 +2,7 @@
 
 from crease.operators.ordering import asc, asc_nulls_last, best_row_per_key, desc_nan_high_null_low, smallest_rate
 from crease.operators.profiling import describe_columns, null_counts
-from crease.operators.relational import distinct_rows, partition_total, sql_over_views
+from crease.operators.relational import distinct_rows, partition_total, sql_over_tables
 from crease.operators.resampling import bootstrap_mean_interval
 
 __all__ = [
@@ -16,5 +16,5 @@ __all__ = [
     "null_counts",
     "partition_total",
     "smallest_rate",
-    "sql_over_views",
+    "sql_over_tables",
 ]

@@ -1,17 +1,26 @@
 """Relational helpers: named SQL over frames, partition totals, exact dedup."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Register each frame as a temp view under its keyword name and run ``sql``.
+def sql_over_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run any query text over ``tables``, which it names by their keywords.
 
-    Views store plans, not rows, so the query is optimised as one plan.
+    The names hold inside the query alone, also where the session has views
+    of the same name, and the session's own views stay as they were.
     """
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    views = {name: f"_{name}_{uuid.uuid4().hex}" for name in tables}
+    for name, view in views.items():
+        tables[name].createTempView(view)
+    try:
+        named = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+        return spark.sql(f"WITH {named} (\n{sql.strip().rstrip(';')}\n)" if views else sql)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def partition_total(df: DataFrame, keys, col: str, out: str) -> DataFrame:

@@ -29,16 +29,31 @@ def newest_file_per_match(records: DataFrame) -> DataFrame:
     ).select("match_id", F.col("_win.file_id").alias("file_id"), F.col("_win.received_at").alias("received_at"), "files")
 
 
+def newer_than(won: DataFrame, applied: DataFrame) -> DataFrame:
+    """The winners in ``won`` that are newer than what ``applied`` (match_id, file_id, received_at) has of the match."""
+    before = applied.select("match_id", F.struct("received_at", "file_id").alias("_applied"))
+    newer = F.col("_applied").isNull() | (F.struct("received_at", "file_id") > F.col("_applied"))
+    return won.join(before, "match_id", "left").where(newer).drop("_applied")
+
+
+def merge_deliveries(table: DataFrame, records: DataFrame, won: DataFrame, card: str) -> DataFrame:
+    """The card table with every match in ``won`` replaced whole by the records of its winning file.
+
+    Rows with a NULL match_id and rows of other matches pass unchanged,
+    repeats included; the former never enter the join.
+    """
+    cols = [n for n, _ in CARD_FIELDS[card]]
+    fresh = records.join(won.select("match_id", "file_id"), ["match_id", "file_id"], "left_semi").select(*cols)
+    table = table.select(*cols)
+    kept = table.where("match_id IS NOT NULL").join(won.select("match_id"), "match_id", "left_anti").select(*cols)
+    return kept.unionByName(table.where("match_id IS NULL")).unionByName(fresh)
+
+
 def upsert_card(table: DataFrame, files: DataFrame, card: str) -> DataFrame:
     """The card table with every delivered match replaced whole by its newest delivery.
 
-    Output columns are the card's columns. Rows with a NULL match_id and rows
-    of matches not delivered pass unchanged, repeats included. Applying the
-    same files to the result again changes nothing.
+    Output columns are the card's columns. Applying the same files to the
+    result again changes nothing.
     """
-    cols = [n for n, _ in CARD_FIELDS[card]]
-    recs = delivered_records(files, card)
-    win = newest_file_per_match(recs)
-    fresh = recs.join(win.select("match_id", "file_id"), ["match_id", "file_id"], "left_semi").select(*cols)
-    kept = table.select(*cols).join(win.select("match_id"), "match_id", "left_anti").select(*cols)
-    return kept.unionByName(fresh)
+    records = delivered_records(files, card)
+    return merge_deliveries(table, records, newest_file_per_match(records), card)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import tables
-from crease.plans import cleaning, matches, notebook, players, quality, standings, teams
+from crease.operators.relational import sql_over_tables as run_sql
+from crease.plans import balls, cleaning, matches, notebook, players, quality, registry, standings, teams
 
 DEFAULT_SEASON = notebook.DEFAULT_SEASON
 
@@ -207,9 +208,8 @@ def extras_per_innings(spark: SparkSession, root: str) -> DataFrame:
 def card_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from crease.jobs import write_reconciliation_review
 
-    bat, bowl = _bat(spark, root), _bowl(spark, root)
-    write_reconciliation_review(bat, bowl, _work(spark, root, "reconciliation_review"))
-    return quality.card_reconciliation(bat, bowl)
+    out = _work(spark, root, "card_reconciliation")
+    return spark.read.parquet(write_reconciliation_review(_bat(spark, root), _bowl(spark, root), out))
 
 
 def strike_rate_check(spark: SparkSession, root: str) -> DataFrame:
@@ -372,3 +372,45 @@ def team_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
     from crease.plans.models import team_strength_ratings as fit
 
     return fit(_bat(spark, root))
+
+
+def venue_powerplay_profile(spark: SparkSession, root: str) -> DataFrame:
+    return balls.venue_powerplay_profile(tables.balls(spark, root), _bat(spark, root))
+
+
+def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
+    return balls.batter_bowler_matchups(tables.balls(spark, root))
+
+
+def chase_progress(spark: SparkSession, root: str) -> DataFrame:
+    return balls.chase_progress(tables.balls(spark, root))
+
+
+def scorecard_from_balls(spark: SparkSession, root: str) -> DataFrame:
+    from crease.jobs import write_scorecards
+
+    return spark.read.parquet(write_scorecards(tables.balls(spark, root), _work(spark, root, "scorecards")))
+
+
+def player_registry(spark: SparkSession, root: str) -> DataFrame:
+    from crease.sinks import write_result
+
+    found = registry.player_registry(_bat(spark, root), _bowl(spark, root))
+    return spark.read.parquet(write_result(found, _work(spark, root, "player_registry")))
+
+
+#: How often the side of the match's fastest scorer wins, by season.
+FASTEST_SCORER_WINS = """
+SELECT leaders.season, COUNT(*) AS matches, COUNT_IF(current_innings = winner) AS leader_wins,
+       COUNT_IF(current_innings = winner) / COUNT(*) AS share
+FROM leaders JOIN results ON leaders.match_id = results.match_id
+WHERE winner IS NOT NULL AND current_innings IS NOT NULL
+GROUP BY leaders.season
+"""
+
+
+def sql_over_tables(spark: SparkSession, root: str, sql: str = FASTEST_SCORER_WINS) -> DataFrame:
+    """Answer an SQL question over the cards, ``results`` (of matches) and ``leaders`` (on strike rate)."""
+    bat = _bat(spark, root)
+    derived = {"results": matches.match_results(bat), "leaders": notebook.top_batter_per_match(bat)}
+    return run_sql(spark, sql, batting_card=bat, bowling_card=_bowl(spark, root), **derived)

@@ -85,6 +85,20 @@ CARD_FILES_FIELDS = [
     ("body", T.StringType()),
 ]
 
+# One row per ball bowled.
+BALL_BY_BALL_FIELDS = [
+    ("match_id", T.LongType()),
+    ("innings_id", T.IntegerType()),
+    ("over_no", T.IntegerType()),
+    ("ball_no", T.IntegerType()),
+    ("batter", T.StringType()),
+    ("bowler", T.StringType()),
+    ("runs", T.IntegerType()),
+    ("extras", T.IntegerType()),
+    ("extra_kind", T.StringType()),
+    ("wicket", T.StringType()),
+]
+
 
 def struct_of(fields):
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -94,6 +108,7 @@ BATTING_SCHEMA = struct_of(BATTING_FIELDS)
 BOWLING_SCHEMA = struct_of(BOWLING_FIELDS)
 STANDINGS_SCHEMA = struct_of(STANDINGS_FIELDS)
 CARD_FILES_SCHEMA = struct_of(CARD_FILES_FIELDS)
+BALL_BY_BALL_SCHEMA = struct_of(BALL_BY_BALL_FIELDS)
 
 BATTING_COLUMNS = [n for n, _ in BATTING_FIELDS]
 BOWLING_COLUMNS = [n for n, _ in BOWLING_FIELDS]

@@ -1,14 +1,15 @@
 """Writing results and table snapshots so that reruns and restarts are safe.
 
 Jobs never remove or overwrite anything. Every write goes to a new attempt
-folder, ``<path>/_attempt=<time>-<id>``, in one Spark job; Spark's output
+folder, ``<path>/_attempt-<time>-<id>``, in one Spark job; Spark's output
 committer writes ``_SUCCESS`` only when every task has committed, so an
 attempt without it was interrupted and is ignored. Readers take the newest
-complete attempt (``resolve``). Folders starting with an underscore are
-hidden from Spark's file listing, so reading ``<path>`` itself never mixes
-attempts; old attempts are left for the operator's retention policy.
+complete attempt (``resolve``), a plain Parquet folder with the result's own
+columns. Names that start with an underscore and hold no ``=`` are hidden from
+Spark's file listing, so reading ``<path>`` itself never mixes attempts; old
+attempts are left for the operator's retention policy.
 
-A table kept by a job is a folder of snapshots, ``<root>/snapshot=<id>``,
+A table kept by a job is a folder of snapshots, ``<root>/snapshot-<id>``,
 each published like a result; the current table is the snapshot completed
 last. Snapshot ids come from the inputs, so a rerun with the same inputs
 finds its snapshot complete and writes nothing.
@@ -19,8 +20,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-SNAPSHOT = "snapshot="
-ATTEMPT = "_attempt="
+SNAPSHOT = "snapshot-"
+ATTEMPT = "_attempt-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,10 +53,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return resolve(spark, path) is not None
 
 
+def new_attempt(path: str) -> str:
+    """The folder of a new attempt under ``path``; later ones sort behind it."""
+    return f"{path.rstrip('/')}/{ATTEMPT}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
 def publish(df: DataFrame, path: str, partition_by=()) -> str:
     """Write ``df`` as a new attempt under ``path``; returns the attempt's folder."""
-    stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
-    target = f"{path.rstrip('/')}/{ATTEMPT}{stamp}"
+    target = new_attempt(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -116,9 +121,3 @@ def write_snapshot(df: DataFrame, root: str, snapshot_id, partition_by=()) -> st
 def snapshot_data(spark: SparkSession, root: str, snapshot_id) -> str:
     """The data folder of a complete snapshot."""
     return resolve(spark, snapshot_path(root, snapshot_id))
-
-
-def latest_snapshot(spark: SparkSession, root: str):
-    """Data folder of the most recently completed snapshot, or None."""
-    found = _complete_snapshots(spark, root)
-    return max(found, key=lambda x: x[0].rsplit("/", 1)[-1])[0] if found else None

@@ -10,7 +10,7 @@ file in one task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crease.schemas import BATTING_SCHEMA, BOWLING_SCHEMA, STANDINGS_FIELDS, struct_of
+from crease.schemas import BATTING_SCHEMA, BOWLING_SCHEMA, STANDINGS_FIELDS, STANDINGS_SCHEMA, struct_of
 
 # The published standings files: the league table's twelve columns in order.
 PUBLISHED_STANDINGS_FIELDS = [
@@ -28,6 +28,9 @@ PUBLISHED_STANDINGS_FIELDS = [
     ("against", T.StringType()),
 ]
 
+#: Reader options for quoted text with line breaks and doubled quotes, and white space kept.
+AS_WRITTEN = {"multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _scan(spark: SparkSession, schema, paths, options) -> DataFrame:
     return spark.read.schema(schema).option("header", True).options(**options).csv(paths)
@@ -51,3 +54,8 @@ def scan_standings(spark: SparkSession, paths, **options) -> DataFrame:
     """
     raw = _scan(spark, struct_of(PUBLISHED_STANDINGS_FIELDS), paths, options)
     return raw.select(*[n for n, _ in STANDINGS_FIELDS]).distinct()
+
+
+def scan_standings_table(spark: SparkSession, paths, **options) -> DataFrame:
+    """Standings files with the standings table's own eight columns, identical rows collapsed."""
+    return _scan(spark, STANDINGS_SCHEMA, paths, options).distinct()

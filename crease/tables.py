@@ -8,13 +8,14 @@ Parquet scan. ``root`` is any folder Spark can read that holds
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.schemas import BATTING_SCHEMA, BOWLING_SCHEMA, CARD_FILES_SCHEMA, STANDINGS_SCHEMA
+from crease.schemas import BALL_BY_BALL_SCHEMA, BATTING_SCHEMA, BOWLING_SCHEMA, CARD_FILES_SCHEMA, STANDINGS_SCHEMA
 
 SCHEMAS = {
     "batting_card": BATTING_SCHEMA,
     "bowling_card": BOWLING_SCHEMA,
     "standings": STANDINGS_SCHEMA,
     "card_files": CARD_FILES_SCHEMA,
+    "ball_by_ball": BALL_BY_BALL_SCHEMA,
 }
 
 
@@ -40,3 +41,7 @@ def standings(spark: SparkSession, root: str) -> DataFrame:
 
 def card_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_files")
+
+
+def balls(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ball_by_ball")

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["batting_card", "bowling_card", "standings", "card_files"]
+TABLES = ["batting_card", "bowling_card", "standings", "card_files", "ball_by_ball"]
 
 
 def data_dir(scale: str) -> str:

@@ -233,3 +233,17 @@ def test_feed_table_stored_as_a_folder_streams_every_row(spark):
     files.repartition(3).write.parquet(f"{root}/card_files.parquet")
     got = stream_delivery_volume(spark, read_feed(spark, root), f"{root}/out", f"{root}/progress")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, delivery_volume(files).collect())) != []
+
+
+def test_upsert_job_keeps_newer_deliveries_when_old_files_come_alone(spark):
+    root = data_dir("sf0.01")
+    files, base = tables.card_files(spark, root).where("card = 'batting'"), tables.batting(spark, root)
+    # made-up earlier deliveries of the same matches, with other letters in their names
+    old = files.withColumns({"file_id": -F.col("file_id") - 1, "received_at": F.expr("received_at - INTERVAL 90 DAYS"), "body": F.replace("body", F.lit("a"), F.lit("o"))})
+    table_root = tempfile.mkdtemp(prefix="crease-upsert-")
+    want = multiset(upsert_card(base, files, "batting"), BATTING_COLUMNS)
+    assert multiset(upsert_card(base, old, "batting"), BATTING_COLUMNS) != want
+    first = upsert_card_table(spark, table_root, files, "batting", seed=base)
+    late = upsert_card_table(spark, table_root, old, "batting")
+    assert upsert_card_table(spark, table_root, files, "batting") == late != first  # what is applied already changes nothing
+    assert multiset(spark.read.schema(base.schema).parquet(late), BATTING_COLUMNS) == want

@@ -16,7 +16,7 @@ def test_season_run_counts_and_contents(spark):
     for name, n in got.items():
         q = getattr(runners, name)(spark, root)
         assert n == q.count(), name
-        written = read_result(spark, f"{out}/{name}/season=2023")
+        written = read_result(spark, f"{out}/{name}/season-2023")
         assert rows_of(written.collect()) == rows_of(q.collect()), name
     assert len(got) == 8
 
@@ -28,7 +28,7 @@ def test_season_run_resumes(spark):
     first = sorted(map(tuple, run_season_analysis(bat, bowl, 2023, out).collect()))
     again = sorted(map(tuple, run_season_analysis(bat, bowl, 2023, out, resume=True).collect()))
     assert first == again
-    assert all(is_complete(spark, f"{out}/{r[0]}/season=2023") for r in first)
+    assert all(is_complete(spark, f"{out}/{r[0]}/season-2023") for r in first)
 
 
 def test_jobs_never_remove_existing_files(spark):
@@ -63,7 +63,9 @@ def test_validated_load_and_review_table(spark):
     ok = valid.where("card = 'batting' AND status = 'ok'")
     assert sorted(map(tuple, loaded.select("file_id", "record_no").collect())) == sorted(map(tuple, ok.select("file_id", "record_no").collect()))
     bat, bowl = tables.batting(spark, root), tables.bowling(spark, root)
-    review = spark.read.parquet(write_reconciliation_review(bat, bowl, f"{out}/review"))
+    every = spark.read.parquet(write_reconciliation_review(bat, bowl, f"{out}/reconciled"))
+    assert rows_of(every.collect()) == rows_of(card_reconciliation(bat, bowl).collect())
+    review = read_result(spark, f"{out}/reconciled/review")
     want = card_reconciliation(bat, bowl).where(F.col("status") == "mismatch")
     assert rows_of(review.collect()) == rows_of(want.collect())
 
