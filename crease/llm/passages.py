@@ -27,6 +27,8 @@ BANDS, ROWS = 3, 2
 PARAGRAPH_WORDS, PASSAGE_WORDS, GAP_WORDS = 10, 25, 20
 #: Up to so many candidates are sent to the documents to fetch their shingles; beyond, shingles are shuffled to them.
 BROADCAST_ROWS = 1_000_000
+#: Words of the paragraphs in one part of a band; a task compares two parts at a time.
+CELL_WORDS = 250_000
 SENTENCE = re.compile(rb"[^.!?\n]+")
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -88,25 +90,61 @@ def contents(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(cut, "content bigint, shingles array<bigint>")
 
 
-def similar_contents(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between different contents that share a band and are similar enough.
+def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links (as indexes) that join all shingle sets of a group that are similar enough.
 
-    In each band, contents are held against the smallest and against the next
-    one, so the links of a group grow with its size and not with its square.
+    Walks from one set to all unvisited ones near it, so a group of near copies
+    gives one link a member and never all its pairs.
     """
-    keys = found.select("content", F.explode("bands").alias("band"))
+    sizes = np.array([len(s) for s in sets])
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    rest, left = np.arange(len(sets)), numbers  # ``left`` has the shingles of the unvisited ``rest``
+    shared, todo, links = np.zeros(len(numbers), dtype=bool), [], []
+    while len(rest):
+        at = todo.pop() if todo else int(rest[0])
+        mine = numbers[ends[at] - sizes[at] : ends[at]]
+        shared[mine] = True
+        common = np.add.reduceat(shared[left], np.cumsum(sizes[rest]) - sizes[rest], dtype=np.int64)
+        shared[mine] = False
+        near = common / (sizes[at] + sizes[rest] - common) >= SIMILARITY
+        if near.any():
+            found = [x for x in rest[near].tolist() if x != at]
+            links += [(at, x) for x in found]
+            todo += found
+            left, rest = left[np.repeat(~near, sizes[rest])], rest[~near]
+    return links
+
+
+def _in_cells(members: DataFrame, cell_words: int) -> DataFrame:
+    """``content``, ``words`` and ``cell``: the members of each band, dealt so that any two share a cell of bounded size."""
+    parts = F.least(F.count("*"), 1 + F.floor(F.sum("words") / cell_words)).cast("int")
+    crowded = materialize(members.groupBy("band").agg(parts.alias("parts")).where("parts > 1"))
+    rows = members.join(crowded, "band", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("content"), F.col("parts")).cast("int")
+    rows = rows.select("content", "words", "band", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return rows.select("content", "words", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
+
+
+def similar_contents(docs: DataFrame, found: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
+    """Links ``a``, ``b`` that join all different contents that share a band and are similar enough."""
+    keys = found.select("content", "words", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
-    members = materialize(keys.join(shared.select("band", "least"), "band").distinct())
-    after = F.lead("content").over(Window.partitionBy("band").orderBy("content"))
-    beside = members.select(F.col("content").alias("a"), after.alias("b"))
-    pairs = members.select(F.col("content").alias("a"), F.col("least").alias("b")).unionByName(beside)
-    pairs = materialize(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = materialize(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct())
+    members = materialize(keys.join(shared.select("band"), "band").groupBy("band", "content").agg(F.max("words").alias("words")))
+    wanted = materialize(members.select("content").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     sets = materialize(contents(docs).join(wanted, "content").dropDuplicates(["content"]))
-    one, other = (sets.select(F.col("content").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    similar = F.size(F.array_intersect("of_a", "of_b")) >= SIMILARITY * F.size(F.array_union("of_a", "of_b"))
-    return pairs.join(one, "a").join(other, "b").where(similar).select("a", "b")
+    cells = materialize(_in_cells(members, cell_words))
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, links = rows["content"].to_numpy(), []
+        for at in rows.groupby("cell").indices.values():
+            links += [(ids[at[a]], ids[at[b]]) for a, b in spanning_links([rows["shingles"].iat[i] for i in at])]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    packs = 1 + (cells.agg(F.sum("words")).first()[0] or 0) // cell_words
+    pack = F.pmod(F.xxhash64("cell"), F.lit(packs)).alias("pack")
+    return cells.join(sets, "content").select("cell", "content", "shingles").groupBy(pack).applyInPandas(search, "a bigint, b bigint")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+from crease.llm import passages
+from crease.llm.components import connected_components
 from crease.llm.passages import repeated_passages
 
 DOCS = "doc_id bigint, text string, words string"
@@ -23,3 +25,25 @@ def test_finds_planted_passages_only(spark):
     assert {r["doc_id"]: r["removed"] for r in got} == {24: False, 25: True, 26: True, 27: True, 28: False, 29: True}
     assert all(r["n_words"] >= 40 for r in got)
     assert repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_no_link_between_similar_paragraphs_is_lost(spark):
+    """Chains of changes, where the ends are unlike each other, against a comparison of all pairs."""
+    rng, texts = random.Random(4), []
+    for chain in range(6):
+        words = [f"c{chain}w{i}" for i in range(60)]
+        for _ in range(25):
+            words[rng.randrange(60)] = f"n{rng.randrange(10**6)}"
+            texts.append(" ".join(words) + ".")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = passages.paragraphs(docs).cache()
+    rows = {r["content"]: set(r["bands"]) for r in found.collect()}
+    sets = {r["content"]: set(r["shingles"]) for r in passages.contents(docs).collect()}
+    pairs = [
+        (a, b) for a in rows for b in rows if a < b and rows[a] & rows[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+    ]
+    want = {(r["node"], r["component"]) for r in connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
+    assert len(want) > 50
+    for cell_words in (200, passages.CELL_WORDS):  # bands in many parts, and in one
+        links = passages.similar_contents(docs, found, cell_words)
+        assert {(r["node"], r["component"]) for r in connected_components(links).collect()} == want
