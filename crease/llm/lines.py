@@ -38,8 +38,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """``at`` (document and line number) and ``words`` of every line that has a word."""
     rows = _keyed(docs).select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    rows = rows.select(F.struct("doc.*", "line_no").alias("at"), _words(F.col("line")).alias("words"))
-    return rows.where((F.size("words") > 1) | (F.col("words")[0] != ""))
+    rows = rows.where(F.btrim("line", F.lit(SPACE)) != "")  # on the words, this filter would make Spark split lines twice
+    return rows.select(F.struct("doc.*", "line_no").alias("at"), _words(F.col("line")).alias("words"))
 
 
 def _ends() -> Column:
