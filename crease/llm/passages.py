@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
@@ -29,6 +29,9 @@ PARAGRAPH_WORDS, PASSAGE_WORDS, GAP_WORDS = 10, 25, 20
 BROADCAST_ROWS = 1_000_000
 #: Words of the paragraphs in one part of a band; a task compares two parts at a time.
 CELL_WORDS = 250_000
+#: Repeated stretches that a task joins at a time.
+PACK_ROWS = 100_000
+PASSAGES = "doc_id bigint, first_word int, n_words int, component_id bigint, first_doc_id bigint, removed boolean"
 SENTENCE = re.compile(rb"[^.!?\n]+")
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -147,16 +150,55 @@ def similar_contents(docs: DataFrame, found: DataFrame, cell_words: int = CELL_W
     return cells.join(sets, "content").select("cell", "content", "shingles").groupBy(pack).applyInPandas(search, "a bigint, b bigint")
 
 
+def joined(covers: pd.DataFrame) -> pd.DataFrame:
+    """The passages that repeated stretches of words (``doc_id``, ``first``, ``words``, ``component_id``, ``first_doc_id``) make up.
+
+    Stretches with few words between them are joined, and what is joined must
+    have ``PASSAGE_WORDS``. It is then split where the first document changes,
+    so that a copy is never kept, or a first occurrence removed, for its
+    neighbour's sake. A word in several stretches goes with the one known from
+    the smallest document.
+    """
+    covers = covers.sort_values(["doc_id", "first", "words", "component_id"], ignore_index=True)
+    doc, first, words, origin = (covers[c].to_numpy() for c in ("doc_id", "first", "words", "first_doc_id"))
+    start = (np.cumsum(np.append(False, doc[1:] != doc[:-1])) << 40) + first  # documents far from each other on one line
+    reach = np.maximum.accumulate(start + words)
+    opens = np.append(True, start[1:] - reach[:-1] > GAP_WORDS)
+    run, begin = np.cumsum(opens) - 1, np.flatnonzero(opens)
+    length = reach[np.append(begin[1:], len(covers)) - 1] - start[begin]
+    length[length < PASSAGE_WORDS] = 0
+    place = (np.cumsum(length) - length)[run] + start - start[begin][run]  # of a stretch among the words of all runs
+    order = np.lexsort((-np.arange(len(covers)), -origin))
+    order = order[length[run[order]] > 0]
+    n = words[order].astype(np.int64)
+    of = np.full(length.sum(), -1)
+    of[np.repeat(place[order] - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(order, n)  # the last one stays
+    at = np.flatnonzero(of >= 0)
+    of = of[at]
+    starts = np.flatnonzero(np.append(True, (run[of[1:]] != run[of[:-1]]) | (origin[of[1:]] != origin[of[:-1]]))[: len(of)])
+    ends = np.append(starts[1:], len(of))[: len(starts)] - 1
+    lead = of[starts]
+    return pd.DataFrame({
+        "doc_id": doc[lead],
+        "first_word": first[lead] + at[starts] - place[lead],
+        "n_words": at[ends] - at[starts] + 1,
+        "component_id": covers["component_id"].to_numpy()[lead],
+        "first_doc_id": origin[lead],
+        "removed": doc[lead] != origin[lead],
+    })
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``PASSAGE_WORDS`` words or more that occur in several documents.
 
-    Reads ``doc_id`` and ``text``. Returns a row for each occurrence:
-    ``doc_id``, ``first_word`` and ``n_words`` (white-space words, counted from
-    0), ``component_id`` of its first paragraph's cluster, ``first_doc_id``
-    (the smallest id with that cluster) and ``removed``, false where the
-    document is that first one. Texts without long sentences, NULL and empty
-    ones give nothing, and neither do rows without a ``doc_id`` or repeats
-    inside one document alone.
+    Reads ``doc_id`` and ``text``. Returns a row for each occurrence, or for
+    each part of it that first occurs in another document: ``doc_id``,
+    ``first_word`` and ``n_words`` (white-space words, counted from 0),
+    ``component_id`` of its first paragraph's cluster, ``first_doc_id`` (the
+    smallest id with that cluster) and ``removed``, false where the document
+    is that first one. Texts without long sentences, NULL and empty ones give
+    nothing, and neither do rows without a ``doc_id`` or repeats inside one
+    document alone.
     """
     docs = docs.where("doc_id IS NOT NULL")
     found = materialize(paragraphs(docs))
@@ -168,15 +210,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copies = materialize(found.drop("bands").join(known, "content"))
     clusters = copies.groupBy("component_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
     copies = copies.join(clusters.where("first_doc_id < _last"), "component_id")
-    in_order = Window.partitionBy("doc_id").orderBy("first")
-    end = F.lag(F.col("first") + F.col("words")).over(in_order)
-    starts = F.coalesce(F.col("first") - end > GAP_WORDS, F.lit(True))
-    copies = copies.withColumn("starts", starts.cast("int")).withColumn("passage", F.sum("starts").over(in_order))
-    rows = copies.groupBy("doc_id", "passage").agg(
-        F.min("first").alias("first_word"),
-        (F.max(F.col("first") + F.col("words")) - F.min("first")).alias("n_words"),
-        F.min(F.struct("first", "component_id", "first_doc_id")).alias("of"),
-    )
-    rows = rows.where(F.col("n_words") >= PASSAGE_WORDS)
-    removed = F.col("doc_id") != F.col("of.first_doc_id")
-    return rows.select("doc_id", "first_word", "n_words", "of.component_id", "of.first_doc_id", removed.alias("removed"))
+    covers = materialize(copies.select("doc_id", "first", "words", "component_id", "first_doc_id"))
+    pack = F.pmod(F.xxhash64("doc_id"), F.lit(1 + covers.count() // PACK_ROWS)).alias("pack")
+    return covers.groupBy(pack).applyInPandas(joined, PASSAGES)

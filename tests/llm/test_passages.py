@@ -47,3 +47,12 @@ def test_no_link_between_similar_paragraphs_is_lost(spark):
     for cell_words in (200, passages.CELL_WORDS):  # bands in many parts, and in one
         links = passages.similar_contents(docs, found, cell_words)
         assert {(r["node"], r["component"]) for r in connected_components(links).collect()} == want
+
+
+def test_each_part_is_kept_by_its_first_document(spark):
+    """One shared sentence beside text that first occurs in a later document, before and after it."""
+    shared, new, own = (" ".join(f"{c}{i}" for i in range(n)) + "." for c, n in (("s", 12), ("n", 40), ("o", 40)))
+    texts = [f"{shared} {own}", f"{shared} {new}", f"{shared} {new}", f"{new} {shared}"]
+    got = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    parts = {(r["doc_id"], r["first_word"], r["n_words"], r["first_doc_id"], r["removed"]) for r in got}
+    assert parts == {(1, 0, 12, 0, True), (1, 12, 40, 1, False), (2, 0, 12, 0, True), (2, 12, 40, 1, True), (3, 0, 40, 1, True), (3, 40, 12, 0, True)}
