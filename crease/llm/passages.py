@@ -1,20 +1,27 @@
-"""Passages repeated across documents, by MinHash banding over paragraphs.
+"""Passages repeated across documents, by MinHash over paragraphs and over short windows of words.
 
 Passages are often copied into the middle of other text, so the paragraphs
 compared here are sentences of some length, wherever they stand. The MinHash
 signature of a paragraph is cut into bands tuned for high recall at the wanted
 similarity. Paragraphs that share a band are joined, verified by the exact
-Jaccard similarity of their word shingles, and clustered. Repeated paragraphs
-that follow each other in a document make up a passage.
+Jaccard similarity of their word shingles, and clustered.
+
+Sentences miss what is copied from the middle of one, or in short ones. So each
+window of ``2 * RUN - 1`` words also names the least hash of its runs of ``RUN``
+words, whatever the punctuation or the text around it: equal windows name the
+same run. From the runs that several documents name, a copy is followed word by
+word to both its ends. Repeated paragraphs and runs that follow each other in a
+document make up a passage.
 """
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
@@ -32,25 +39,71 @@ CELL_WORDS = 250_000
 #: Repeated stretches that a task joins at a time.
 PACK_ROWS = 100_000
 PASSAGES = "doc_id bigint, first_word int, n_words int, component_id bigint, first_doc_id bigint, removed boolean"
-SENTENCE = re.compile(rb"[^.!?\n]+")
+#: Words of a run. Copies of ``2 * RUN - 1`` words or more are found wherever they are cut; shorter ones only as paragraphs.
+RUN = 12
+STOPS, CLOSERS = b".!?", b"\"')]"
+MAY_END = np.isin(np.arange(256), list(STOPS + CLOSERS))
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def text_words(text: str | None) -> tuple[np.ndarray, list[int]]:
+    """The hashes of a text's white-space words, without the stops that end a sentence, and where its sentences end."""
+    lines = [line.split() for line in (text or "").lower().encode().split(b"\n")]
+    words = list(chain.from_iterable(lines))
+    ends = set(np.cumsum([len(line) for line in lines]).tolist())
+    last = np.fromiter(map(itemgetter(-1), words), dtype=np.uint8, count=len(words))
+    for i in np.flatnonzero(MAY_END[last]).tolist():
+        closed = words[i].rstrip(CLOSERS)
+        if closed.endswith((b".", b"!", b"?")):
+            words[i] = closed.rstrip(STOPS)
+            ends.add(i + 1)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words)), sorted(ends)
+
+
 def paragraph_shingles(text: str | None) -> list[tuple[int, int, np.ndarray]]:
     """First word, words and shingle hashes of every paragraph of a text."""
+    every, ends = text_words(text)
     found, first = [], 0
-    for sentence in SENTENCE.findall((text or "").lower().encode()):
-        words = sentence.split()
-        if len(words) >= PARAGRAPH_WORDS:
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-            shingles = hashes[: len(words) - SHINGLE + 1].copy()
+    for end in ends:
+        if end - first >= PARAGRAPH_WORDS:
+            hashes = every[first:end]
+            shingles = hashes[: len(hashes) - SHINGLE + 1].copy()
             for i in range(1, SHINGLE):
                 shingles = (shingles ^ shingles >> np.uint64(29)) * FACTORS[0] + hashes[i : i + len(shingles)]
-            found.append((first, len(words), shingles))
-        first += len(words)
+            found.append((first, end - first, shingles))
+        first = end
     return found
 
 
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    """The hash of the ``RUN`` words from each word on."""
+    if len(words) < RUN:
+        return words[:0]
+    found = words[: len(words) - RUN + 1].copy()
+    for i in range(1, RUN):
+        found = (found ^ found >> np.uint64(29)) * FACTORS[0] + words[i : i + len(found)]
+    found = (found ^ found >> np.uint64(31)) * FACTORS[1]
+    return found ^ found >> np.uint64(32)
+
+
+def named_runs(runs: np.ndarray) -> np.ndarray:
+    """Where the runs stand that are the least of ``RUN`` neighbours."""
+    if len(runs) < RUN:
+        return np.zeros(0, dtype=np.int64)
+    outside = np.zeros(RUN - 1, dtype=np.uint64)
+    least = _over_windows(runs, np.minimum)
+    return np.flatnonzero(_over_windows(np.concatenate([outside, least, outside]), np.maximum) == runs)
+
+
+def _over_windows(x: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each ``RUN`` neighbours of ``x``, by windows that double in width."""
+    width = 1
+    while width < RUN:
+        step = min(width, RUN - width)
+        x, width = pick(x[:-step], x[step:]), width + step
+    return x
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -150,8 +203,71 @@ def similar_contents(docs: DataFrame, found: DataFrame, cell_words: int = CELL_W
     return cells.join(sets, "content").select("cell", "content", "shingles").groupBy(pack).applyInPandas(search, "a bigint, b bigint")
 
 
+def _runs(docs: DataFrame, choose: Callable[..., np.ndarray], *given: str) -> DataFrame:
+    """``doc_id``, ``first`` and ``run`` (a hash) of the runs that ``choose`` finds by a text's runs and its ``given`` column."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            firsts, found = [], []
+            for text, *more in zip(rows["text"], *(rows[c] for c in given)):
+                runs = run_hashes(text_words(text)[0])
+                firsts.append(choose(runs, *more))
+                found.append(runs[firsts[-1]])
+            if firsts:
+                ids = np.repeat(rows["doc_id"].to_numpy(), [len(x) for x in firsts])
+                yield pd.DataFrame({"doc_id": ids, "first": np.concatenate(firsts), "run": _signed(np.concatenate(found))})
+
+    return docs.select("doc_id", "text", *given).mapInPandas(cut, "doc_id bigint, first int, run bigint")
+
+
+def _runs_around(runs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """All places up to the next one that a copy would have to name."""
+    near = np.unique(np.asarray(places, dtype=np.int64)[:, None] + np.arange(1 - RUN, RUN))
+    return near[(near >= 0) & (near < len(runs))]
+
+
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _in_several(runs: DataFrame) -> DataFrame:
+    """The runs that several documents hold, with the first of these."""
+    origins = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+    return runs.join(_sent_if_few(origins.where("first_doc_id < _last").drop("_last")), "run")
+
+
+def copied_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``first``, ``run`` and ``first_doc_id`` of runs that cover all copies of ``2 * RUN - 1`` words or more.
+
+    Named runs stand at most ``RUN`` words apart, so a copy is covered between
+    its first and last one. Where no other follows, its end is near: there
+    every run is compared, in all documents that hold the last one.
+    """
+    named = materialize(_in_several(materialize(_runs(docs, named_runs))))
+    in_order = Window.partitionBy("doc_id").orderBy("first")
+    apart = [F.col("first") - F.lag("first").over(in_order), F.lead("first").over(in_order) - F.col("first")]
+    last = named.select("run", F.greatest(*[F.coalesce(x, F.lit(RUN + 1)) for x in apart]).alias("apart")).where(F.col("apart") > RUN)
+    places = named.join(_sent_if_few(last.select("run").distinct()), "run", "left_semi").groupBy("doc_id").agg(F.collect_list("first").alias("places"))
+    ends = _in_several(materialize(_runs(docs.join(_sent_if_few(places), "doc_id"), _runs_around, "places")))
+    return named.unionByName(ends)
+
+
+def _long_enough(covers: pd.DataFrame) -> pd.DataFrame:
+    """``covers`` (in order) without the runs that don't add up to ``2 * RUN - 1`` words."""
+    runs = covers[~covers["paragraph"]]
+    doc, first = runs["doc_id"].to_numpy(), runs["first"].to_numpy()
+    opens = np.append(True, (doc[1:] != doc[:-1]) | (first[1:] - first[:-1] > RUN))[: len(runs)]
+    begin = np.flatnonzero(opens)
+    span = first[np.append(begin[1:], len(runs))[: len(begin)] - 1] - first[begin] + RUN
+    return covers.drop(index=runs.index[(span < 2 * RUN - 1)[np.cumsum(opens) - 1]]).reset_index(drop=True)
+
+
 def joined(covers: pd.DataFrame) -> pd.DataFrame:
-    """The passages that repeated stretches of words (``doc_id``, ``first``, ``words``, ``component_id``, ``first_doc_id``) make up.
+    """The passages that repeated stretches of words make up.
+
+    Reads ``doc_id``, ``first``, ``words``, ``component_id``, ``first_doc_id``
+    and ``paragraph``, false for a run.
 
     Stretches with few words between them are joined, and what is joined must
     have ``PASSAGE_WORDS``. It is then split where the first document changes,
@@ -160,6 +276,10 @@ def joined(covers: pd.DataFrame) -> pd.DataFrame:
     the smallest document.
     """
     covers = covers.sort_values(["doc_id", "first", "words", "component_id"], ignore_index=True)
+    covers = _long_enough(covers)
+    if covers.empty:
+        return pd.DataFrame(columns=[c.split()[0] for c in PASSAGES.split(", ")])
+    paragraph, component = covers["paragraph"].to_numpy(), covers["component_id"].to_numpy()
     doc, first, words, origin = (covers[c].to_numpy() for c in ("doc_id", "first", "words", "first_doc_id"))
     start = (np.cumsum(np.append(False, doc[1:] != doc[:-1])) << 40) + first  # documents far from each other on one line
     reach = np.maximum.accumulate(start + words)
@@ -168,7 +288,7 @@ def joined(covers: pd.DataFrame) -> pd.DataFrame:
     length = reach[np.append(begin[1:], len(covers)) - 1] - start[begin]
     length[length < PASSAGE_WORDS] = 0
     place = (np.cumsum(length) - length)[run] + start - start[begin][run]  # of a stretch among the words of all runs
-    order = np.lexsort((-np.arange(len(covers)), -origin))
+    order = np.lexsort((-np.arange(len(covers)), paragraph, -origin))
     order = order[length[run[order]] > 0]
     n = words[order].astype(np.int64)
     of = np.full(length.sum(), -1)
@@ -178,11 +298,14 @@ def joined(covers: pd.DataFrame) -> pd.DataFrame:
     starts = np.flatnonzero(np.append(True, (run[of[1:]] != run[of[:-1]]) | (origin[of[1:]] != origin[of[:-1]]))[: len(of)])
     ends = np.append(starts[1:], len(of))[: len(starts)] - 1
     lead = of[starts]
+    whole = np.append(np.flatnonzero(paragraph[of]), len(of))
+    whole = whole[np.searchsorted(whole, starts)]  # the first word of a paragraph from each start on
+    named = np.where(whole <= ends, np.append(of, 0)[whole], lead)
     return pd.DataFrame({
         "doc_id": doc[lead],
         "first_word": first[lead] + at[starts] - place[lead],
         "n_words": at[ends] - at[starts] + 1,
-        "component_id": covers["component_id"].to_numpy()[lead],
+        "component_id": component[named],
         "first_doc_id": origin[lead],
         "removed": doc[lead] != origin[lead],
     })
@@ -194,11 +317,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``. Returns a row for each occurrence, or for
     each part of it that first occurs in another document: ``doc_id``,
     ``first_word`` and ``n_words`` (white-space words, counted from 0),
-    ``component_id`` of its first paragraph's cluster, ``first_doc_id`` (the
-    smallest id with that cluster) and ``removed``, false where the document
-    is that first one. Texts without long sentences, NULL and empty ones give
-    nothing, and neither do rows without a ``doc_id`` or repeats inside one
-    document alone.
+    ``component_id`` of its first paragraph's cluster (of its first words where
+    it holds no paragraph), ``first_doc_id`` (the smallest id that has it) and
+    ``removed``, false where the document is that first one. NULL and empty
+    texts give nothing, and neither do rows without a ``doc_id`` or repeats
+    inside one document alone.
     """
     docs = docs.where("doc_id IS NOT NULL")
     found = materialize(paragraphs(docs))
@@ -210,6 +333,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copies = materialize(found.drop("bands").join(known, "content"))
     clusters = copies.groupBy("component_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
     copies = copies.join(clusters.where("first_doc_id < _last"), "component_id")
-    covers = materialize(copies.select("doc_id", "first", "words", "component_id", "first_doc_id"))
+    copies = copies.select("doc_id", "first", "words", "component_id", "first_doc_id", F.lit(True).alias("paragraph"))
+    runs = copied_runs(docs).select("doc_id", "first", F.lit(RUN).alias("words"), F.col("run").alias("component_id"), "first_doc_id", F.lit(False).alias("paragraph"))
+    covers = materialize(copies.unionByName(runs))
     pack = F.pmod(F.xxhash64("doc_id"), F.lit(1 + covers.count() // PACK_ROWS)).alias("pack")
     return covers.groupBy(pack).applyInPandas(joined, PASSAGES)

@@ -56,3 +56,21 @@ def test_each_part_is_kept_by_its_first_document(spark):
     got = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     parts = {(r["doc_id"], r["first_word"], r["n_words"], r["first_doc_id"], r["removed"]) for r in got}
     assert parts == {(1, 0, 12, 0, True), (1, 12, 40, 1, False), (2, 0, 12, 0, True), (2, 12, 40, 1, True), (3, 0, 40, 1, True), (3, 40, 12, 0, True)}
+
+
+def test_finds_passages_to_the_word_wherever_they_are_cut(spark):
+    """Copies without long sentences, or from the middle of one, each in two documents with other text around."""
+    rng, texts, want = random.Random(5), [], set()
+
+    def prose(n, sentence):
+        return [f"w{rng.randrange(10**9)}" + ("." if i % sentence == sentence - 1 else "") for i in range(n)]
+
+    for i in range(120):
+        sentence = (6, 10**9)[i % 2]
+        passage = prose(25 + i % 40, sentence)
+        for doc in (2 * i, 2 * i + 1):
+            before = prose(rng.randrange(40, 90), sentence)
+            texts.append(" ".join(before + passage + prose(rng.randrange(40, 90), sentence)))
+            want.add((doc, len(before), len(passage), 2 * i, doc > 2 * i))
+    got = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["first_word"], r["n_words"], r["first_doc_id"], r["removed"]) for r in got} == want
