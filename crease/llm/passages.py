@@ -28,8 +28,8 @@ from crease.llm.components import connected_components
 from crease.storage import materialize
 
 SHINGLE, SIMILARITY = 5, 0.8
-#: Bands of two hashes: of pairs just similar enough 1 - (1 - 0.8 ** 2) ** 3 = 95 % share one, of equal ones all.
-BANDS, ROWS = 3, 2
+#: Bands of two hashes: of pairs just similar enough 1 - (1 - 0.8 ** 2) ** 6 = 99.8 % share one, of equal ones all.
+BANDS, ROWS = 6, 2
 #: Least words of a paragraph and of a passage, and most words between two paragraphs of a passage.
 PARAGRAPH_WORDS, PASSAGE_WORDS, GAP_WORDS = 10, 25, 20
 #: Up to so many candidates are sent to the documents to fetch their shingles; beyond, shingles are shuffled to them.

@@ -74,3 +74,14 @@ def test_finds_passages_to_the_word_wherever_they_are_cut(spark):
             want.add((doc, len(before), len(passage), 2 * i, doc > 2 * i))
     got = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     assert {(r["doc_id"], r["first_word"], r["n_words"], r["first_doc_id"], r["removed"]) for r in got} == want
+
+
+def test_paragraphs_just_similar_enough_share_a_band(spark):
+    """One word of 49 changed leaves 40 of 50 shingles in common."""
+    texts = []
+    for i in range(1000):
+        words = [f"p{i}w{j}" for j in range(49)]
+        texts += [" ".join(words), " ".join([*words[:24], "other", *words[25:]])]
+    found = passages.paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    bands = {r["doc_id"]: set(r["bands"]) for r in found}
+    assert sum(not bands[i] & bands[i + 1] for i in range(0, 2000, 2)) <= 10
