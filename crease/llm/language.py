@@ -57,16 +57,15 @@ def _log_frequencies(counts: DataFrame, languages: list[str], size: int) -> tupl
 def train(docs: DataFrame, docs_per_language: int = 2000, size: int = 50_000, seed: int = 0) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``; rows where either is NULL are left out.
 
-    Fits on a seeded sample of at most ``docs_per_language`` texts for each
-    language, and keeps the ``size`` most frequent words and n-grams of it, so
+    Fits on a seeded sample of at most ``docs_per_language`` different texts for
+    each language, and keeps the ``size`` most frequent words and n-grams of it, so
     the model has a fixed size. Without usable rows it knows no language.
     """
-    docs = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    shares = docs.groupBy("lang").count()
-    draw = F.xxhash64(F.lit(seed), "text")
-    part = F.pmod(draw, F.lit(1_000_000)) * F.col("count") < 2_000_000 * docs_per_language  # about twice as many as wanted
-    order = Window.partitionBy("lang").orderBy(draw)
-    drawn = docs.join(F.broadcast(shares), "lang").where(part).withColumn("place", F.row_number().over(order))
+    docs = docs.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw")).where("lang IS NOT NULL AND text IS NOT NULL")
+    shares = docs.select("lang", "draw").distinct().groupBy("lang").count()
+    part = F.pmod("draw", F.lit(1_000_000)) * F.col("count") < 2_000_000 * docs_per_language  # about twice as many as wanted
+    order = Window.partitionBy("lang").orderBy("draw")
+    drawn = docs.join(F.broadcast(shares), "lang").where(part).dropDuplicates(["lang", "draw"]).withColumn("place", F.row_number().over(order))
     words = drawn.where(F.col("place") <= docs_per_language).select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term")
     )

@@ -31,3 +31,10 @@ def test_no_training_rows(spark):
     model = language.train(spark.createDataFrame([], "lang string, text string"))
     assert model.languages == []
     assert spark.range(1).select(language.identify(F.lit("text"), model)["lang"]).first()[0] == "und"
+
+
+def test_copies_of_a_text_take_one_place_in_training(spark):
+    texts = ["copied"] * 30 + [f"other{chr(97 + i)}" for i in range(10)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    for seed in range(4):
+        assert len(language.train(docs, docs_per_language=10, seed=seed).words) == 10
