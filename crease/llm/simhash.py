@@ -194,9 +194,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat a ``doc_id`` one stays, and so does one row with a NULL id.
+    Rows are told apart by ``doc_id`` and text, so different texts that share
+    an id, or have none, are judged each by its own group. A row without an id
+    stays only if its group has no row with one.
     """
-    key = lambda name: F.coalesce(name, F.lit(-(1 << 63))).alias("_group_key")  # NULL needs a value to join on
-    first = near_duplicates(docs, shingle_words, max_bits).select(key("component_id")).distinct()
-    kept = docs.select("*", key("doc_id")).join(first, "_group_key", "left_semi")
-    return kept.dropDuplicates(["_group_key"]).drop("_group_key")
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("content"))
+    first = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    first = first.select(F.col("component_id").alias("_row_key")).distinct()
+    kept = docs.withColumn("_row_key", key).join(first, "_row_key", "left_semi")
+    return kept.dropDuplicates(["_row_key"]).drop("_row_key")
