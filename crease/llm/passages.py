@@ -63,14 +63,13 @@ def text_words(text: str | None) -> tuple[np.ndarray, list[int]]:
 def paragraph_shingles(text: str | None) -> list[tuple[int, int, np.ndarray]]:
     """First word, words and shingle hashes of every paragraph of a text."""
     every, ends = text_words(text)
+    shingles = every[: max(0, len(every) - SHINGLE + 1)].copy()
+    for i in range(1, SHINGLE):
+        shingles = (shingles ^ shingles >> np.uint64(29)) * FACTORS[0] + every[i : i + len(shingles)]
     found, first = [], 0
     for end in ends:
         if end - first >= PARAGRAPH_WORDS:
-            hashes = every[first:end]
-            shingles = hashes[: len(hashes) - SHINGLE + 1].copy()
-            for i in range(1, SHINGLE):
-                shingles = (shingles ^ shingles >> np.uint64(29)) * FACTORS[0] + hashes[i : i + len(shingles)]
-            found.append((first, end - first, shingles))
+            found.append((first, end - first, shingles[first : end - SHINGLE + 1]))
         first = end
     return found
 
@@ -133,14 +132,14 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def contents(docs: DataFrame) -> DataFrame:
-    """``content`` and the set of ``shingles`` of every paragraph."""
+    """``content`` and the ``shingles`` of every paragraph."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [s for text in rows["text"] for _, _, s in paragraph_shingles(text)]
             yield pd.DataFrame({
                 "content": [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in found],
-                "shingles": [_signed(np.unique(s)) for s in found],
+                "shingles": [_signed(s) for s in found],
             })
 
     return docs.select("text").mapInPandas(cut, "content bigint, shingles array<bigint>")
@@ -189,7 +188,8 @@ def similar_contents(docs: DataFrame, found: DataFrame, cell_words: int = CELL_W
     members = materialize(keys.join(shared.select("band"), "band").groupBy("band", "content").agg(F.max("words").alias("words")))
     wanted = materialize(members.select("content").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    sets = materialize(contents(docs).join(wanted, "content").dropDuplicates(["content"]))
+    sets = contents(docs).join(wanted, "content").dropDuplicates(["content"])
+    sets = materialize(sets.select("content", F.array_distinct("shingles").alias("shingles")))
     cells = materialize(_in_cells(members, cell_words))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
