@@ -1,10 +1,14 @@
 """The operators of this package over the tables of a folder, with production parameters."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontaminate, fertility, language, lines, mixing, passages, simhash, toxicity
-from crease.storage import materialize
+from crease.llm import (
+    decontaminate, fertility, interactions, language, lines, mixing, passages, simhash, tokenfiles, toxicity, vectorcodes,
+)
+from crease.storage import job_dir, materialize
 
 #: Relative weights of the sources in the mix, in turn by their order.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -75,3 +79,20 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def passages_across_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence of a passage that several documents hold, with the document that keeps it."""
     return passages.repeated_passages(table(spark, root, "documents"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in files of all documents' token ids, and the checksum of its ids there."""
+    path = job_dir(spark, "tokens", uuid.uuid4().hex)
+    tokenfiles.write_tokens(table(spark, root, "documents"), path)
+    return tokenfiles.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code, and what is lost by it."""
+    return vectorcodes.vector_codes(table(spark, root, "embeddings"))
+
+
+def overlapping_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of the filters."""
+    return interactions.filter_interactions(table(spark, root, "documents"), table(spark, root, "labels"))
