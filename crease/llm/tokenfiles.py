@@ -2,8 +2,8 @@
 
 ``write_tokens`` makes a folder of three Parquet tables:
 
-* ``blocks``: the documents in ascending order of their ids, some megabytes
-  to a row. ``data`` joins one zstandard frame per document, which holds its
+* ``blocks``: the documents in ascending order of their ids, some
+  64 KB to a row. ``data`` joins one zstandard frame per document, which holds its
   token ids as little-endian unsigned 32-bit integers. ``doc_ids``,
   ``offsets`` (of the frames, and the end of the last) and ``starts`` (ids
   before each document in this file) are the index, ``first`` and ``last``
@@ -28,9 +28,9 @@ from tokenizers import Tokenizer
 
 #: The id after each document's last token.
 END = 2
-#: Compressed bytes in a block, about.
-BLOCK_BYTES = 1 << 22
-#: The dictionary helps short documents, so it is trained on some of at most this many characters.
+#: Compressed bytes in a block, about. To get at a document, its whole block is read.
+BLOCK_BYTES = 1 << 16
+#: The dictionary is trained on a draw of documents, without those of more characters: it helps short ones.
 SAMPLE_DOCS, SAMPLE_CHARS = 1000, 10_000
 DICTIONARY_BYTES = 1 << 16
 #: Words whose ids a process keeps at hand.
@@ -69,8 +69,11 @@ def encoder(tokenizer: str) -> Encoder:
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary of the ids of some short documents; empty if there are too few to learn from."""
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text").distinct()
-    rows = short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS).collect()
+    draw = F.xxhash64("doc_id")
+    drawn = docs.where("doc_id IS NOT NULL").select(draw.alias("draw")).orderBy("draw").limit(SAMPLE_DOCS)
+    last = drawn.agg(F.max("draw")).first()[0]
+    short = docs.where((draw <= F.lit(last)) & F.length("text").between(1, SAMPLE_CHARS))
+    rows = short.limit(SAMPLE_DOCS).collect()  # the limit matters only where many rows share an id
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [encoder(tokenizer).encode(r.text) for r in rows]).as_bytes()
     except zstandard.ZstdError:
