@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.plans import feeds, notebook, quality
+from crease.plans.standings import contradictions
 from crease.schemas import CARD_FIELDS, CARD_SCHEMAS, struct_of
 from crease.sinks import new_attempt, read_folder, read_result, snapshot_data, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
-from crease.sources.csv_cards import AS_WRITTEN, scan_batting_card, scan_bowling_card, scan_standings_table
+from crease.sources.csv_cards import (
+    AS_WRITTEN, PUBLISHED_STANDINGS_FIELDS, published_standings, scan_any_standings, scan_batting_card, scan_bowling_card, standings_files_by_layout,
+)
 from crease.storage import materialize
 
 
@@ -203,16 +206,31 @@ def write_clean_batting(bat: DataFrame, out: str) -> str:
 def import_csv(spark: SparkSession, batting, bowling, standings, out: str) -> str:
     """Turn batting, bowling and standings CSV files into the tables that the analyses read.
 
-    Each path is a file, a folder or a list of them. Returns the new folder
-    under ``out`` that holds the tables.
+    Each path is a file, a folder or a list of them; standings may be in the
+    published layout or the table's own. Returns the new folder under ``out`` that holds the tables.
     """
     root = new_attempt(out)
     scan_batting_card(spark, batting, **AS_WRITTEN).write.parquet(f"{root}/batting_card.parquet")
     scan_bowling_card(spark, bowling, **AS_WRITTEN).write.parquet(f"{root}/bowling_card.parquet")
-    scan_standings_table(spark, standings, **AS_WRITTEN).write.parquet(f"{root}/standings.parquet")
+    scan_any_standings(spark, standings).write.parquet(f"{root}/standings.parquet")
     return root
 
 
+def import_published_standings(spark: SparkSession, paths, out: str) -> DataFrame:
+    """Import league tables from published files and check them against their own figures.
+
+    Writes the standings table to ``out``/standings (files in the table's own
+    layout are accepted and go there too), and rows that contradict
+    themselves to ``out``/contradictions. Returns the published rows, each once.
+    """
+    write_result(scan_any_standings(spark, paths), f"{out}/standings")
+    files, _ = standings_files_by_layout(spark, paths)
+    published = published_standings(spark, files, **AS_WRITTEN) if files else spark.createDataFrame([], struct_of(PUBLISHED_STANDINGS_FIELDS))
+    published = spark.read.parquet(write_result(published, f"{out}/published"))
+    write_result(contradictions(published), f"{out}/contradictions")
+    return published
+
+
 def write_scorecards(balls: DataFrame, out: str) -> str:
     """Write both scorecards of every match in a ball-by-ball record; returns the batting card's folder."""
     from crease.plans.balls import batting_scorecard, bowling_scorecard

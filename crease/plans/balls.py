@@ -13,8 +13,8 @@ BALL_KEY = ["match_id", "innings_id", "over_no", "ball_no"]
 
 
 def bowled(balls: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of every ball beside its place, each ball once."""
-    return balls.select(*BALL_KEY, *columns).distinct()
+    """``columns`` of every ball beside its place; rows that repeat whole count once."""
+    return balls.distinct().select(*BALL_KEY, *columns)
 
 
 def is_legal() -> Column:

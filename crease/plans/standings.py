@@ -82,6 +82,26 @@ def standings_ranked(st: DataFrame) -> DataFrame:
     return rank_in_season(table)
 
 
+def contradictions(published: DataFrame) -> DataFrame:
+    """Published rows whose own figures don't give their matches, points or net run rate.
+
+    ``reasons`` names what differs and ``right_matchesplayed``,
+    ``right_matchpoints`` and ``right_nrr`` are what follows from the row's
+    results, runs and overs. What can't be worked out contradicts nothing.
+    """
+    rf, bf = parse_runs_balls("for")
+    ra, ba = parse_runs_balls("against")
+    right = {
+        "matchesplayed": F.col("matcheswon") + F.col("matcheslost") + F.col("noresult"),
+        "matchpoints": F.col("matcheswon") * 2 + F.col("noresult"),
+        "nrr": net_run_rate(rf, bf, ra, ba),
+    }
+    rows = published.withColumns({f"right_{c}": value for c, value in right.items()})
+    differs = lambda c: F.coalesce(F.abs(F.coalesce(c, F.lit(float("inf"))) - F.col(f"right_{c}")) >= 0.0005, F.lit(False))
+    reasons = F.array_compact(F.array(*[F.when(differs(c), c) for c in right]))
+    return rows.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+
+
 def standings_from_cards(bat: DataFrame) -> DataFrame:
     """Each season's league table rebuilt from the batting cards.
 

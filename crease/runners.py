@@ -360,6 +360,10 @@ def innings_totals(spark: SparkSession, root: str) -> DataFrame:
     return matches.innings_totals(_bat(spark, root))
 
 
+def innings_share(spark: SparkSession, root: str) -> DataFrame:
+    return matches.innings_share(_bat(spark, root))
+
+
 def batter_vs_opponent(spark: SparkSession, root: str) -> DataFrame:
     return matches.batter_vs_opponent(_bat(spark, root))
 

@@ -7,7 +7,10 @@ breaks and doubled quotes inside one record, at the cost of reading each
 file in one task.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.schemas import BATTING_SCHEMA, BOWLING_SCHEMA, STANDINGS_FIELDS, STANDINGS_SCHEMA, struct_of
@@ -46,16 +49,48 @@ def scan_bowling_card(spark: SparkSession, paths, **options) -> DataFrame:
     return _scan(spark, BOWLING_SCHEMA, paths, options)
 
 
+def published_standings(spark: SparkSession, paths, **options) -> DataFrame:
+    """Published standings files with all their twelve columns, identical rows collapsed and empty text as NULL."""
+    raw = _scan(spark, struct_of(PUBLISHED_STANDINGS_FIELDS), paths, options)
+    text = [n for n, t in PUBLISHED_STANDINGS_FIELDS if t == T.StringType()]
+    return raw.withColumns({n: F.nullif(F.col(n), F.lit("")) for n in text}).distinct()
+
+
 def scan_standings(spark: SparkSession, paths, **options) -> DataFrame:
     """Published standings files as one standings table, identical rows collapsed.
 
     The published rank, points, matches played and net run rate are dropped:
     they are recomputed from the results and figures.
     """
-    raw = _scan(spark, struct_of(PUBLISHED_STANDINGS_FIELDS), paths, options)
-    return raw.select(*[n for n, _ in STANDINGS_FIELDS]).distinct()
+    return published_standings(spark, paths, **options).select(*[n for n, _ in STANDINGS_FIELDS]).distinct()
 
 
 def scan_standings_table(spark: SparkSession, paths, **options) -> DataFrame:
     """Standings files with the standings table's own eight columns, identical rows collapsed."""
     return _scan(spark, STANDINGS_SCHEMA, paths, options).distinct()
+
+
+def standings_files_by_layout(spark: SparkSession, paths) -> tuple[list[str], list[str]]:
+    """The files under ``paths`` in the published layout and those in the table's own, told by their header's length.
+
+    Files without any line are left out; any other layout raises ValueError.
+    """
+    files = [unquote(f) for f in spark.read.text(paths).inputFiles()]
+    found = {len(PUBLISHED_STANDINGS_FIELDS): [], len(STANDINGS_FIELDS): [], 0: []}
+    for file in files:  # one for each season or download, so a few at most
+        width = len(spark.read.options(header=True, **AS_WRITTEN).csv(file).columns)
+        if width not in found:
+            raise ValueError(f"{file} has {width} columns; standings have {len(STANDINGS_FIELDS)}, or {len(PUBLISHED_STANDINGS_FIELDS)} as published")
+        found[width].append(file)
+    return found[len(PUBLISHED_STANDINGS_FIELDS)], found[len(STANDINGS_FIELDS)]
+
+
+def scan_any_standings(spark: SparkSession, paths) -> DataFrame:
+    """Standings files in either layout as one standings table, identical rows collapsed."""
+    published, own = standings_files_by_layout(spark, paths)
+    rows = spark.createDataFrame([], STANDINGS_SCHEMA)
+    if published:
+        rows = rows.unionByName(scan_standings(spark, published, **AS_WRITTEN))
+    if own:
+        rows = rows.unionByName(scan_standings_table(spark, own, **AS_WRITTEN))
+    return rows.distinct()
