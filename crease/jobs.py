@@ -7,12 +7,14 @@ complete attempt, nothing is appended or deleted, and table snapshots are
 skipped once complete.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.plans import feeds, notebook, quality
-from crease.plans.standings import contradictions
+from crease.functions.columns import to_int
+from crease.plans import feeds, matches, notebook, players, quality, standings
 from crease.schemas import CARD_FIELDS, CARD_SCHEMAS, struct_of
 from crease.sinks import new_attempt, read_folder, read_result, snapshot_data, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
@@ -125,6 +127,56 @@ def upsert_card_table(spark: SparkSession, table_root: str, files: DataFrame, ca
     return write_snapshot(clustered(merged), table_root, fingerprint, CARD_PARTITION)
 
 
+#: What a refresh republishes, for each season that its deliveries touch.
+REFRESHED = {
+    "player_season_batting": lambda bat, bowl: players.player_season_batting(bat),
+    "player_season_bowling": lambda bat, bowl: players.player_season_bowling(bowl),
+    "standings_from_cards": lambda bat, bowl: standings.standings_from_cards(bat),
+}
+
+
+def refresh_cards(spark: SparkSession, root: str, files: DataFrame, bat: DataFrame | None = None, bowl: DataFrame | None = None) -> DataFrame:
+    """Merge delivered files into both card tables under ``root`` and republish the seasons they touch.
+
+    Bad files and records go to ``root``/checks/quarantine with their reason.
+    The tables are kept as by ``upsert_card_table`` in ``root``/batting_card
+    and ``root``/bowling_card; before the first refresh they are ``bat`` and
+    ``bowl``. Each result of ``REFRESHED`` is written to
+    ``root``/<result>/season-<season> for touched seasons alone, so the
+    others stay as they are. Returns how the result of every match in the batting files changed:
+    ``new``, ``changed`` or ``same``, with the winner and both innings'
+    runs before and after. A repeated run finds all of them the same.
+    """
+    validate_files(files, f"{root}/checks")
+    before, after, touched = {}, {}, []
+    for card, seed in (("batting", bat), ("bowling", bowl)):
+        table = f"{root}/{card}_card"
+        done = snapshots(spark, table)
+        before[card] = read_card_table(spark, snapshot_data(spark, table, done[-1]), CARD_SCHEMAS[card]) if done else seed
+        after[card] = read_card_table(spark, upsert_card_table(spark, table, files, card, seed), CARD_SCHEMAS[card])
+        delivered = materialize(feeds.delivered_records(files, card).select("match_id").distinct())
+        for rows in (before[card], after[card]):
+            touched.append(rows.join(delivered, "match_id", "left_semi").select(to_int("season").alias("season")))
+        if card == "batting":
+            played = delivered
+    seasons = reduce(DataFrame.union, touched).where("season IS NOT NULL").distinct().collect()
+    for name, analysis in REFRESHED.items():
+        result = analysis(after["batting"], after["bowling"])
+        for (season,) in sorted(seasons):
+            write_result(result.where(F.col("season") == season), f"{root}/{name}/season-{season}")
+
+    report = played.join(before["batting"].select("match_id", F.lit(True).alias("known")).distinct(), "match_id", "left")
+    total = F.coalesce("first_runs", F.lit(0)) + F.coalesce("second_runs", F.lit(0))
+    for when, cards in (("old", before), ("new", after)):
+        results = matches.match_results(cards["batting"].join(played, "match_id", "left_semi"))
+        columns = [F.col("winner").alias(f"{when}_winner"), total.alias(f"{when}_total")]
+        report = report.join(results.select("match_id", *columns, *(["season"] if when == "new" else [])), "match_id", "left")
+    same = F.col("old_winner").eqNullSafe(F.col("new_winner")) & F.col("old_total").eqNullSafe(F.col("new_total"))
+    status = F.when(F.col("known").isNull(), "new").when(same, "same").otherwise("changed")
+    report = report.select("match_id", "season", "old_winner", "new_winner", "old_total", "new_total", status.alias("status"))
+    return spark.read.parquet(write_result(report, f"{root}/changes"))
+
+
 def write_reconciliation_review(bat: DataFrame, bowl: DataFrame, out: str) -> str:
     """Write every innings' reconciliation to ``out``/all and those that don't reconcile to ``out``/review.
 
@@ -191,9 +243,7 @@ def run_season_analysis(bat: DataFrame, bowl: DataFrame, season: int, out: str,
 
 def write_standings(standings_files: DataFrame, out: str) -> str:
     """Write the standings table: published rows with identical copies collapsed."""
-    from crease.plans.standings import standings_load
-
-    return write_result(standings_load(standings_files), out)
+    return write_result(standings.standings_load(standings_files), out)
 
 
 def write_clean_batting(bat: DataFrame, out: str) -> str:
@@ -227,7 +277,7 @@ def import_published_standings(spark: SparkSession, paths, out: str) -> DataFram
     files, _ = standings_files_by_layout(spark, paths)
     published = published_standings(spark, files, **AS_WRITTEN) if files else spark.createDataFrame([], struct_of(PUBLISHED_STANDINGS_FIELDS))
     published = spark.read.parquet(write_result(published, f"{out}/published"))
-    write_result(contradictions(published), f"{out}/contradictions")
+    write_result(standings.contradictions(published), f"{out}/contradictions")
     return published
 
 

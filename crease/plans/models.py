@@ -6,14 +6,16 @@ gradient is a distributed aggregate over the training matches, and only the
 coefficients (one per venue, plus the total) live on the driver.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.plans.matches import match_summary
+from crease.plans.balls import chase_progress
+from crease.plans.matches import match_results, match_summary
+from crease.storage import materialize
 
 
 def chase_examples(bat: DataFrame) -> DataFrame:
@@ -39,8 +41,6 @@ def chase_win_model(bat: DataFrame, test_season: int = 2023, reg: float = 0.01)
     times, and none of those passes should rescan the cards. The fit is
     deterministic for the same input.
     """
-    from crease.storage import materialize
-
     ex = materialize(chase_examples(bat))
     train = ex.where(F.col("season") < test_season)
     test = ex.where(F.col("season") == test_season)
@@ -61,6 +61,57 @@ def chase_win_model(bat: DataFrame, test_season: int = 2023, reg: float = 0.01)
     )
 
 
+#: What a chase's state says about its end, from the columns of ``chase_progress``.
+IN_PLAY_FEATURES = {
+    "rate": "required_rate",
+    "goal": "DOUBLE(target)",
+    "left": "DOUBLE(GREATEST(10 - wickets, 0))",
+    "log_balls": "LN(balls_left)",
+    "log_needed": "LN(needed)",
+    "rate_left": "rate * left",
+    "left_balls": "left * log_balls",
+    "rate_balls": "rate * SQRT(balls_left)",
+    "log_rate_balls": "LN(rate) * SQRT(balls_left)",
+}
+
+
+def chase_states(balls: DataFrame) -> DataFrame:
+    """Every over's end at which a chase was still open: its state, and ``label``, 1 if the target was reached later."""
+    states = chase_progress(balls)
+    end = F.max_by("needed", "over_no").over(Window.partitionBy("match_id"))
+    return states.withColumn("label", (end == 0).cast("int")).where("needed > 0 AND balls_left > 0")
+
+
+def fit_in_play(states: DataFrame, path: str, reg: float = 1e-4) -> None:
+    """Fit the chance of ``label`` 1 to ``chase_states`` rows and save the model as the new folder ``path``.
+
+    A chance follows from the state at the end of its own over alone, so later overs can't change it.
+    """
+    stages = [SQLTransformer(statement=f"SELECT *, {sql} AS {name} FROM __THIS__") for name, sql in IN_PLAY_FEATURES.items()]
+    stages += [
+        VectorAssembler(inputCols=list(IN_PLAY_FEATURES), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=200),
+    ]
+    Pipeline(stages=stages).fit(states).write().save(path)
+
+
+def score_in_play(states: DataFrame, path: str) -> DataFrame:
+    """``states`` with ``p_win``, the chasing side's chance of winning by the model saved in ``path``."""
+    scored = PipelineModel.load(path).transform(states)
+    return scored.select(*states.columns, vector_to_array("probability")[1].alias("p_win"))
+
+
+def in_play_win_model(balls: DataFrame, bat: DataFrame, path: str, test_season: int = 2023) -> DataFrame:
+    """The chasing side's chance after every over of the test season's chases, learnt from the seasons before.
+
+    The fitted model stays in the new folder ``path`` for ``score_in_play``.
+    """
+    seasons = match_results(bat).where("season IS NOT NULL").select("match_id", "season")
+    states = materialize(chase_states(balls).join(seasons, "match_id"))
+    fit_in_play(states.where(F.col("season") < test_season), path)
+    return score_in_play(states.where(F.col("season") == test_season), path).select("match_id", "over_no", "label", "p_win")
+
+
 def team_strength_ratings(bat: DataFrame, reg: float = 0.01, scale: float = 400.0, base: float = 1500.0) -> DataFrame:
     """A strength rating per team fitted jointly over all decided matches.
 
@@ -75,8 +126,6 @@ def team_strength_ratings(bat: DataFrame, reg: float = 0.01, scale: float = 400.
     """
     import math
 
-    from crease.storage import materialize
-
     m = match_summary(bat).where(F.col("winner").isNotNull() & F.col("first_team").isNotNull() & F.col("second_team").isNotNull())
     sides = m.select(
         F.explode(

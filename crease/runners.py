@@ -418,3 +418,30 @@ def sql_over_tables(spark: SparkSession, root: str, sql: str = FASTEST_SCORER_WI
     bat = _bat(spark, root)
     derived = {"results": matches.match_results(bat), "leaders": notebook.top_batter_per_match(bat)}
     return run_sql(spark, sql, batting_card=bat, bowling_card=_bowl(spark, root), **derived)
+
+
+def in_play_win_model(spark: SparkSession, root: str, test_season: int = DEFAULT_SEASON) -> DataFrame:
+    """Chances after every over of a season's chases; the fitted model stays in the shared folder."""
+    import uuid
+
+    from crease.plans.models import in_play_win_model as fit_and_score
+
+    path = _work(spark, root, "in_play_win_model", uuid.uuid4().hex)
+    return fit_and_score(tables.balls(spark, root), _bat(spark, root), path, test_season)
+
+
+def live_chase_state(spark: SparkSession, root: str) -> DataFrame:
+    from crease.streaming.chases import read_balls, stream_chase_board
+
+    base, ckpt = _stream_dirs(spark, root, "live_chases")
+    return stream_chase_board(spark, read_balls(spark, root), f"{base}/board", ckpt)
+
+
+def card_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new copy of both cards with all delivered files."""
+    import uuid
+
+    from crease.jobs import refresh_cards
+
+    work = _work(spark, root, "refresh", uuid.uuid4().hex)
+    return refresh_cards(spark, work, tables.card_files(spark, root), _bat(spark, root), _bowl(spark, root))
