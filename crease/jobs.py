@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.columns import to_int
-from crease.plans import feeds, matches, notebook, players, quality, standings
+from crease.plans import feeds, league, matches, notebook, players, quality, registry, standings
 from crease.schemas import CARD_FIELDS, CARD_SCHEMAS, struct_of
 from crease.sinks import new_attempt, read_folder, read_result, snapshot_data, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
@@ -287,3 +287,28 @@ def write_scorecards(balls: DataFrame, out: str) -> str:
 
     write_result(bowling_scorecard(balls), f"{out}/bowling")
     return write_result(batting_scorecard(balls), f"{out}/batting")
+
+
+def build_league_tables(bat: DataFrame, bowl: DataFrame, out: str) -> DataFrame:
+    """Write both cards as linked tables for dashboards; returns the facts, one row per player and match.
+
+    ``out``/player_matches has the facts, ``out``/matches every match on
+    either card with its result, ``out``/teams each team code with its names
+    by season and ``out``/players the registry. Raises ValueError if a fact names a
+    match, team or player without a row of its own.
+    """
+    spark = bat.sparkSession
+    results = matches.match_results(bat).drop("season")
+    written = {
+        "player_matches": league.player_matches(bat, bowl),
+        "matches": league.match_seasons(bat, bowl).join(results, "match_id", "left"),
+        "teams": league.team_codes(bat, bowl),
+        "players": registry.player_registry(bat, bowl),
+    }
+    written = {name: spark.read.parquet(write_result(rows, f"{out}/{name}")) for name, rows in written.items()}
+    facts = written["player_matches"]
+    for name, key in (("matches", "match_id"), ("teams", "team_code"), ("players", "player_no")):
+        lost = facts.where(F.col(key).isNotNull()).join(written[name], key, "left_anti").select(key).limit(1).collect()
+        if lost:
+            raise ValueError(f"{key} {lost[0][0]} has facts but no row in {name}")
+    return facts

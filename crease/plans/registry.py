@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from crease.functions.columns import to_int
 
 
+def player_no(path: str) -> Column:
+    """The digits that end a player's path after its last hyphen; empty if there are none, NULL without a path."""
+    return F.regexp_extract(path, r"-([0-9]+)\z", 1)
+
+
 def _appearances(card: DataFrame, path: str, team: str, runs: Column, wickets: Column) -> DataFrame:
     """A row for each different row of ``card`` whose path ends in a player number."""
     rows = card.distinct().select(
-        F.regexp_extract(path, r"-([0-9]+)\z", 1).alias("player_no"),
+        player_no(path).alias("player_no"),
         F.nullif(F.btrim(F.regexp_replace("fullName", r"[ \t\r\n\f\x0B]+", " ")), F.lit("")).alias("name"),
         F.col(team).alias("team"),
         to_int("season").alias("season"),

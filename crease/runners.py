@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crease import tables
 from crease.operators.relational import sql_over_tables as run_sql
-from crease.plans import balls, cleaning, matches, notebook, players, quality, registry, standings, teams
+from crease.plans import balls, cleaning, league, matches, notebook, players, quality, rankings, registry, standings, teams
 
 DEFAULT_SEASON = notebook.DEFAULT_SEASON
 
@@ -445,3 +445,21 @@ def card_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 
     work = _work(spark, root, "refresh", uuid.uuid4().hex)
     return refresh_cards(spark, work, tables.card_files(spark, root), _bat(spark, root), _bowl(spark, root))
+
+
+def league_model_build(spark: SparkSession, root: str) -> DataFrame:
+    from crease.jobs import build_league_tables
+
+    return build_league_tables(_bat(spark, root), _bowl(spark, root), _work(spark, root, "league"))
+
+
+def player_form_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return league.player_form(_bat(spark, root), _bowl(spark, root))
+
+
+def team_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_streaks(_bat(spark, root))
+
+
+def dismissal_rank(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.dismissal_rank(tables.balls(spark, root))
