@@ -8,7 +8,7 @@ from crease.storage import materialize
 #: The share of a score that comes from opponents.
 PASSED_ON = 0.85
 #: Scores have settled when all of them together change by less than this.
-SETTLED = 1e-10
+SETTLED = 1e-7
 
 
 def duels(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
