@@ -12,12 +12,11 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.membership import thinned
 from crease.storage import materialize
 
 #: Words are runs of other characters than ASCII white space.
 SPACES = r"[\x20\x09-\x0D]+"
-#: Bits in the map of repeated hashes that every task holds: 8 MB.
-MAP_BITS = 1 << 26
 #: A text held by more than one row in this many is dealt to several tasks.
 HOT_SHARE = 1000
 #: The letter of the filter for copies, after those of ``text_filters``.
@@ -35,20 +34,6 @@ def text_filters(text: Column) -> dict[str, Column]:
     }
 
 
-def _may_repeat(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``hash`` is in ``repeated``, and a few others.
-
-    The hashes travel as a bitmap of fixed size, so that texts without a copy
-    stay where they are, however many hashes there are.
-    """
-    place = F.pmod("hash", F.lit(MAP_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    maps = repeated.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_map"))
-    byte = F.conv(F.hex(F.substring("_map", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    is_set = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8 + 1).cast("int"))) > 0
-    return docs.join(F.broadcast(maps), (bucket == F.col("_bucket")) & is_set, "left_semi")
-
-
 def later_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose exact ``text`` a smaller ``doc_id`` has too, without the text.
 
@@ -58,7 +43,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
     counts = materialize(docs.groupBy("hash").agg(F.count("*").alias("n")))
     share = (counts.agg(F.sum("n")).first()[0] or 0) // HOT_SHARE + 1
-    texts = materialize(_may_repeat(docs, counts.where("n > 1")))
+    texts = materialize(thinned(docs, "hash", counts.where("n > 1")))  # texts without a copy stay where they are
     # Fewer than HOT_SHARE hashes can have so many rows each, so these are few.
     hot = counts.where(F.col("n") > share).select("hash", F.ceil(F.col("n") / share).cast("int").alias("deals"))
     texts = texts.join(F.broadcast(hot), "hash", "left").withColumn("deals", F.coalesce("deals", F.lit(1)))

@@ -14,7 +14,7 @@ word to both its ends. Repeated paragraphs and runs that follow each other in a
 document make up a passage.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from operator import itemgetter
 
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
+from crease.llm.membership import among, bitmap, thinned
 from crease.storage import materialize
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -32,8 +33,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 6, 2
 #: Least words of a paragraph and of a passage, and most words between two paragraphs of a passage.
 PARAGRAPH_WORDS, PASSAGE_WORDS, GAP_WORDS = 10, 25, 20
-#: Up to so many candidates are sent to the documents to fetch their shingles; beyond, shingles are shuffled to them.
-BROADCAST_ROWS = 1_000_000
+#: Characters whose hashes a task has at hand at a time.
+PIECE_CHARS = 1 << 21
 #: Words of the paragraphs in one part of a band; a task compares two parts at a time.
 CELL_WORDS = 250_000
 #: Repeated stretches that a task joins at a time.
@@ -60,9 +61,8 @@ def text_words(text: str | None) -> tuple[np.ndarray, list[int]]:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words)), sorted(ends)
 
 
-def paragraph_shingles(text: str | None) -> list[tuple[int, int, np.ndarray]]:
-    """First word, words and shingle hashes of every paragraph of a text."""
-    every, ends = text_words(text)
+def paragraph_shingles(every: np.ndarray, ends: list[int]) -> list[tuple[int, int, np.ndarray]]:
+    """First word, words and shingle hashes of every paragraph of a text, by what ``text_words`` gives."""
     shingles = every[: max(0, len(every) - SHINGLE + 1)].copy()
     for i in range(1, SHINGLE):
         shingles = (shingles ^ shingles >> np.uint64(29)) * FACTORS[0] + every[i : i + len(shingles)]
@@ -107,42 +107,67 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first``, ``words``, ``content`` (a hash) and ``bands`` of every paragraph."""
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, list[int]]]]]:
+    """The ids and ``text_words`` of the rows, some ``PIECE_CHARS`` characters at a time."""
+    for rows in batches:
+        piece = rows["text"].str.len().fillna(0).astype("int64").cumsum() // PIECE_CHARS
+        for at in rows.groupby(piece.to_numpy()).indices.values():
+            yield rows["doc_id"].to_numpy()[at], [text_words(text) for text in rows["text"].iloc[at]]
+
+
+def _content(shingles: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+
+
+def _run_rows(ids: np.ndarray, runs: list[np.ndarray], firsts: list[np.ndarray]) -> pd.DataFrame:
+    """The runs at ``firsts`` of each text."""
+    found = np.concatenate([r[f] for r, f in zip(runs, firsts)])
+    return pd.DataFrame({"doc_id": np.repeat(ids, [len(f) for f in firsts]), "first": np.concatenate(firsts), "hash": _signed(found)})
+
+
+def paragraphs_and_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``first`` and ``hash`` of every paragraph, with its ``words`` and ``bands``, and of every named run, without."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [(doc, *p) for doc, text in zip(rows["doc_id"], rows["text"]) for p in paragraph_shingles(text)]
-            if not found:
-                continue
-            every = np.concatenate([p[3] for p in found])
-            starts = np.cumsum([0] + [len(p[3]) for p in found[:-1]])
-            mixed = (every ^ every >> np.uint64(31)) * FACTORS[:, None]
-            least = np.minimum.reduceat(mixed ^ mixed >> np.uint64(32), starts, axis=1)
-            bands = np.stack([least[i] * FACTORS[1] + least[i + 1] * FACTORS[2] + np.uint64(i) for i in range(0, BANDS * ROWS, ROWS)], axis=1)
-            yield pd.DataFrame({
-                "doc_id": pd.array([p[0] for p in found], dtype="Int64"),
-                "first": [p[1] for p in found],
-                "words": [p[2] for p in found],
-                "content": [xxhash.xxh3_64_intdigest(p[3].tobytes()) - (1 << 63) for p in found],
-                "bands": list(_signed(bands)),
-            })
-
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id bigint, first int, words int, content bigint, bands array<bigint>")
-
-
-def contents(docs: DataFrame) -> DataFrame:
-    """``content`` and the ``shingles`` of every paragraph."""
+        for ids, texts in _pieces(batches):
+            found = [(doc, *p) for doc, marks in zip(ids, texts) for p in paragraph_shingles(*marks)]
+            if found:
+                every = np.concatenate([p[3] for p in found])
+                starts = np.cumsum([0] + [len(p[3]) for p in found[:-1]])
+                mixed = (every ^ every >> np.uint64(31)) * FACTORS[:, None]
+                least = np.minimum.reduceat(mixed ^ mixed >> np.uint64(32), starts, axis=1)
+                bands = np.stack([least[i] * FACTORS[1] + least[i + 1] * FACTORS[2] + np.uint64(i) for i in range(0, BANDS * ROWS, ROWS)], axis=1)
+                yield pd.DataFrame({
+                    "doc_id": [p[0] for p in found],
+                    "first": [p[1] for p in found],
+                    "hash": [_content(p[3]) for p in found],
+                    "words": [p[2] for p in found],
+                    "bands": list(_signed(bands)),
+                })
+            runs = [run_hashes(words) for words, _ in texts]
+            yield _run_rows(ids, runs, [named_runs(r) for r in runs]).assign(words=None, bands=None)
+
+    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id bigint, first int, hash bigint, words int, bands array<bigint>")
+
+
+def shingles_and_runs(docs: DataFrame, contents: np.ndarray, last: np.ndarray) -> DataFrame:
+    """The ``shingles`` of wanted paragraphs by their ``hash``, and all runs around wanted ones with ``doc_id`` and ``first``.
+
+    ``contents`` and ``last`` are bitmaps of the wanted hashes; a few others come along.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [s for text in rows["text"] for _, _, s in paragraph_shingles(text)]
-            yield pd.DataFrame({
-                "content": [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in found],
-                "shingles": [_signed(s) for s in found],
-            })
+        for ids, texts in _pieces(batches):
+            found = [s for marks in texts for _, _, s in paragraph_shingles(*marks)]
+            hashes = np.array([_content(s) for s in found], dtype=np.int64)
+            at = np.flatnonzero(among(hashes, contents))
+            yield pd.DataFrame({"doc_id": None, "first": None, "hash": hashes[at], "shingles": pd.Series([_signed(found[i]) for i in at], dtype=object)})
+            runs = [run_hashes(words) for words, _ in texts]
+            named = [(r, named_runs(r)) for r in runs]
+            firsts = [_runs_around(r, n[among(r[n], last)]) for r, n in named]
+            yield _run_rows(ids, runs, firsts).assign(shingles=None)
 
-    return docs.select("text").mapInPandas(cut, "content bigint, shingles array<bigint>")
+    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id bigint, first int, hash bigint, shingles array<bigint>")
 
 
 def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -181,15 +206,19 @@ def _in_cells(members: DataFrame, cell_words: int) -> DataFrame:
     return rows.select("content", "words", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
 
 
-def similar_contents(docs: DataFrame, found: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
-    """Links ``a``, ``b`` that join all different contents that share a band and are similar enough."""
-    keys = found.select("content", "words", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
-    members = materialize(keys.join(shared.select("band"), "band").groupBy("band", "content").agg(F.max("words").alias("words")))
-    wanted = materialize(members.select("content").distinct())
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    sets = contents(docs).join(wanted, "content").dropDuplicates(["content"])
-    sets = materialize(sets.select("content", F.array_distinct("shingles").alias("shingles")))
+def band_members(found: DataFrame) -> DataFrame:
+    """``band``, ``content`` and ``words`` of the paragraphs that share a band with different ones."""
+    keys = found.select(F.col("hash").alias("content"), "words", F.explode("bands").alias("band"))
+    shared = materialize(keys.groupBy("band").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most").select("band"))
+    keys = thinned(keys, "band", shared).join(shared, "band", "left_semi")
+    return materialize(keys.groupBy("band", "content").agg(F.max("words").alias("words")))
+
+
+def similar_contents(members: DataFrame, sets: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
+    """Links ``a``, ``b`` that join all different contents that share a band and are similar enough.
+
+    ``members`` come from ``band_members`` and ``sets`` has the ``shingles`` of each ``content``.
+    """
     cells = materialize(_in_cells(members, cell_words))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -203,54 +232,30 @@ def similar_contents(docs: DataFrame, found: DataFrame, cell_words: int = CELL_W
     return cells.join(sets, "content").select("cell", "content", "shingles").groupBy(pack).applyInPandas(search, "a bigint, b bigint")
 
 
-def _runs(docs: DataFrame, choose: Callable[..., np.ndarray], *given: str) -> DataFrame:
-    """``doc_id``, ``first`` and ``run`` (a hash) of the runs that ``choose`` finds by a text's runs and its ``given`` column."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            firsts, found = [], []
-            for text, *more in zip(rows["text"], *(rows[c] for c in given)):
-                runs = run_hashes(text_words(text)[0])
-                firsts.append(choose(runs, *more))
-                found.append(runs[firsts[-1]])
-            if firsts:
-                ids = np.repeat(rows["doc_id"].to_numpy(), [len(x) for x in firsts])
-                yield pd.DataFrame({"doc_id": ids, "first": np.concatenate(firsts), "run": _signed(np.concatenate(found))})
-
-    return docs.select("doc_id", "text", *given).mapInPandas(cut, "doc_id bigint, first int, run bigint")
-
-
 def _runs_around(runs: np.ndarray, places: np.ndarray) -> np.ndarray:
     """All places up to the next one that a copy would have to name."""
     near = np.unique(np.asarray(places, dtype=np.int64)[:, None] + np.arange(1 - RUN, RUN))
     return near[(near >= 0) & (near < len(runs))]
 
 
-def _sent_if_few(rows: DataFrame) -> DataFrame:
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _in_several(runs: DataFrame) -> DataFrame:
     """The runs that several documents hold, with the first of these."""
-    origins = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-    return runs.join(_sent_if_few(origins.where("first_doc_id < _last").drop("_last")), "run")
+    origins = runs.groupBy("hash").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+    origins = materialize(origins.where("first_doc_id < _last").drop("_last"))
+    return thinned(runs, "hash", origins.select("hash")).join(origins, "hash")
 
 
-def copied_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first``, ``run`` and ``first_doc_id`` of runs that cover all copies of ``2 * RUN - 1`` words or more.
+def last_runs(named: DataFrame) -> DataFrame:
+    """The named runs after or before which a copy must end.
 
     Named runs stand at most ``RUN`` words apart, so a copy is covered between
     its first and last one. Where no other follows, its end is near: there
-    every run is compared, in all documents that hold the last one.
+    every run is compared, in all documents that hold the last one. So copies of
+    ``2 * RUN - 1`` words or more are covered whole.
     """
-    named = materialize(_in_several(materialize(_runs(docs, named_runs))))
     in_order = Window.partitionBy("doc_id").orderBy("first")
     apart = [F.col("first") - F.lag("first").over(in_order), F.lead("first").over(in_order) - F.col("first")]
-    last = named.select("run", F.greatest(*[F.coalesce(x, F.lit(RUN + 1)) for x in apart]).alias("apart")).where(F.col("apart") > RUN)
-    places = named.join(_sent_if_few(last.select("run").distinct()), "run", "left_semi").groupBy("doc_id").agg(F.collect_list("first").alias("places"))
-    ends = _in_several(materialize(_runs(docs.join(_sent_if_few(places), "doc_id"), _runs_around, "places")))
-    return named.unionByName(ends)
+    return named.select("hash", F.greatest(*[F.coalesce(x, F.lit(RUN + 1)) for x in apart]).alias("apart")).where(F.col("apart") > RUN).select("hash")
 
 
 def _long_enough(covers: pd.DataFrame) -> pd.DataFrame:
@@ -324,8 +329,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     inside one document alone.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    found = materialize(paragraphs(docs))
-    near = connected_components(similar_contents(docs, found))
+    marks = materialize(paragraphs_and_runs(docs))
+    found, runs = marks.where("bands IS NOT NULL"), marks.where("bands IS NULL").select("doc_id", "first", "hash")
+    members, named = band_members(found), materialize(_in_several(runs))
+    more = materialize(shingles_and_runs(docs, bitmap(members.select("content")), bitmap(last_runs(named))))
+    sets = more.where("shingles IS NOT NULL").select(F.col("hash").alias("content"), F.array_distinct("shingles").alias("shingles"))
+    wanted = members.select("content").distinct()
+    near = connected_components(similar_contents(members, materialize(sets.join(wanted, "content", "left_semi").dropDuplicates(["content"]))))
+    named = named.unionByName(_in_several(more.where("shingles IS NULL").select("doc_id", "first", "hash")))
+    found = found.withColumnRenamed("hash", "content")
     exact = found.groupBy("content").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("content")
     roots = near.select(F.col("node").alias("content"), "component").unionByName(near.select(F.col("component").alias("content"), "component"))
     known = exact.unionByName(roots.select("content")).distinct().join(roots.distinct(), "content", "left")
@@ -334,7 +346,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     clusters = copies.groupBy("component_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
     copies = copies.join(clusters.where("first_doc_id < _last"), "component_id")
     copies = copies.select("doc_id", "first", "words", "component_id", "first_doc_id", F.lit(True).alias("paragraph"))
-    runs = copied_runs(docs).select("doc_id", "first", F.lit(RUN).alias("words"), F.col("run").alias("component_id"), "first_doc_id", F.lit(False).alias("paragraph"))
+    runs = named.select("doc_id", "first", F.lit(RUN).alias("words"), F.col("hash").alias("component_id"), "first_doc_id", F.lit(False).alias("paragraph"))
     covers = materialize(copies.unionByName(runs))
     pack = F.pmod(F.xxhash64("doc_id"), F.lit(1 + covers.count() // PACK_ROWS)).alias("pack")
     return covers.groupBy(pack).applyInPandas(joined, PASSAGES)

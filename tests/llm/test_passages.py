@@ -2,7 +2,9 @@
 
 import random
 
-from crease.llm import passages
+import numpy as np
+
+from crease.llm import membership, passages
 from crease.llm.components import connected_components
 from crease.llm.passages import repeated_passages
 
@@ -36,16 +38,19 @@ def test_no_link_between_similar_paragraphs_is_lost(spark):
             words[rng.randrange(60)] = f"n{rng.randrange(10**6)}"
             texts.append(" ".join(words) + ".")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    found = passages.paragraphs(docs).cache()
-    rows = {r["content"]: set(r["bands"]) for r in found.collect()}
-    sets = {r["content"]: set(r["shingles"]) for r in passages.contents(docs).collect()}
+    found = passages.paragraphs_and_runs(docs).where("bands IS NOT NULL").cache()
+    rows = {r["hash"]: set(r["bands"]) for r in found.collect()}
+    every = np.full(membership.BITS // 8, 255, dtype=np.uint8)
+    shingles = passages.shingles_and_runs(docs, every, every).where("shingles IS NOT NULL").selectExpr("hash AS content", "shingles")
+    shingles = shingles.dropDuplicates(["content"]).cache()
+    sets = {r["content"]: set(r["shingles"]) for r in shingles.collect()}
     pairs = [
         (a, b) for a in rows for b in rows if a < b and rows[a] & rows[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
     ]
     want = {(r["node"], r["component"]) for r in connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
     assert len(want) > 50
     for cell_words in (200, passages.CELL_WORDS):  # bands in many parts, and in one
-        links = passages.similar_contents(docs, found, cell_words)
+        links = passages.similar_contents(passages.band_members(found), shingles, cell_words)
         assert {(r["node"], r["component"]) for r in connected_components(links).collect()} == want
 
 
@@ -82,6 +87,7 @@ def test_paragraphs_just_similar_enough_share_a_band(spark):
     for i in range(1000):
         words = [f"p{i}w{j}" for j in range(49)]
         texts += [" ".join(words), " ".join([*words[:24], "other", *words[25:]])]
-    found = passages.paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    found = passages.paragraphs_and_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    found = found.where("bands IS NOT NULL").collect()
     bands = {r["doc_id"]: set(r["bands"]) for r in found}
     assert sum(not bands[i] & bands[i + 1] for i in range(0, 2000, 2)) <= 10
