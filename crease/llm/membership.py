@@ -36,9 +36,13 @@ def among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 def thinned(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose ``column`` may be among the ``wanted`` hashes."""
-    place, of = _place(F.col(column)), _place(F.col(wanted.columns[0]))
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    maps = wanted.groupBy(F.bitmap_bucket_number(of).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(of)).alias("_map"))
-    byte = F.conv(F.hex(F.substring("_map", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    is_set = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8 + 1).cast("int"))) > 0
-    return rows.join(F.broadcast(maps), (bucket == F.col("_bucket")) & is_set, "left_semi")
+    of = _place(F.col(wanted.columns[0]))
+    maps = wanted.groupBy(F.bitmap_bucket_number(of).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(of)).alias("_bits"))
+    # As whole numbers of eight bytes, the first byte being the highest.
+    number = lambda i: F.conv(F.hex(F.substring("_bits", 8 * i + 1, F.lit(8))), 16, -10).cast("bigint")
+    maps = maps.select("_bucket", F.transform(F.sequence(F.lit(0), F.lit(PIECE // 8 - 1)), number).alias("_map"))
+    place = _place(F.col(column))
+    bit = F.bitmap_bit_position(place)
+    in_number = 8 * (7 - F.shiftright(bit, 3) % 8) + bit % 8
+    is_set = F.getbit(F.element_at("_map", (F.shiftright(bit, 6) + 1).cast("int")), in_number.cast("int")) == 1
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(place) == F.col("_bucket")) & is_set, "left_semi")

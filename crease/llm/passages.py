@@ -255,7 +255,7 @@ def last_runs(named: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("doc_id").orderBy("first")
     apart = [F.col("first") - F.lag("first").over(in_order), F.lead("first").over(in_order) - F.col("first")]
-    return named.select("hash", F.greatest(*[F.coalesce(x, F.lit(RUN + 1)) for x in apart]).alias("apart")).where(F.col("apart") > RUN).select("hash")
+    return named.select("hash", F.greatest(*[F.coalesce(x, F.lit(RUN + 1)) for x in apart]).alias("apart")).where(F.col("apart") > RUN).select("hash").distinct()
 
 
 def _long_enough(covers: pd.DataFrame) -> pd.DataFrame:
@@ -332,9 +332,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     marks = materialize(paragraphs_and_runs(docs))
     found, runs = marks.where("bands IS NOT NULL"), marks.where("bands IS NULL").select("doc_id", "first", "hash")
     members, named = band_members(found), materialize(_in_several(runs))
-    more = materialize(shingles_and_runs(docs, bitmap(members.select("content")), bitmap(last_runs(named))))
+    wanted, last = members.select("content").distinct(), materialize(last_runs(named))
+    involved = thinned(found, "hash", wanted).select("doc_id").unionByName(thinned(named, "hash", last).select("doc_id"))
+    texts = thinned(docs.withColumn("_id", F.xxhash64("doc_id")), "_id", involved.select(F.xxhash64("doc_id")))
+    more = materialize(shingles_and_runs(texts, bitmap(wanted), bitmap(last)))
     sets = more.where("shingles IS NOT NULL").select(F.col("hash").alias("content"), F.array_distinct("shingles").alias("shingles"))
-    wanted = members.select("content").distinct()
     near = connected_components(similar_contents(members, materialize(sets.join(wanted, "content", "left_semi").dropDuplicates(["content"]))))
     named = named.unionByName(_in_several(more.where("shingles IS NULL").select("doc_id", "first", "hash")))
     found = found.withColumnRenamed("hash", "content")
