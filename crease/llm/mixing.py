@@ -85,12 +85,27 @@ def repeating_weights(sizes: DataFrame, weights: list[float]) -> DataFrame:
     return sources.select("source", F.element_at(F.array(*map(F.lit, weights)), turn).cast("double").alias("weight"))
 
 
+def filled(cells: DataFrame, limit: float) -> DataFrame:
+    """``cells`` with ``_run``, the words each one gives.
+
+    Blocks can ask for more of a small cell than ``limit`` times its words.
+    What it can't give, the next cells of its source with room give instead.
+    """
+    most, asked = F.floor(F.col("_size") * limit), F.col("quota") * BLOCK_WORDS
+    cells = cells.withColumn("_run", F.least(asked, most)).withColumn("_room", most - F.col("_run"))
+    source = Window.partitionBy("source")
+    missing = F.sum(asked - F.col("_run")).over(source)
+    before = F.sum("_room").over(source.orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1))
+    more = F.greatest(F.least("_room", missing - F.coalesce(before, F.lit(0))), F.lit(0))
+    return cells.withColumn("_run", F.col("_run") + more).drop("_room")
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: float = 2.0, seed: int = 0) -> DataFrame:
     """How much of each document a mix takes.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` in words; it is read
     three times, so pass a written table or a cheap expression. Its other
-    columns are kept. ``weights`` has ``source`` and ``weight``; a source it
+    columns are kept, save those named like an added one. ``weights`` has ``source`` and ``weight``; a source it
     leaves out gets nothing. Targets share ``share`` times all words by
     weight, none above ``limit`` times its source's size.
 
@@ -101,6 +116,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: flo
     words are kept and give none. NULL is a source like any other. The same
     input and ``seed`` give the same mix.
     """
+    docs = docs.drop("source_size", "target", "copies", "parts", "taken")
     words, rows = docs.agg(F.sum("size"), F.count("*")).first()
     shards = 1 + max((words or 0) // SHARD_WORDS, rows // SHARD_DOCS)
     shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards))
@@ -113,11 +129,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: flo
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS)
     sources = apportion(sources, "target", blocks, [], "_source").withColumnRenamed("quota", "_blocks")
     cells = cells.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "weight")
-    cells = materialize(apportion(cells, "_size", F.col("_blocks"), ["source"], "_shard"))
+    cells = materialize(filled(apportion(cells, "_size", F.col("_blocks"), ["source"], "_shard"), limit))
 
-    cells = cells.select(F.struct("source", "_shard").alias("_cell"), "_size", "source_size", "target", "quota")
+    cells = cells.select(F.struct("source", "_shard").alias("_cell"), "_size", "source_size", "target", "_run")
     docs = docs.withColumn("_cell", F.struct("source", "_shard")).drop("_shard").join(cells, "_cell")
-    run = F.least(F.col("quota") * BLOCK_WORDS, F.floor(F.col("_size") * limit))
+    run = F.col("_run")
     order = Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit(seed), F.lit("order"), "doc_id"), "doc_id", "size")
     docs = docs.withColumns({
         "_end": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -133,7 +149,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: flo
     docs = docs.withColumn("parts", parts)
     cut = F.aggregate("parts", F.lit(0).cast("bigint"), lambda n, p: n + p["last"] - p["first"])
     docs = docs.withColumn("taken", F.col("copies") * F.col("size") + cut)
-    return docs.drop("_cell", "_size", "_end", "_from", "quota")
+    return docs.drop("_cell", "_size", "_end", "_from", "_run")
 
 
 def mixed_texts(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: float = 2.0, seed: int = 0) -> DataFrame:

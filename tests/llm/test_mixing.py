@@ -71,3 +71,16 @@ def test_texts_hold_the_words_taken(spark, docs):
 def test_empty_table(spark, docs):
     weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
     assert mixing.mixed_texts(docs.limit(0), weights).count() == 0
+
+
+def test_many_small_shards_lose_no_words(spark, monkeypatch):
+    """Shards of a few words, where blocks ask for more than some can give; the input also has a column named like a result."""
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 40)
+    rows = [(i, "ab"[i % 3 == 0], 10 if i % 2 else 7, "clash") for i in range(1200)]
+    sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, target string")
+    weights = spark.createDataFrame([("a", 5.0), ("b", 1.0)], "source string, weight double")
+    planned = mixing.plan_mix(sizes, weights)
+    assert planned.columns == ["doc_id", "source", "size", "source_size", "target", "copies", "parts", "taken"]
+    found = planned.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max(F.col("taken") - 2 * F.col("size")).alias("over")).collect()
+    assert len(found) == 2
+    assert all(abs(r["taken"] - r["target"]) <= mixing.BLOCK_WORDS and r["over"] <= 0 for r in found)
