@@ -28,8 +28,8 @@ WINDOW = 8
 WIDTH, SHORT_WIDTH = 0.1, 0.6
 #: A document may have this many more single-byte tokens in a hundred than its language's median.
 MORE_BYTES = 0.1
-#: The least entropy, as a share of the median, of documents with enough tokens to tell.
-LEAST_ENTROPY, ENTROPY_TOKENS = 0.7, 250
+#: The least entropy, as a share of the median or of the most that so few tokens can have.
+LEAST_ENTROPY = 0.8
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -125,7 +125,7 @@ def quality(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     inside = (
         (F.abs(F.col("chars_per_token") / F.col("usual_chars_per_token") - 1) <= width)
         & (F.col("byte_share") <= F.col("usual_byte_share") + MORE_BYTES)
-        & ((F.col("n_tokens") < ENTROPY_TOKENS) | (F.col("entropy") >= LEAST_ENTROPY * F.col("usual_entropy")))
+        & (F.col("entropy") >= LEAST_ENTROPY * F.least("usual_entropy", F.log2("n_tokens")))
     )
     kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(False))
     return rows.withColumn("kept", kept).drop("_lang")
