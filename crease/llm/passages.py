@@ -14,9 +14,8 @@ word to both its ends. Repeated paragraphs and runs that follow each other in a
 document make up a passage.
 """
 
-from collections.abc import Iterator
-from itertools import chain
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,7 @@ BANDS, ROWS = 6, 2
 #: Least words of a paragraph and of a passage, and most words between two paragraphs of a passage.
 PARAGRAPH_WORDS, PASSAGE_WORDS, GAP_WORDS = 10, 25, 20
 #: Characters whose hashes a task has at hand at a time.
-PIECE_CHARS = 1 << 21
+PIECE_CHARS = 1 << 19
 #: Words of the paragraphs in one part of a band; a task compares two parts at a time.
 CELL_WORDS = 250_000
 #: Repeated stretches that a task joins at a time.
@@ -42,47 +41,110 @@ PACK_ROWS = 100_000
 PASSAGES = "doc_id bigint, first_word int, n_words int, component_id bigint, first_doc_id bigint, removed boolean"
 #: Words of a run. Copies of ``2 * RUN - 1`` words or more are found wherever they are cut; shorter ones only as paragraphs.
 RUN = 12
-STOPS, CLOSERS = b".!?", b"\"')]"
-MAY_END = np.isin(np.arange(256), list(STOPS + CLOSERS))
-FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def text_words(text: str | None) -> tuple[np.ndarray, list[int]]:
-    """The hashes of a text's white-space words, without the stops that end a sentence, and where its sentences end."""
-    lines = [line.split() for line in (text or "").lower().encode().split(b"\n")]
-    words = list(chain.from_iterable(lines))
-    ends = set(np.cumsum([len(line) for line in lines]).tolist())
-    last = np.fromiter(map(itemgetter(-1), words), dtype=np.uint8, count=len(words))
-    for i in np.flatnonzero(MAY_END[last]).tolist():
-        closed = words[i].rstrip(CLOSERS)
-        if closed.endswith((b".", b"!", b"?")):
-            words[i] = closed.rstrip(STOPS)
-            ends.add(i + 1)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words)), sorted(ends)
-
-
-def paragraph_shingles(every: np.ndarray, ends: list[int]) -> list[tuple[int, int, np.ndarray]]:
-    """First word, words and shingle hashes of every paragraph of a text, by what ``text_words`` gives."""
-    shingles = every[: max(0, len(every) - SHINGLE + 1)].copy()
-    for i in range(1, SHINGLE):
-        shingles = (shingles ^ shingles >> np.uint64(29)) * FACTORS[0] + every[i : i + len(shingles)]
-    found, first = [], 0
-    for end in ends:
-        if end - first >= PARAGRAPH_WORDS:
-            found.append((first, end - first, shingles[first : end - SHINGLE + 1]))
-        first = end
-    return found
-
-
-def run_hashes(words: np.ndarray) -> np.ndarray:
-    """The hash of the ``RUN`` words from each word on."""
-    if len(words) < RUN:
-        return words[:0]
-    found = words[: len(words) - RUN + 1].copy()
-    for i in range(1, RUN):
-        found = (found ^ found >> np.uint64(29)) * FACTORS[0] + words[i : i + len(found)]
-    found = (found ^ found >> np.uint64(31)) * FACTORS[1]
-    return found ^ found >> np.uint64(32)
+STOPS, CLOSERS, WHITE = (np.isin(np.arange(256), list(x)) for x in (b".!?", b"\"')]", b" \t\n\r\v\f"))
+RANDOM = np.random.default_rng(7)
+FACTORS = RANDOM.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Bytes hashed at once, a random number for every byte, and the powers of an odd base that weigh a word's bytes.
+BLOCK = 1 << 16
+BYTES = RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
+BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, dtype=np.uint64))
+
+
+WEIGHTS, INVERSES = _powers(BASE, BLOCK), _powers(pow(BASE, -1, 1 << 64), BLOCK)
+
+
+def _after_last(other: np.ndarray) -> np.ndarray:
+    """For each place, the one after the last place so far that isn't ``other``."""
+    return np.maximum.accumulate(np.where(other, 0, np.arange(1, len(other) + 1)))
+
+
+def block_words(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the white-space words of some bytes begin, their hashes, and whether a sentence ends with them.
+
+    The stops that end a sentence, and what closes after them, don't count for a hash.
+    """
+    edges = np.flatnonzero(np.diff(WHITE[block], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2].copy()
+    closes = (STOPS | CLOSERS)[block[ends - 1]]
+    if closes.any():
+        at = np.flatnonzero(closes)
+        open_end = np.maximum(_after_last(CLOSERS[block])[ends[at] - 1], starts[at])
+        stopped = (open_end > starts[at]) & STOPS[block[open_end - 1]]
+        closes[at] = stopped
+        at = at[stopped]
+        ends[at] = np.maximum(_after_last(STOPS[block])[open_end[stopped] - 1], starts[at])
+    fits = len(block) <= BLOCK  # always, unless one word is longer
+    weights, inverses = (WEIGHTS, INVERSES) if fits else (_powers(BASE, len(block)), _powers(pow(BASE, -1, 1 << 64), len(block)))
+    sums = np.zeros(len(block) + 1, dtype=np.uint64)
+    np.cumsum(BYTES[block] * weights[: len(block)], out=sums[1:])
+    return starts, _mixed((sums[ends] - sums[starts]) * inverses[starts]), closes
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(32)) * FACTORS[1]
+    return x ^ x >> np.uint64(29)
+
+
+def _followed(x: np.ndarray, y: np.ndarray, apart: int) -> np.ndarray:
+    """The hashes of the words from each place on, where ``y`` has those that come ``apart`` words after ``x``."""
+    n = max(0, min(len(x), len(y) - apart))
+    x = x[:n]
+    return (x ^ x >> np.uint64(29)) * FACTORS[0] + y[apart : apart + n]
+
+
+class Piece(NamedTuple):
+    """Some texts after each other: hashes of the shingles and the runs from each word on, and where things stand."""
+
+    ids: np.ndarray
+    texts: np.ndarray  # the first word of each text, and the end of the last
+    firsts: np.ndarray  # of paragraphs
+    lengths: np.ndarray
+    shingles: np.ndarray
+    runs: np.ndarray
+
+    def runs_by_text(self) -> list[np.ndarray]:
+        return [self.runs[a : max(a, b - RUN + 1)] for a, b in zip(self.texts[:-1], self.texts[1:])]
+
+    def paragraphs(self) -> list[np.ndarray]:
+        """The shingles of every paragraph."""
+        return [self.shingles[a : a + n - SHINGLE + 1] for a, n in zip(self.firsts.tolist(), self.lengths.tolist())]
+
+
+def piece_of(ids: np.ndarray, texts: Iterable[str | None]) -> Piece:
+    """Hash the words of all ``texts``, and find their paragraphs: sentences or lines of ``PARAGRAPH_WORDS`` or more."""
+    encoded = [(text or "").lower().encode() for text in texts]
+    data = np.frombuffer(b"\n".join([*encoded, b""]), dtype=np.uint8)
+    found, at = [], 0
+    while at < len(data):
+        end = at + BLOCK
+        if end < len(data):
+            white = np.flatnonzero(WHITE[data[at:end]])
+            end = at + int(white[-1]) + 1 if len(white) else _next_white(data, end)
+        starts, hashes, closes = block_words(data[at:end])
+        found.append((starts + at, hashes, closes))
+        at = end
+    starts, words, closes = (np.concatenate(x) for x in zip(*found))
+    before = np.searchsorted(starts, np.flatnonzero(data == 10))  # words before each line's end
+    closes[before[before > 0] - 1] = True
+    ends = np.flatnonzero(closes) + 1
+    firsts = np.append(0, ends)[: len(ends)]
+    long = ends - firsts >= PARAGRAPH_WORDS
+    two = _followed(words, words, 1)
+    four = _followed(two, two, 2)
+    runs = _mixed(_followed(_followed(four, four, 4), four, 8))
+    begin = np.cumsum([0] + [len(x) + 1 for x in encoded])
+    return Piece(ids, np.searchsorted(starts, begin), firsts[long], (ends - firsts)[long], _followed(four, words, 4), runs)
+
+
+def _next_white(data: np.ndarray, at: int) -> int:
+    """The place after the next white space, looked for block by block."""
+    while not (white := WHITE[data[at : at + BLOCK]]).any():
+        at += BLOCK
+    return at + int(white.argmax()) + 1
 
 
 def named_runs(runs: np.ndarray) -> np.ndarray:
@@ -103,16 +165,21 @@ def _over_windows(x: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return x
 
 
+def _spread(x: np.ndarray) -> np.ndarray:
+    x ^= x >> np.uint64(32)
+    return x
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, list[int]]]]]:
-    """The ids and ``text_words`` of the rows, some ``PIECE_CHARS`` characters at a time."""
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[Piece]:
+    """The rows, some ``PIECE_CHARS`` characters at a time."""
     for rows in batches:
         piece = rows["text"].str.len().fillna(0).astype("int64").cumsum() // PIECE_CHARS
         for at in rows.groupby(piece.to_numpy()).indices.values():
-            yield rows["doc_id"].to_numpy()[at], [text_words(text) for text in rows["text"].iloc[at]]
+            yield piece_of(rows["doc_id"].to_numpy()[at], rows["text"].iloc[at])
 
 
 def _content(shingles: np.ndarray) -> int:
@@ -129,23 +196,24 @@ def paragraphs_and_runs(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``first`` and ``hash`` of every paragraph, with its ``words`` and ``bands``, and of every named run, without."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, texts in _pieces(batches):
-            found = [(doc, *p) for doc, marks in zip(ids, texts) for p in paragraph_shingles(*marks)]
+        for piece in _pieces(batches):
+            found = piece.paragraphs()
             if found:
-                every = np.concatenate([p[3] for p in found])
-                starts = np.cumsum([0] + [len(p[3]) for p in found[:-1]])
-                mixed = (every ^ every >> np.uint64(31)) * FACTORS[:, None]
-                least = np.minimum.reduceat(mixed ^ mixed >> np.uint64(32), starts, axis=1)
+                every = np.concatenate(found)
+                starts = np.cumsum([0] + [len(x) for x in found[:-1]])
+                every ^= every >> np.uint64(31)
+                least = [np.minimum.reduceat(_spread(every * factor), starts) for factor in FACTORS]
                 bands = np.stack([least[i] * FACTORS[1] + least[i + 1] * FACTORS[2] + np.uint64(i) for i in range(0, BANDS * ROWS, ROWS)], axis=1)
+                text = np.searchsorted(piece.texts, piece.firsts, side="right") - 1
                 yield pd.DataFrame({
-                    "doc_id": [p[0] for p in found],
-                    "first": [p[1] for p in found],
-                    "hash": [_content(p[3]) for p in found],
-                    "words": [p[2] for p in found],
+                    "doc_id": piece.ids[text],
+                    "first": piece.firsts - piece.texts[text],
+                    "hash": [_content(x) for x in found],
+                    "words": piece.lengths,
                     "bands": list(_signed(bands)),
                 })
-            runs = [run_hashes(words) for words, _ in texts]
-            yield _run_rows(ids, runs, [named_runs(r) for r in runs]).assign(words=None, bands=None)
+            runs = piece.runs_by_text()
+            yield _run_rows(piece.ids, runs, [named_runs(r) for r in runs]).assign(words=None, bands=None)
 
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id bigint, first int, hash bigint, words int, bands array<bigint>")
 
@@ -157,15 +225,15 @@ def shingles_and_runs(docs: DataFrame, contents: np.ndarray, last: np.ndarray) -
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, texts in _pieces(batches):
-            found = [s for marks in texts for _, _, s in paragraph_shingles(*marks)]
-            hashes = np.array([_content(s) for s in found], dtype=np.int64)
+        for piece in _pieces(batches):
+            found = piece.paragraphs()
+            hashes = np.array([_content(x) for x in found], dtype=np.int64)
             at = np.flatnonzero(among(hashes, contents))
             yield pd.DataFrame({"doc_id": None, "first": None, "hash": hashes[at], "shingles": pd.Series([_signed(found[i]) for i in at], dtype=object)})
-            runs = [run_hashes(words) for words, _ in texts]
+            runs = piece.runs_by_text()
             named = [(r, named_runs(r)) for r in runs]
             firsts = [_runs_around(r, n[among(r[n], last)]) for r, n in named]
-            yield _run_rows(ids, runs, firsts).assign(shingles=None)
+            yield _run_rows(piece.ids, runs, firsts).assign(shingles=None)
 
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id bigint, first int, hash bigint, shingles array<bigint>")
 
