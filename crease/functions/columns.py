@@ -88,3 +88,8 @@ def balls_from_overs(c) -> Column:
     c = _col(c)
     tenths = F.when(finite(c), F.round(c * 10)).cast("long")
     return (F.floor(tenths / 10) * 6 + F.pmod(tenths, F.lit(10))).cast("long")
+
+
+def one_spaced(c) -> Column:
+    """Text without outer white space, and with one space for each white space inside."""
+    return F.btrim(F.regexp_replace(_col(c), r"[ \t\r\n\f\x0B]+", " "))

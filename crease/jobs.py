@@ -253,6 +253,14 @@ def write_clean_batting(bat: DataFrame, out: str) -> str:
     return write_card_table(batting_card_clean(bat), out)
 
 
+def write_repaired_batting(bat: DataFrame, balls: DataFrame, out: str) -> str:
+    """Write the repaired batting card, and rows that name no match to ``quarantine`` under ``out``."""
+    from crease.plans.cleaning import repair_batting_card
+
+    write_result(bat.where("match_id IS NULL").distinct(), f"{out}/quarantine")
+    return write_card_table(repair_batting_card(bat, balls), f"{out}/repaired")
+
+
 def import_csv(spark: SparkSession, batting, bowling, standings, out: str) -> str:
     """Turn batting, bowling and standings CSV files into the tables that the analyses read.
 

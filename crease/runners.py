@@ -139,6 +139,14 @@ def batting_card_clean(spark: SparkSession, root: str) -> DataFrame:
     return read_card_table(spark, write_clean_batting(bat, _work(spark, root, "batting_card_clean")), schema)
 
 
+def batting_card_repair(spark: SparkSession, root: str) -> DataFrame:
+    from crease.jobs import read_card_table, write_repaired_batting
+
+    bat = _bat(spark, root)
+    out = write_repaired_batting(bat, tables.balls(spark, root), _work(spark, root, "batting_card_repair"))
+    return read_card_table(spark, out, bat.schema)
+
+
 def batting_card_dedup(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.card_dedup(_bat(spark, root))
 
