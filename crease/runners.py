@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crease import tables
 from crease.operators.relational import sql_over_tables as run_sql
-from crease.plans import balls, cleaning, league, matches, notebook, players, quality, rankings, registry, standings, teams
+from crease.plans import balls, cleaning, league, matches, names, notebook, players, quality, rankings, registry, standings, teams
 
 DEFAULT_SEASON = notebook.DEFAULT_SEASON
 
@@ -411,6 +411,10 @@ def player_registry(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_result(found, _work(spark, root, "player_registry")))
 
 
+def player_name_links(spark: SparkSession, root: str) -> DataFrame:
+    return names.player_name_links(_bat(spark, root), _bowl(spark, root), tables.balls(spark, root))
+
+
 #: How often the side of the match's fastest scorer wins, by season.
 FASTEST_SCORER_WINS = """
 SELECT leaders.season, COUNT(*) AS matches, COUNT_IF(current_innings = winner) AS leader_wins,
