@@ -20,17 +20,22 @@ LONGEST = 4
 #: Unseen words that a task keeps at hand, and the words of a text scored at once.
 KEPT_WORDS, CHUNK = 1 << 17, 1 << 16
 
+#: Familiar words that every text has on credit, so that a few unseen ones don't decide.
+CREDIT = 2
+
 
 class LanguageModel(NamedTuple):
     """Log frequencies by language: rows of ``table`` for ``words`` and ``grams`` (with ``^`` and ``$`` at a word's ends).
 
-    The last row is for a character never seen.
+    The last row is for a character never seen. ``unseen`` has the log frequency
+    that a language gives to words which only others have.
     """
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
     table: np.ndarray
+    unseen: np.ndarray
 
     def cut(self, word: str) -> tuple[list[int], list[float]]:
         """The rows of an unseen word's n-grams, and their equal shares of the word."""
@@ -44,14 +49,14 @@ class LanguageModel(NamedTuple):
         return found, [1 / len(found)] * len(found)
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str], size: int) -> tuple[list[str], np.ndarray]:
-    """The ``size`` most frequent terms and their smoothed log frequencies by language."""
+def _log_frequencies(counts: DataFrame, languages: list[str], size: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The ``size`` most frequent terms, their smoothed log frequencies by language, and those of a count of zero."""
     total = F.sum("n").alias("total")
     by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_language")
     top = counts.groupBy("term").agg(total, by_language).orderBy(F.desc("total"), "term").limit(size).collect()
     table = np.array([[r["by_language"].get(lang, 0) for lang in languages] for r in top], dtype=float).reshape(len(top), len(languages))
-    scores = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table) + 1))
-    return [r["term"] for r in top], scores
+    every = table.sum(axis=0) + 0.5 * len(table) + 1
+    return [r["term"] for r in top], np.log((table + 0.5) / every), np.log(0.5 / every)
 
 
 def train(docs: DataFrame, docs_per_language: int = 2000, size: int = 50_000, seed: int = 0) -> LanguageModel:
@@ -75,10 +80,10 @@ def train(docs: DataFrame, docs_per_language: int = 2000, size: int = 50_000, se
     runs = [F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i, n=n: F.substr(marked, i, F.lit(n))) for n in range(1, LONGEST + 1)]
     runs = F.flatten(F.array(*[F.when(F.length(marked) >= n, r).otherwise(F.array().cast("array<string>")) for n, r in enumerate(runs, 1)]))
     grams = words.select("lang", F.explode(runs).alias("term"), "n").groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    (known, of_words), (runs, of_grams) = (_log_frequencies(counts, languages, size) for counts in (words, grams))
+    (known, of_words, unseen), (runs, of_grams, _) = (_log_frequencies(counts, languages, size) for counts in (words, grams))
     words.unpersist()
     table = np.vstack([of_words, of_grams, np.full((1, len(languages)), -20.0)])
-    return LanguageModel(languages, {w: i for i, w in enumerate(known)}, {g: i for i, g in enumerate(runs, len(known))}, table)
+    return LanguageModel(languages, {w: i for i, w in enumerate(known)}, {g: i for i, g in enumerate(runs, len(known))}, table, unseen)
 
 
 class Scorer:
@@ -103,11 +108,23 @@ class Scorer:
                 total += np.array(shares) @ table[grams]
         return total
 
+    def familiar(self, words: list[str], language: int) -> float:
+        """The share of the words that training saw in a language, with ``CREDIT`` such words more."""
+        seen, log_frequency = CREDIT, self.model.table[:, language]
+        for i in range(0, len(words), CHUNK):
+            part = words[i : i + CHUNK]
+            rows = np.fromiter(map(self.model.words.get, part, repeat(-1)), dtype=np.int64, count=len(part))
+            seen += np.count_nonzero(log_frequency[rows[rows >= 0]] > self.model.unseen[language] + 1e-9)
+        return float(seen / (len(words) + CREDIT))
+
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """``lang`` and ``score`` (its probability, 0 to 1) of a text column.
+    """``lang``, ``score`` (its probability, 0 to 1) and ``familiar`` of a text column.
+
+    The score compares the known languages with each other. ``familiar``, the share
+    of words that training saw in ``lang``, is low where the text is in none of them.
 
-    A NULL text or one without a letter is ``und`` with score 0, and so is
+    A NULL text or one without a letter is ``und`` with both 0, and so is
     every text if the model knows no language. Equal scores go to the language
     first in order. Whole texts are scored, however long.
     """
@@ -115,18 +132,18 @@ def identify(text: Column, model: LanguageModel) -> Column:
     find = re.compile(WORD).findall
     scorers: list[Scorer] = []
 
-    def of(scorer: Scorer, text: str | None) -> tuple[str, float]:
+    def of(scorer: Scorer, text: str | None) -> tuple[str, float, float]:
         words = find((text or "").lower())
         if not scorer.model.languages or not any(c.isalpha() for word in words for c in word):
-            return "und", 0.0
+            return "und", 0.0, 0.0
         total = scorer.total(words)
         best = int(np.argmax(total))
-        return scorer.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return scorer.model.languages[best], float(1 / np.exp(total - total[best]).sum()), scorer.familiar(words, best)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         if not scorers:
             scorers.append(Scorer(shared.value))
-        return pd.DataFrame([of(scorers[0], t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([of(scorers[0], t) for t in texts], columns=["lang", "score", "familiar"])
 
     return predict.asNondeterministic()(text)  # so that a filter on it doesn't make Spark score texts twice
