@@ -14,12 +14,18 @@ from crease.storage import job_dir
 
 #: A document stays if its language is at least this likely.
 LEAST_LANGUAGE_SCORE = 0.5
+#: And if training saw at least this share of its words in that language; texts in others have about a quarter.
+LEAST_FAMILIAR_WORDS = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach, and put it into ``lang``."""
+    """Keep documents in a language that the labelled ones teach, and put it into ``lang``.
+
+    NULL texts and those without a letter go; repeated rows stay.
+    """
     found = docs.withColumn("_found", language.identify(F.col("text"), language.train(docs)))
-    found = found.where((F.col("_found.lang") != "und") & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
+    sure = (F.col("_found.score") >= LEAST_LANGUAGE_SCORE) & (F.col("_found.familiar") >= LEAST_FAMILIAR_WORDS)
+    found = found.where((F.col("_found.lang") != "und") & sure)
     return found.withColumn("lang", F.col("_found.lang")).drop("_found")
 
 
