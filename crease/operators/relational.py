@@ -23,6 +23,17 @@ def sql_over_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataF
             spark.catalog.dropTempView(view)
 
 
+def gathered(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with all rows of a ``key`` in one partition, for several steps that group or join by it.
+
+    Rows travel before any of them is grouped, in the order they were read
+    in, where neighbours are alike and compress well. The number of partitions
+    is given, as Spark would otherwise merge them by their compressed size
+    and run short of memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def partition_total(df: DataFrame, keys, col: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``col`` over all rows with the same ``keys``.
 

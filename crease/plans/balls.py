@@ -8,13 +8,18 @@ batters of one match.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.relational import gathered
+
 #: A ball's place in its match.
 BALL_KEY = ["match_id", "innings_id", "over_no", "ball_no"]
 
 
 def bowled(balls: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of every ball beside its place; rows that repeat whole count once."""
-    return balls.distinct().select(*BALL_KEY, *columns)
+    """``columns`` of every ball beside its place, each ball once; all balls of a match lie in one partition.
+
+    Rows with the same place are copies of one ball, so nothing but what is asked for is shuffled.
+    """
+    return gathered(balls.select(*BALL_KEY, *columns), "match_id").distinct()
 
 
 def is_legal() -> Column:
