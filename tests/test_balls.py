@@ -26,3 +26,11 @@ def test_scorecards_take_one_shuffle(balls):
         ("Ash", 1, 24, 6, None), ("Fay", 1, 12, 2, "bowled"), ("Io", 2, 24, 4, None)
     }
     assert {(r.bowler, r.balls, r.conceded, r.wickets) for r in bowlers.collect()} == {("Gil", 6, 24, 0), ("Bo", 6, 36, 1)}
+
+
+def test_matchups_are_shuffled_by_match_and_by_pair(balls):
+    found = plans.batter_bowler_matchups(balls)
+    assert shuffles(found) == 2
+    assert {(r.batter, r.bowler, r.matches, r.balls, r.runs, r.dismissals) for r in found.collect()} == {
+        ("Ash", "Gil", 1, 6, 24, 0), ("Fay", "Bo", 1, 2, 12, 1), ("Io", "Bo", 1, 4, 24, 0)
+    }
