@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.columns import finite, one_spaced, rounded_ratio_half_away, to_int
-from crease.operators.relational import distinct_rows
+from crease.operators.relational import distinct_rows, gathered
 from crease.plans.balls import batting_scorecard
 
 UNUSED_BATTING_TEXT = ["runningScore", "country", "commentary", "link"]
@@ -111,6 +111,13 @@ def _match_facts(rows: DataFrame) -> DataFrame:
     return facts.join(usual, "match_venue", "left").withColumn("match_city", F.coalesce("match_city", "usual_city")).drop("n", "usual_city")
 
 
+def _faced(balls: DataFrame) -> DataFrame:
+    """Each match's figures from its balls, as one map from innings and batter."""
+    key = F.struct(F.col("innings_id").cast("double").alias("innings_id"), F.col("batter").alias("fullName"))
+    figures = F.struct(*[F.col(c).cast("double").alias(c) for c in FIGURES.values()])
+    return batting_scorecard(balls).groupBy("match_id").agg(F.map_from_entries(F.collect_list(F.struct(key, figures))).alias("faced"))
+
+
 def repair_batting_card(bat: DataFrame, balls: DataFrame) -> DataFrame:
     """Fill gaps and correct values of the batting card from the rest of each match and from its balls.
 
@@ -120,19 +127,13 @@ def repair_batting_card(bat: DataFrame, balls: DataFrame) -> DataFrame:
     What neither knows stays as it is. Rows without a match are left out, and
     repeated rows count once. Repairing a repaired card changes nothing.
     """
-    # By match from the start: dedup, facts and their join then share one shuffle.
-    rows = bat.where("match_id IS NOT NULL").repartition("match_id").distinct().withColumn("fullName", one_spaced("fullName"))
-    rows = rows.join(_match_facts(rows), "match_id", "left")
+    # By match from the start, and joined by match alone: the long rows are shuffled once.
+    rows = gathered(bat.where("match_id IS NOT NULL"), "match_id").distinct().withColumn("fullName", one_spaced("fullName"))
+    rows = rows.join(_match_facts(rows).join(_faced(balls), "match_id", "left"), "match_id", "left")
     rows = rows.withColumns({c: F.coalesce(f"match_{c}", c) for c in MATCH_FACTS})
-    faced = batting_scorecard(balls).select(
-        "match_id",
-        F.col("innings_id").cast("double").alias("innings_id"),
-        F.col("batter").alias("fullName"),
-        *[F.col(c).cast("double").alias(f"ball_{c}") for c in FIGURES.values()],
-    )
-    rows = rows.join(faced, ["match_id", "innings_id", "fullName"], "left")
+    rows = rows.withColumn("own", F.element_at("faced", F.struct("innings_id", "fullName")))
     known = lambda c: F.when(~F.isnan(c), F.col(c))
-    rows = rows.withColumns({c: F.coalesce(known(c), f"ball_{ball}", c) for c, ball in FIGURES.items()})
+    rows = rows.withColumns({c: F.coalesce(known(c), f"own.{ball}", c) for c, ball in FIGURES.items()})
     runs, faced_balls = (F.when(finite(c), F.col(c)) for c in ("runs", "ballsFaced"))
     rate = F.when(faced_balls > 0, rounded_ratio_half_away(runs * 100, faced_balls, 2))
     return rows.withColumn("strikeRate", F.coalesce(rate, "strikeRate")).select(*bat.columns).distinct()

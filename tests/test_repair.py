@@ -31,3 +31,10 @@ def test_fills_and_corrects_from_match_venue_and_balls(spark):
     }
     again = repair_batting_card(got, balls)
     assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+
+
+def test_whole_rows_are_shuffled_by_match_alone(spark):
+    plan = repair_batting_card(card_frame(spark, BATTING_SCHEMA, []), card_frame(spark, BALL_BY_BALL_SCHEMA, []))
+    lines = plan._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [line for line in lines if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "fullName" in line or "innings_id" in line]
