@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.plans.balls import bowled
 from crease.storage import materialize
 
 #: The share of a score that comes from opponents.
@@ -18,7 +19,7 @@ def duels(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
     than run outs, and a bowler to the batters who scored off them, by runs off the bat.
     ``share`` is a link's part of all that its player passes on.
     """
-    rows = balls.distinct().where("batter IS NOT NULL AND bowler IS NOT NULL")
+    rows = bowled(balls, "batter", "bowler", "runs", "wicket").where("batter IS NOT NULL AND bowler IS NOT NULL")
     pairs = materialize(
         rows.groupBy("batter", "bowler").agg(F.count_if(F.col("wicket") != "run out").alias("wickets"), F.coalesce(F.sum("runs"), F.lit(0)).alias("runs"))
     )

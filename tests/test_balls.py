@@ -3,6 +3,7 @@
 import pytest
 
 from crease.plans import balls as plans
+from crease.plans import rankings
 from crease.schemas import BALL_BY_BALL_SCHEMA
 
 
@@ -34,3 +35,11 @@ def test_matchups_are_shuffled_by_match_and_by_pair(balls):
     assert {(r.batter, r.bowler, r.matches, r.balls, r.runs, r.dismissals) for r in found.collect()} == {
         ("Ash", "Gil", 1, 6, 24, 0), ("Fay", "Bo", 1, 2, 12, 1), ("Io", "Bo", 1, 4, 24, 0)
     }
+
+
+def test_ranking_shuffles_no_unused_columns(balls, monkeypatch):
+    steps = []
+    monkeypatch.setattr(rankings, "materialize", lambda df: steps.append(df) or df)
+    rankings.duels(balls)
+    plan = steps[0]._jdf.queryExecution().executedPlan().toString()
+    assert "wicket" in plan and "extra_kind" not in plan
