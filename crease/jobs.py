@@ -307,11 +307,12 @@ def build_league_tables(bat: DataFrame, bowl: DataFrame, out: str) -> DataFrame:
     """
     spark = bat.sparkSession
     results = matches.match_results(bat).drop("season")
+    once = [materialize(league.different_rows(card, path)) for card, path in ((bat, "link"), (bowl, "href"))]  # whole rows are compared once
     written = {
-        "player_matches": league.player_matches(bat, bowl),
+        "player_matches": league.player_matches(*once, copies=False),
         "matches": league.match_seasons(bat, bowl).join(results, "match_id", "left"),
-        "teams": league.team_codes(bat, bowl),
-        "players": registry.player_registry(bat, bowl),
+        "teams": league.team_codes(*once, copies=False),
+        "players": registry.player_registry(*once, copies=False),
     }
     written = {name: spark.read.parquet(write_result(rows, f"{out}/{name}")) for name, rows in written.items()}
     facts = written["player_matches"]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import balls_from_overs, to_int
+from crease.operators.relational import gathered
 from crease.plans.registry import player_no
 
 
@@ -15,8 +16,23 @@ def team_code(team: str) -> Column:
     return F.nullif(code, F.lit(""))
 
 
-def card_rows(bat: DataFrame, bowl: DataFrame) -> DataFrame:
-    """The different rows of both cards with a match and a player, under common columns; figures of the other card are NULL."""
+#: What the linked tables take from each card.
+LINKED = {
+    "link": ["season", "match_id", "match_name", "home_team", "away_team", "current_innings", "fullName", "runs", "ballsFaced", "link"],
+    "href": ["season", "match_id", "match_name", "home_team", "away_team", "bowling_team", "fullName", "overs", "conceded", "wickets", "href"],
+}
+
+
+def different_rows(card: DataFrame, path: str) -> DataFrame:
+    """The ``LINKED`` columns of every different row of ``card`` that has a player; they can look alike."""
+    return gathered(card.where(player_no(path) != ""), "match_id").distinct().select(*LINKED[path])
+
+
+def card_rows(bat: DataFrame, bowl: DataFrame, copies: bool = True) -> DataFrame:
+    """The different rows of both cards with a match and a player, under common columns; figures of the other card are NULL.
+
+    Without ``copies`` the cards' rows are ``different_rows`` already.
+    """
     figures = {
         "runs": to_int("runs"),
         "balls_faced": to_int("ballsFaced"),
@@ -28,11 +44,11 @@ def card_rows(bat: DataFrame, bowl: DataFrame) -> DataFrame:
     for card, path, team, own in ((bat, "link", "current_innings", list(figures)[:2]), (bowl, "href", "bowling_team", list(figures)[2:])):
         columns = [F.coalesce(v, F.lit(0)).cast("bigint") if k in own else F.lit(None).cast("bigint") for k, v in figures.items()]
         keys = ["match_id", player_no(path).alias("player_no"), F.col(team).alias("team"), team_code(team).alias("team_code"), to_int("season").alias("season")]
-        cards.append(card.distinct().select(*keys, *[c.alias(k) for c, k in zip(columns, figures)]))
+        cards.append((card.distinct() if copies else card).select(*keys, *[c.alias(k) for c, k in zip(columns, figures)]))
     return cards[0].unionByName(cards[1]).where("match_id IS NOT NULL AND player_no != ''")
 
 
-def player_matches(bat: DataFrame, bowl: DataFrame) -> DataFrame:
+def player_matches(bat: DataFrame, bowl: DataFrame, copies: bool = True) -> DataFrame:
     """What every player did in every match: figures from both cards, and the side's lasting code.
 
     Batting figures are NULL for players without a batting row, bowling
@@ -40,7 +56,7 @@ def player_matches(bat: DataFrame, bowl: DataFrame) -> DataFrame:
     """
     figures = ["runs", "balls_faced", "conceded", "wickets", "balls_bowled"]
     sums = [F.sum(c).alias(c) for c in figures]
-    return card_rows(bat, bowl).groupBy("match_id", "player_no").agg(F.min("team_code").alias("team_code"), *sums)
+    return card_rows(bat, bowl, copies).groupBy("match_id", "player_no").agg(F.min("team_code").alias("team_code"), *sums)
 
 
 PLAYER_MATCHES_SQL = r"""
@@ -73,9 +89,9 @@ def match_seasons(bat: DataFrame, bowl: DataFrame) -> DataFrame:
     return rows[0].unionByName(rows[1]).where("match_id IS NOT NULL").groupBy("match_id").agg(F.min("season").alias("season"))
 
 
-def team_codes(bat: DataFrame, bowl: DataFrame) -> DataFrame:
+def team_codes(bat: DataFrame, bowl: DataFrame, copies: bool = True) -> DataFrame:
     """The names that each team code stood for, season by season."""
-    return card_rows(bat, bowl).where("team_code IS NOT NULL").select("team_code", "season", "team").distinct()
+    return card_rows(bat, bowl, copies).where("team_code IS NOT NULL").select("team_code", "season", "team").distinct()
 
 
 def player_form(bat: DataFrame, bowl: DataFrame, matches: int = 5) -> DataFrame:

@@ -11,9 +11,9 @@ def player_no(path: str) -> Column:
     return F.regexp_extract(path, r"-([0-9]+)\z", 1)
 
 
-def _appearances(card: DataFrame, path: str, team: str, runs: Column, wickets: Column) -> DataFrame:
+def _appearances(card: DataFrame, path: str, team: str, runs: Column, wickets: Column, copies: bool) -> DataFrame:
     """A row for each different row of ``card`` whose path ends in a player number."""
-    rows = card.distinct().select(
+    rows = (card.distinct() if copies else card).select(
         player_no(path).alias("player_no"),
         F.nullif(F.btrim(F.regexp_replace("fullName", r"[ \t\r\n\f\x0B]+", " ")), F.lit("")).alias("name"),
         F.col(team).alias("team"),
@@ -24,15 +24,15 @@ def _appearances(card: DataFrame, path: str, team: str, runs: Column, wickets: C
     return rows.where("player_no != ''")
 
 
-def player_registry(bat: DataFrame, bowl: DataFrame) -> DataFrame:
+def player_registry(bat: DataFrame, bowl: DataFrame, copies: bool = True) -> DataFrame:
     """Names, teams, seasons, runs and wickets of every player number.
 
     ``full_name`` is the name on most appearances, the smallest of equals.
     Sums are taken by player, name and team first, so a player's rows never
-    meet in one task.
+    meet in one task. Without ``copies`` the cards hold no row twice.
     """
-    rows = _appearances(bat, "link", "current_innings", to_int("runs"), F.lit(0)).unionByName(
-        _appearances(bowl, "href", "bowling_team", F.lit(0), F.col("wickets"))
+    rows = _appearances(bat, "link", "current_innings", to_int("runs"), F.lit(0), copies).unionByName(
+        _appearances(bowl, "href", "bowling_team", F.lit(0), F.col("wickets"), copies)
     )
     spells = rows.groupBy("player_no", "name", "team").agg(
         F.count("*").alias("n"),
