@@ -4,7 +4,8 @@ import pytest
 
 from crease.plans import balls as plans
 from crease.plans import rankings
-from crease.schemas import BALL_BY_BALL_SCHEMA
+from crease.schemas import BALL_BY_BALL_SCHEMA, BATTING_SCHEMA
+from tests.conftest import card_frame
 
 
 @pytest.fixture(scope="module")
@@ -41,5 +42,11 @@ def test_ranking_shuffles_no_unused_columns(balls, monkeypatch):
     steps = []
     monkeypatch.setattr(rankings, "materialize", lambda df: steps.append(df) or df)
     rankings.duels(balls)
-    plan = steps[0]._jdf.queryExecution().executedPlan().toString()
-    assert "wicket" in plan and "extra_kind" not in plan
+    plan, _, scan = steps[0]._jdf.queryExecution().executedPlan().toString().strip().rpartition("\n")
+    assert "extra_kind" in scan and "wicket" in plan and "extra_kind" not in plan
+
+
+def test_venues_take_one_shuffle_of_balls(spark, balls):
+    found = plans.venue_powerplay_profile(balls, card_frame(spark, BATTING_SCHEMA, [{"match_id": 1, "venue": "Oval"}] * 2))
+    assert shuffles(found) <= 3  # balls by match, venues by match, and the sums
+    assert [(r.venue, r.phase, r.innings, r.runs, r.wickets) for r in found.collect()] == [("Oval", "powerplay", 2, 60, 1)]
