@@ -50,3 +50,9 @@ def test_venues_take_one_shuffle_of_balls(spark, balls):
     found = plans.venue_powerplay_profile(balls, card_frame(spark, BATTING_SCHEMA, [{"match_id": 1, "venue": "Oval"}] * 2))
     assert shuffles(found) <= 3  # balls by match, venues by match, and the sums
     assert [(r.venue, r.phase, r.innings, r.runs, r.wickets) for r in found.collect()] == [("Oval", "powerplay", 2, 60, 1)]
+
+
+def test_chases_take_one_shuffle(balls):
+    chases = plans.chase_progress(balls)
+    assert shuffles(chases) == 1
+    assert [(r.match_id, r.over_no, r.target, r.score, r.needed, r.balls_left) for r in chases.collect()] == [(1, 0, 25, 36, 0, 114)]
