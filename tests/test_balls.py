@@ -4,6 +4,7 @@ import pytest
 
 from crease.plans import balls as plans
 from crease.plans import rankings
+from crease.plans.models import chase_states
 from crease.schemas import BALL_BY_BALL_SCHEMA, BATTING_SCHEMA
 from tests.conftest import card_frame
 
@@ -56,3 +57,7 @@ def test_chases_take_one_shuffle(balls):
     chases = plans.chase_progress(balls)
     assert shuffles(chases) == 1
     assert [(r.match_id, r.over_no, r.target, r.score, r.needed, r.balls_left) for r in chases.collect()] == [(1, 0, 25, 36, 0, 114)]
+
+
+def test_states_to_learn_from_take_one_shuffle(balls):
+    assert shuffles(chase_states(balls)) == 1
