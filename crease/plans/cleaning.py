@@ -1,10 +1,13 @@
 """Cleaning the cards: the notebook's cleaned table, exact dedup, defaults, corrections, repair."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.functions.columns import finite, one_spaced, rounded_ratio_half_away, to_int
+from crease.functions.columns import finite, missing, one_spaced, rounded_ratio_half_away, to_int
 from crease.operators.relational import distinct_rows, gathered
 from crease.plans.balls import batting_scorecard
 
@@ -97,6 +100,8 @@ FROM batting_card
 MATCH_FACTS = ["season", "match_name", "home_team", "away_team", "venue", "city", "country"]
 #: Batting figures by their names on a scorecard built from balls.
 FIGURES = {"runs": "runs", "ballsFaced": "balls", "fours": "fours", "sixes": "sixes"}
+#: Groups that batters' innings are dealt into when looking for gaps, so that what is broadcast has a bound.
+GAP_GROUPS = 1 << 20
 
 
 def _match_facts(rows: DataFrame) -> DataFrame:
@@ -111,6 +116,17 @@ def _match_facts(rows: DataFrame) -> DataFrame:
     return facts.join(usual, "match_venue", "left").withColumn("match_city", F.coalesce("match_city", "usual_city")).drop("n", "usual_city")
 
 
+def balls_for_gaps(bat: DataFrame, balls: DataFrame) -> DataFrame:
+    """All balls of every batter's innings that lacks a figure on the card, and those of few others.
+
+    Few rows have gaps, so most balls are never shuffled. A group is kept whole, so no ball of a gap is lost.
+    """
+    group = lambda innings, batter: F.pmod(F.xxhash64("match_id", innings, batter), F.lit(GAP_GROUPS)).alias("gap_group")
+    gaps = bat.where(reduce(or_, [missing(c, True) for c in FIGURES])).select(group(F.col("innings_id"), one_spaced("fullName"))).distinct()
+    found = balls.select("*", group(F.col("innings_id").cast("double"), F.col("batter")))
+    return found.join(F.broadcast(gaps), "gap_group", "left_semi").drop("gap_group")
+
+
 def _faced(balls: DataFrame) -> DataFrame:
     """Each match's figures from its balls, as one map from innings and batter."""
     key = F.struct(F.col("innings_id").cast("double").alias("innings_id"), F.col("batter").alias("fullName"))
@@ -129,7 +145,7 @@ def repair_batting_card(bat: DataFrame, balls: DataFrame) -> DataFrame:
     """
     # By match from the start, and joined by match alone: the long rows are shuffled once.
     rows = gathered(bat.where("match_id IS NOT NULL"), "match_id").distinct().withColumn("fullName", one_spaced("fullName"))
-    rows = rows.join(_match_facts(rows).join(_faced(balls), "match_id", "left"), "match_id", "left")
+    rows = rows.join(_match_facts(rows).join(_faced(balls_for_gaps(bat, balls)), "match_id", "left"), "match_id", "left")
     rows = rows.withColumns({c: F.coalesce(f"match_{c}", c) for c in MATCH_FACTS})
     rows = rows.withColumn("own", F.element_at("faced", F.struct("innings_id", "fullName")))
     known = lambda c: F.when(~F.isnan(c), F.col(c))

@@ -1,6 +1,6 @@
 """Repairing the batting card, on small rows with answers worked out by hand."""
 
-from crease.plans.cleaning import repair_batting_card
+from crease.plans.cleaning import balls_for_gaps, repair_batting_card
 from crease.schemas import BALL_BY_BALL_SCHEMA, BATTING_SCHEMA
 from tests.conftest import card_frame
 
@@ -38,3 +38,18 @@ def test_whole_rows_are_shuffled_by_match_alone(spark):
     lines = plan._jdf.queryExecution().executedPlan().toString().splitlines()
     shuffles = [line for line in lines if "Exchange hashpartitioning" in line]
     assert shuffles and not [line for line in shuffles if "fullName" in line or "innings_id" in line]
+
+
+def test_only_balls_of_innings_with_gaps_are_looked_up(spark):
+    # made up: Ann Lee lacks sixes in one innings only, and is spaced out on the card
+    figures = {"match_id": 1, "runs": 1.0, "ballsFaced": 1.0, "fours": 0.0}
+    bat = card_frame(spark, BATTING_SCHEMA, [
+        {**figures, "innings_id": 1.0, "fullName": "Ann  Lee ", "sixes": NAN},
+        {**figures, "innings_id": 3.0, "fullName": "Ann Lee", "sixes": 0.0},
+        {**figures, "innings_id": 1.0, "fullName": "Bo Ray", "sixes": 0.0},
+    ])
+    played = [(1, "Ann Lee", 1), (1, "Ann Lee", 2), (1, "Bo Ray", 3), (3, "Ann Lee", 1)]
+    balls = card_frame(spark, BALL_BY_BALL_SCHEMA, [{"match_id": 1, "innings_id": i, "over_no": 0, "ball_no": n, "batter": b} for i, b, n in played])
+    found = balls_for_gaps(bat, balls)
+    assert found.columns == balls.columns
+    assert sorted((r.innings_id, r.batter, r.ball_no) for r in found.collect()) == [(1, "Ann Lee", 1), (1, "Ann Lee", 2)]
