@@ -19,8 +19,9 @@ from crease.schemas import CARD_FIELDS, CARD_SCHEMAS, struct_of
 from crease.sinks import new_attempt, read_folder, read_result, snapshot_data, snapshots, write_result, write_snapshot
 from crease.sources.card_files import parse_card_files, validate_card_files
 from crease.sources.csv_cards import (
-    AS_WRITTEN, PUBLISHED_STANDINGS_FIELDS, published_standings, scan_any_standings, scan_batting_card, scan_bowling_card, standings_files_by_layout,
+    AS_WRITTEN, PUBLISHED_STANDINGS_FIELDS, published_standings, scan_any_standings, standings_files_by_layout,
 )
+from crease.sources.csv_records import read_csv_records
 from crease.storage import materialize
 
 
@@ -268,8 +269,8 @@ def import_csv(spark: SparkSession, batting, bowling, standings, out: str) -> st
     published layout or the table's own. Returns the new folder under ``out`` that holds the tables.
     """
     root = new_attempt(out)
-    scan_batting_card(spark, batting, **AS_WRITTEN).write.parquet(f"{root}/batting_card.parquet")
-    scan_bowling_card(spark, bowling, **AS_WRITTEN).write.parquet(f"{root}/bowling_card.parquet")
+    for card, paths in (("batting", batting), ("bowling", bowling)):
+        read_csv_records(spark, CARD_SCHEMAS[card], paths, AS_WRITTEN).write.parquet(f"{root}/{card}_card.parquet")
     scan_any_standings(spark, standings).write.parquet(f"{root}/standings.parquet")
     return root
 
